@@ -77,14 +77,15 @@ TASK_END_COLUMNS = (
 )
 
 
-def stage_metrics(lines: DataFrame) -> DataFrame:
-    """Per (app, stage, attempt) of a stage-completed event: duration, task counts and times, shuffle, spill.
+STAGE_METRIC_COLUMNS = (
+    "app_id", "stage_id", "stage_attempt", "num_tasks", "duration_ms", "task_count", "failed_tasks",
+    "max_task_ms", "median_task_ms", "shuffle_read_bytes", "shuffle_write_bytes", "memory_spill_bytes",
+    "disk_spill_bytes",
+)
 
-    Stage and task events are read in one pass and combined by one aggregation keyed by the stage
-    attempt (no join): the stage event supplies the task count and duration, the task events the
-    rest.  The median task time is the exact lower median.
-    """
-    is_stage = F.col("event") == "SparkListenerStageCompleted"
+
+def stage_events(lines: DataFrame) -> DataFrame:
+    """De-duplicated stage-completed and task-end events reduced to the fields stage metrics need."""
     ev = distinct_events(
         lines,
         ["SparkListenerTaskEnd", "SparkListenerStageCompleted"],
@@ -101,30 +102,40 @@ def stage_metrics(lines: DataFrame) -> DataFrame:
             "disk_spill": _f("Task Metrics.Disk Bytes Spilled"),
         },
     )
-    return stage_rollup(ev.withColumn("_is_stage", is_stage))
+    return ev.withColumn("_is_stage", F.col("event") == "SparkListenerStageCompleted")
+
 
+def stage_state(ev: DataFrame) -> DataFrame:
+    """Per stage attempt: the stage event's task count and duration and the task events' totals.
 
-def stage_rollup(ev: DataFrame) -> DataFrame:
-    """Aggregate de-duplicated stage and task rows into stage metrics (shared with the streaming job)."""
+    ``_stage_events`` counts the stage-completed events seen, so a stage whose task events arrived
+    first can be told apart.  Used by both the batch and the streaming stage metrics.
+    """
     is_stage, is_task = F.col("_is_stage"), ~F.col("_is_stage")
-    agg = ev.groupBy("app_id", "stage_id", "stage_attempt").agg(
+    return ev.groupBy("app_id", "stage_id", "stage_attempt").agg(
         F.count_if(is_stage).alias("_stage_events"),
         F.max(F.when(is_stage, F.col("num_tasks"))).alias("num_tasks"),
         F.max(F.when(is_stage, F.col("duration_ms"))).alias("duration_ms"),
         F.count_if(is_task).alias("task_count"),
         F.count_if(is_task & F.coalesce(F.col("failed"), F.lit(False))).alias("failed_tasks"),
         F.max("task_ms").alias("max_task_ms"),
-        lower_median("task_ms").alias("median_task_ms"),
+        lower_median("task_ms").cast("long").alias("median_task_ms"),
         _zero(F.sum("read")).alias("shuffle_read_bytes"),
         _zero(F.sum("write")).alias("shuffle_write_bytes"),
         _zero(F.sum("mem_spill")).alias("memory_spill_bytes"),
         _zero(F.sum("disk_spill")).alias("disk_spill_bytes"),
     )
-    return agg.where(F.col("_stage_events") > 0).select(
-        "app_id", "stage_id", "stage_attempt", "num_tasks", "duration_ms", "task_count", "failed_tasks",
-        "max_task_ms", F.col("median_task_ms").cast("long").alias("median_task_ms"),
-        "shuffle_read_bytes", "shuffle_write_bytes", "memory_spill_bytes", "disk_spill_bytes",
-    )
+
+
+def stage_metrics(lines: DataFrame) -> DataFrame:
+    """Per (app, stage, attempt) of a stage-completed event: duration, task counts and times, shuffle, spill.
+
+    Stage and task events are read in one pass and combined by one aggregation keyed by the stage
+    attempt (no join): the stage event supplies the task count and duration, the task events the
+    rest.  The median task time is the exact lower median.
+    """
+    agg = stage_state(stage_events(lines))
+    return agg.where(F.col("_stage_events") > 0).select(*STAGE_METRIC_COLUMNS)
 
 
 def _plan_events(lines: DataFrame) -> DataFrame:
