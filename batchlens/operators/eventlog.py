@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.plan_text import plan_summary
 from batchlens.functions.stats import lower_median
-from batchlens.sources.eventlog import app_id, distinct_events, parse_lines, roll_index
+from batchlens.sources.eventlog import app_id, distinct_events, mentions_any, parse_lines, roll_index
 
 E = "e"
 
@@ -140,9 +140,8 @@ def stage_metrics(lines: DataFrame) -> DataFrame:
 
 def _plan_events(lines: DataFrame) -> DataFrame:
     """SQL start and adaptive-update events with the plan summary computed in place (no de-duplication)."""
-    parsed = parse_lines(lines).where(
-        F.col("event").isin("SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecutionUpdate")
-    )
+    names = ("SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecutionUpdate")
+    parsed = parse_lines(lines.where(mentions_any(names))).where(F.col("event").isin(*names))
     return parsed.select(
         "app_id",
         _f("executionId").alias("execution_id"),
@@ -240,7 +239,8 @@ def failed_tasks(tasks: DataFrame) -> DataFrame:
 
 def stage_retries(lines: DataFrame) -> DataFrame:
     """Stages with more than one attempt or a failed attempt, with the first failure reason."""
-    ev = parse_lines(lines).where(F.col("event") == "SparkListenerStageCompleted").select(
+    name = "SparkListenerStageCompleted"
+    ev = parse_lines(lines.where(mentions_any([name]))).where(F.col("event") == name).select(
         "app_id",
         _f("Stage Info.Stage ID").alias("stage_id"),
         _f("Stage Info.Stage Attempt ID").alias("attempt"),
@@ -273,7 +273,7 @@ def application_summary(lines: DataFrame) -> DataFrame:
         _f("Task Info.Failed").alias("failed"),
         _f("Task Metrics.Shuffle Write Metrics.Shuffle Bytes Written").alias("write"),
         _f("Task Metrics.Disk Bytes Spilled").alias("disk_spill"),
-    ).dropDuplicates(["log_path", "line_no"])
+    ).distinct()
     agg = ev.groupBy("app_id").agg(
         F.count_if(ev_is("SparkListenerApplicationStart")).alias("_starts"),
         F.min_by(F.when(ev_is("SparkListenerApplicationStart"), F.col("app_name")),
@@ -304,11 +304,9 @@ def line_check(lines: DataFrame) -> DataFrame:
     Rows are first reduced to one per (file, line) with their copy count, then summarized per file.
     """
     parsed = parse_lines(lines)
-    per_line = parsed.groupBy("log_path", "line_no").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.max("is_event").alias("_valid"),
-        F.max(F.col("e.Event")).alias("_event"),
-    )
+    per_line = parsed.groupBy(
+        "log_path", "line_no", F.col("is_event").alias("_valid"), F.col("e.Event").alias("_event")
+    ).agg(F.count(F.lit(1)).alias("_copies"))
     valid = F.col("_valid")
     agg = per_line.groupBy("log_path").agg(
         F.sum("_copies").alias("rows"),
@@ -325,9 +323,7 @@ def line_check(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The distinct (log_path, line_no, line) rows that are not valid events, for quarantine."""
-    return parse_lines(lines).where(~F.col("is_event")).select("log_path", "line_no", "line").dropDuplicates(
-        ["log_path", "line_no"]
-    )
+    return parse_lines(lines).where(~F.col("is_event")).select("log_path", "line_no", "line").distinct()
 
 
 def host_load(tasks: DataFrame) -> DataFrame:

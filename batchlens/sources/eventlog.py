@@ -87,13 +87,25 @@ def roll_index(log_path: Column | str = "log_path") -> Column:
     return F.regexp_extract(c, r"events_(\d+)_", 1).cast("int")
 
 
+def mentions_any(names: Iterable[str]) -> Column:
+    """Cheap pre-filter on the raw line: true when it contains one of the event names.
+
+    Every line of event ``X`` contains the text ``X``, so this keeps all wanted events and drops
+    most other lines before any JSON is parsed; the exact check on the parsed name follows.
+    """
+    cond = None
+    for n in sorted(set(names)):
+        c = F.col("line").contains(n)
+        cond = c if cond is None else cond | c
+    return cond
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse each log line with the explicit event schema.
 
     Adds ``app_id``, ``roll_index``, ``e`` (the parsed event; all fields NULL for a line that is not
     valid JSON), ``event`` (the event name after its last ``.``, NULL when the line is not a JSON
-    object with an ``Event`` field) and ``is_event``.  Catalyst prunes the parse to the fields a
-    query uses, so long fields such as plan texts are only materialized when read.
+    object with an ``Event`` field) and ``is_event``.
     """
     e = F.from_json("line", EVENT_SCHEMA, {"mode": "PERMISSIVE"})
     return (
@@ -108,14 +120,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def distinct_events(lines: DataFrame, names: Iterable[str], columns: dict[str, Column]) -> DataFrame:
     """Events named in ``names``, one row per (log_path, line_no), with the given derived ``columns``.
 
-    The columns are computed before the de-duplication, so the shuffle carries only the small
-    derived values, never whole lines.
+    Lines are pre-filtered by text, parsed once, and reduced to the derived values; copies of a
+    line are then merged by a hash aggregate grouped on (log_path, line_no) and those values, with
+    the event kind carried as an integer code.  The exact event-name filter runs on the aggregate's
+    output, so Catalyst cannot push it back below the parse and evaluate the parse twice, and the
+    shuffle carries only the small derived values, never whole lines.
     """
     wanted = sorted(set(names))
-    parsed = parse_lines(lines).where(F.col("event").isin(wanted))
-    cols = [F.col("log_path"), F.col("line_no"), F.col("app_id"), F.col("roll_index"), F.col("event")]
-    cols += [c.alias(n) for n, c in columns.items()]
-    return parsed.select(*cols).dropDuplicates(["log_path", "line_no"])
+    kinds = F.array(*[F.lit(n) for n in wanted])
+    parsed = parse_lines(lines.where(mentions_any(wanted)))
+    code = F.array_position(kinds, F.col("event")).cast("int")
+    projected = parsed.select("log_path", "line_no", code.alias("_kind"), *[c.alias(n) for n, c in columns.items()])
+    merged = projected.groupBy("log_path", "line_no", *columns.keys()).agg(F.max("_kind").alias("_kind"))
+    return merged.where(F.col("_kind") > 0).select(
+        "log_path",
+        "line_no",
+        app_id().alias("app_id"),
+        roll_index().alias("roll_index"),
+        F.element_at(kinds, F.col("_kind")).alias("event"),
+        *columns.keys(),
+    )
 
 
 def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
