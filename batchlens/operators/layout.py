@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 METHODS = ("repartition", "coalesce", "cluster")
@@ -31,14 +31,16 @@ def redistribute(df: DataFrame, method: str, n: int | None = None, by: Sequence[
 
 
 def partition_totals(df: DataFrame, partitions: int) -> DataFrame:
-    """One row (rows, partitions) for a redistributed ``df``, carrying every column through the exchange.
+    """One row (rows, partitions) for a redistributed ``df``, after moving every row with all its columns.
 
-    The count is taken over a struct of all columns, so Spark cannot prune the columns away and
-    shuffle empty rows, as a plain ``count()`` would.
+    A plain ``count()`` would let Catalyst prune every column and shuffle empty rows.  Instead the
+    redistributed rows are written in full to the ``noop`` sink while an ``Observation`` counts them
+    above the exchange; the one-row result is built from that measured count.
     """
-    return df.agg(
-        F.count(F.struct(*[F.col(c) for c in df.columns])).alias("rows"),
-    ).select("rows", F.lit(partitions).cast("int").alias("partitions"))
+    spark = df.sparkSession
+    seen = Observation("redistributed_rows")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    return spark.createDataFrame([(int(seen.get["rows"]), int(partitions))], "rows bigint, partitions int")
 
 
 def data_files(files: DataFrame) -> DataFrame:
