@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 JOIN_OPERATORS = ("BroadcastHashJoin", "ShuffledHashJoin", "SortMergeJoin", "BroadcastNestedLoopJoin", "CartesianProduct")
 
 # An operator is the first word of a plan line after tree drawing (' ', ':', '|', '+-') and any
-# whole-stage-codegen prefix '*(n)'.
-_OPERATOR = r"^[\s:|+\-]*(?:\*\(\d+\)\s*)?(\S*)"
+# whole-stage-codegen prefix: '*(n)' in the default plan text, a bare '*' in the formatted one.
+_OPERATOR = r"^[\s:|+\-]*(?:\*(?:\(\d+\))?\s*)?(\S*)"
 
 
 def physical_plan(plan: Column) -> Column:

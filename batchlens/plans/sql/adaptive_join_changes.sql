@@ -15,7 +15,7 @@ trees AS (
                        '== Initial Plan ==', 1) AS tree
   FROM plans),
 ops AS (
-  SELECT *, list_transform(string_split(tree, chr(10)), lambda l: regexp_extract(l, '^[\s:|+\-]*(?:\*\([0-9]+\)\s*)?(\S*)', 1)) AS op
+  SELECT *, list_transform(string_split(tree, chr(10)), lambda l: regexp_extract(l, '^[\s:|+\-]*(?:\*(?:\([0-9]+\))?\s*)?(\S*)', 1)) AS op
   FROM trees),
 summ AS (
   SELECT app_id, execution_id, event, roll_index, line_no, log_path,

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -151,8 +153,6 @@ def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
     exploded with their 1-based line numbers.  ``log_path`` keeps the last two path segments, the
     ``eventlog_v2_<app id>/events_<n>_<app id>`` form.
     """
-    import pandas as pd
-
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def _decode(paths_: pd.Series, content: pd.Series) -> pd.Series:
         import zstandard
