@@ -126,14 +126,19 @@ def distinct_events(lines: DataFrame, names: Iterable[str], columns: dict[str, C
     line are then merged by a hash aggregate grouped on (log_path, line_no) and those values, with
     the event kind carried as an integer code.  The exact event-name filter runs on the aggregate's
     output, so Catalyst cannot push it back below the parse and evaluate the parse twice, and the
-    shuffle carries only the small derived values, never whole lines.
+    shuffle carries only the small derived values, never whole lines.  On a streaming input the
+    copies are dropped by the streaming de-duplication operator instead, whose state keeps one
+    entry per (log_path, line_no) seen, so a file delivered again after a restart counts once.
     """
     wanted = sorted(set(names))
     kinds = F.array(*[F.lit(n) for n in wanted])
     parsed = parse_lines(lines.where(mentions_any(wanted)))
     code = F.array_position(kinds, F.col("event")).cast("int")
     projected = parsed.select("log_path", "line_no", code.alias("_kind"), *[c.alias(n) for n, c in columns.items()])
-    merged = projected.groupBy("log_path", "line_no", *columns.keys()).agg(F.max("_kind").alias("_kind"))
+    if lines.isStreaming:
+        merged = projected.dropDuplicates(["log_path", "line_no"])
+    else:
+        merged = projected.groupBy("log_path", "line_no", *columns.keys()).agg(F.max("_kind").alias("_kind"))
     return merged.where(F.col("_kind") > 0).select(
         "log_path",
         "line_no",
