@@ -28,3 +28,9 @@ def ratio(numerator: Column, denominator: Column, decimals: int | None = None) -
     """numerator / denominator as a double, NULL when the denominator is NULL or zero, optionally rounded half up."""
     r = F.try_divide(numerator.cast("double"), denominator.cast("double"))
     return F.round(r, decimals) if decimals is not None else r
+
+
+def bucket(column: Column | str, n: int) -> Column:
+    """Non-negative modulo bucket ``column mod n`` (``pmod``, so negative inputs also land in 0..n-1)."""
+    c = F.col(column) if isinstance(column, str) else column
+    return F.pmod(c, F.lit(n))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchlens.functions.calendar import trip_month
-from batchlens.functions.stats import lower_median, ratio
+from batchlens.functions.stats import bucket, lower_median, ratio
 
 
 def key_counts(df: DataFrame, key: str, count_col: str = "count", drop_null: bool = False) -> DataFrame:
@@ -149,3 +149,8 @@ def route_quantiles(trips: DataFrame, accuracy: int = 100_000) -> DataFrame:
         F.col("_q")[1].cast("long").alias("p90_route_rows"),
         F.col("_q")[2].cast("long").alias("p99_route_rows"),
     )
+
+
+def bucket_counts(df: DataFrame, column: str, n: int) -> DataFrame:
+    """Rows per ``column mod n`` bucket: ``bucket`` and ``count``, aggregated partially before the shuffle."""
+    return df.groupBy(bucket(column, n).alias("bucket")).agg(F.count(F.lit(1)).alias("count"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import types as T
 from batchlens.operators import cleaning, enrich, profile, skew, summarize, validate
 from batchlens.plans import tables
 from batchlens.plans.publish import read_back, timed_write
-from batchlens.sources.tables import read_partitions, replace_partitions
+from batchlens.sources.tables import read_partitions, read_table, replace_partitions, write_table
 from batchlens.sources.trips import TRIP_COLUMNS, read_trips
 from batchlens.sources.zones import read_zone_csv
 from batchlens.workspace import new_work_dir
@@ -73,22 +75,59 @@ def publish_monthly_zone_performance(
     return read_back(spark, target, MONTHLY_COLUMNS, MONTHLY_SCHEMA)
 
 
-def republish_months(trips: DataFrame, zones: DataFrame, target: str, months: Iterable[str]) -> DataFrame:
+def republish_months(
+    trips: DataFrame, zones: DataFrame, target: str, months: Iterable[str], staging: str | None = None
+) -> DataFrame:
     """Recompute the given months of a published monthly table and replace only their folders.
 
-    Only trips whose pickup month is in ``months`` are read and summarized; other month folders are
-    never touched.  The swap is done by Spark's dynamic partition overwrite at commit time, so a run
-    stopped part-way can simply be rerun with the same input.  Returns the whole table read back.
+    Only trips whose pickup month is in ``months`` are read and summarized, once, into a fresh
+    staging folder partitioned by month.  Each named month is then replaced with a static-partition
+    ``INSERT OVERWRITE``: Spark clears that month's folder and writes its new rows, so a month left
+    with no trips ends with no folder, and every month outside ``months`` is never touched.  Every
+    step depends only on the input, so a run stopped at any point can simply be rerun.  Returns the
+    whole table read back.
     """
     spark = trips.sparkSession
     wanted = sorted(set(months))
+    for m in wanted:
+        if not _MONTH_LABEL.fullmatch(m):
+            raise ValueError(f"not a yyyy-MM month label: {m!r}")
+    staging = staging or new_work_dir(spark, "republish_months")
     month_of = F.format_string("%04d-%02d", F.year("tpep_pickup_datetime"), F.month("tpep_pickup_datetime"))
-    chosen = trips.where(month_of.isin(wanted))
-    result = summarize.monthly_zone_performance(chosen, zones, "broadcast").repartition("trip_month")
-    replace_partitions(result.select(*MONTHLY_SCHEMA.fieldNames()), target, ("trip_month",))
+    result = summarize.monthly_zone_performance(trips.where(month_of.isin(wanted)), zones, "broadcast")
+    write_table(result.select(*MONTHLY_SCHEMA.fieldNames()), staging, ("trip_month",))
+    if not _exists(spark, target):
+        replace_partitions(read_table(spark, staging, MONTHLY_SCHEMA), target, ("trip_month",))
+        return read_back(spark, target, MONTHLY_COLUMNS, MONTHLY_SCHEMA)
+    tag = uuid.uuid4().hex[:12]
+    target_view, staged_view = f"batchlens_target_{tag}", f"batchlens_staged_{tag}"
+    data_cols = ", ".join(f"`{c}`" for c in MONTHLY_SCHEMA.fieldNames() if c != "trip_month")
+    quoted = target.replace("'", "\\'")
+    spark.sql(f"CREATE TEMPORARY VIEW {target_view} USING parquet OPTIONS (path '{quoted}')")
+    read_table(spark, staging, MONTHLY_SCHEMA).createOrReplaceTempView(staged_view)
+    try:
+        for m in wanted:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {target_view} PARTITION (trip_month = '{m}') "
+                f"SELECT {data_cols} FROM {staged_view} WHERE trip_month = '{m}'"
+            )
+    finally:
+        spark.catalog.dropTempView(target_view)
+        spark.catalog.dropTempView(staged_view)
     return read_back(spark, target, MONTHLY_COLUMNS, MONTHLY_SCHEMA)
 
 
+_MONTH_LABEL = re.compile(r"[0-9]{4}-[0-9]{2}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
 def read_months(spark: SparkSession, target: str, months: Iterable[str]) -> DataFrame:
     """Rows of the published monthly table for ``months``, reading only those month folders."""
     return read_partitions(spark, target, "trip_month", months, MONTHLY_SCHEMA).select(*MONTHLY_COLUMNS)

@@ -90,3 +90,8 @@ def count_data_files(spark: SparkSession, path: str) -> int:
         return len(spark.read.parquet(path).inputFiles())
     except Exception:
         return 0
+
+
+def id_range(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:
+    """Consecutive ids ``0 .. n-1`` in column ``id``, generated on the executors (cluster smoke checks)."""
+    return spark.range(0, n, 1, partitions)

@@ -113,3 +113,15 @@ def test_republish_replaces_only_named_months(spark, sf01, tmp_path):
     assert all(p not in after for p in before if "trip_month=2025-06" in p)
     rerun = trip_jobs.republish_months(trips, zones, target, ["2025-06", "2009-01"])
     assert_same_rows(rows_of_spark(rerun), first, "rerun")
+
+
+def test_republish_removes_a_month_left_without_trips(spark, sf01, tmp_path):
+    target = str(tmp_path / "monthly")
+    trips, zones = tables.trips(spark, sf01), tables.zones(spark, sf01)
+    trip_jobs.publish_monthly_zone_performance(trips, zones, target)
+    assert (Path(target) / "trip_month=2009-01").exists()
+    without_2009 = trips.where(F.year("tpep_pickup_datetime") != 2009)
+    out = trip_jobs.republish_months(without_2009, zones, target, ["2009-01", "2025-06"])
+    assert not (Path(target) / "trip_month=2009-01").exists()
+    assert out.where(F.col("trip_month") == "2009-01").count() == 0
+    assert out.where(F.col("trip_month") == "2025-06").count() > 0
