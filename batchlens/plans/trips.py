@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterable
@@ -18,6 +19,8 @@ from batchlens.sources.trips import TRIP_COLUMNS, read_trips
 from batchlens.sources.zones import read_zone_csv
 from batchlens.workspace import new_work_dir
 
+log = logging.getLogger("batchlens")
+
 DAILY_COLUMNS = (*summarize.DAILY_KEYS, *summarize.MEASURES)
 MONTHLY_COLUMNS = (*summarize.MONTHLY_KEYS, *summarize.MEASURES)
 
@@ -199,8 +202,17 @@ def trip_zone_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_pickup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw trips and revenue per pickup day and pickup zone id, without zone lookup."""
-    return summarize.daily_key_revenue(tables.trips(spark, data_dir))
+    """Raw trips and revenue per pickup day and pickup zone id, without zone lookup.
+
+    The result is materialized once to the work folder; its row count is then read from the
+    written files' footers and logged, and the written table is returned.
+    """
+    work = new_work_dir(spark, "daily_pickup_revenue")
+    target = f"{work}/table"
+    timed_write(summarize.daily_key_revenue(tables.trips(spark, data_dir)), target, "shuffle", "daily_pickup_revenue")
+    result = read_back(spark, target, ("trip_date", "PULocationID", "trip_count", "total_revenue"))
+    log.info("daily pickup revenue: %d result rows", result.count())
+    return result
 
 
 def borough_revenue_auto_join(spark: SparkSession, data_dir: str) -> DataFrame:
