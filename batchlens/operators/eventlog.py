@@ -424,3 +424,17 @@ def app_variant_costs(lines: DataFrame, tasks: DataFrame) -> DataFrame:
         lower_median("task_ms").cast("long").alias("median_task_ms"),
         lower_median("shuffle_write_bytes").cast("long").alias("median_shuffle_write_bytes"),
     )
+
+
+def spill_hotspots(lines: DataFrame) -> DataFrame:
+    """Stage attempts that spilled to disk, with spill beside shuffle write and their ratio.
+
+    ``disk_spill_to_shuffle_write`` is NULL when the stage wrote no shuffle data.
+    """
+    m = stage_metrics(lines).where(F.col("disk_spill_bytes") > 0)
+    return m.select(
+        "app_id", "stage_id", "stage_attempt", "task_count", "memory_spill_bytes", "disk_spill_bytes",
+        "shuffle_write_bytes",
+        F.try_divide(F.col("disk_spill_bytes").cast("double"), F.nullif(F.col("shuffle_write_bytes"), F.lit(0)).cast("double"))
+        .alias("disk_spill_to_shuffle_write"),
+    )

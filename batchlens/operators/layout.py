@@ -116,3 +116,28 @@ def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataF
         schema = "path string, modification_time timestamp, length bigint"
         return spark.createDataFrame([], schema)
     return df.select("path", F.col("modificationTime").alias("modification_time"), "length")
+
+
+# Target size of a compacted data file.
+COMPACT_FILE_BYTES = 134_217_728
+
+
+def small_file_folders(files: DataFrame, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = COMPACT_FILE_BYTES) -> DataFrame:
+    """Folders directly holding two or more small Parquet data files, with what a compaction would save.
+
+    ``files_after_compaction`` is the number of ``target_bytes`` files the folder's data fills (at
+    least one); ``removable_files`` is how many fewer files the folder would then hold.  Only
+    folders where compaction removes files are listed.
+    """
+    parent = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
+    per_dir = data_files(files).groupBy(parent.alias("folder")).agg(
+        F.count(F.lit(1)).alias("data_files"),
+        F.count_if(F.col("length") < small_bytes).alias("small_files"),
+        F.sum("length").alias("total_bytes"),
+    )
+    after = F.greatest(F.lit(1), F.ceil(F.col("total_bytes") / F.lit(target_bytes))).cast("long")
+    return (
+        per_dir.withColumn("files_after_compaction", after)
+        .withColumn("removable_files", F.col("data_files") - F.col("files_after_compaction"))
+        .where((F.col("small_files") >= 2) & (F.col("removable_files") > 0))
+    )

@@ -154,3 +154,17 @@ def route_quantiles(trips: DataFrame, accuracy: int = 100_000) -> DataFrame:
 def bucket_counts(df: DataFrame, column: str, n: int) -> DataFrame:
     """Rows per ``column mod n`` bucket: ``bucket`` and ``count``, aggregated partially before the shuffle."""
     return df.groupBy(bucket(column, n).alias("bucket")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def dropoff_before_pickup(trips: DataFrame) -> DataFrame:
+    """Per pickup month: trips whose dropoff time precedes their pickup time, and the largest gap in seconds.
+
+    Both times must be present; the gap is measured on the zone-less timestamps as written.
+    """
+    pick, drop = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    gap = F.expr("timestampdiff(SECOND, tpep_dropoff_datetime, tpep_pickup_datetime)")
+    return (
+        trips.where(pick.isNotNull() & drop.isNotNull() & (drop < pick))
+        .groupBy(trip_month("tpep_pickup_datetime").alias("trip_month"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.max(gap).alias("max_gap_seconds"))
+    )

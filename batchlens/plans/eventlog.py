@@ -86,3 +86,8 @@ def app_variant_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application name: median duration, task time and shuffle of complete applications."""
     lines = log_lines(spark, data_dir)
     return ops.app_variant_costs(lines, ops.task_ends(lines))
+
+
+def stage_spill_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage attempts that spilled to disk, beside their shuffle write."""
+    return ops.spill_hotspots(log_lines(spark, data_dir))

@@ -74,3 +74,8 @@ def file_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncommitted_temp_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per write target: files left under ``_temporary`` by uncommitted writes."""
     return layout.uncommitted_files(tables.table(spark, data_dir, "storage_files"))
+
+
+def small_file_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folders of the lake listing where compacting small Parquet files would remove files."""
+    return layout.small_file_folders(tables.table(spark, data_dir, "storage_files"))

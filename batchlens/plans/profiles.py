@@ -137,3 +137,8 @@ def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         summary = profile.balance_summary(balance, raw.rdd.getNumPartitions()).first()
         log.info("partition balance: %s", summary.asDict())
     return balance.select(F.col("partition_id").cast("int"), "rows")
+
+
+def dropoff_before_pickup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month: trips whose dropoff precedes their pickup, with the largest gap."""
+    return profile.dropoff_before_pickup(tables.trips(spark, data_dir))
