@@ -57,8 +57,8 @@ def task_end_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task-end event as a typed row, written as a table and returned read back."""
     work = new_work_dir(spark, "task_end_records")
     rows = ops.task_ends(log_lines(spark, data_dir)).select(*ops.TASK_END_COLUMNS)
-    timed_write(rows, f"{work}/task_end_records", "event_log", "task_ends")
-    return read_back(spark, f"{work}/task_end_records", ops.TASK_END_COLUMNS)
+    record = timed_write(rows, f"{work}/task_end_records", "event_log", "task_ends")
+    return read_back(spark, f"{work}/task_end_records", ops.TASK_END_COLUMNS, record.schema)
 
 
 def sql_execution_durations(spark: SparkSession, data_dir: str) -> DataFrame:

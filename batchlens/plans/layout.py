@@ -27,8 +27,8 @@ def rewrite_prepared(
     """
     spark = trips.sparkSession
     prepared = layout.redistribute(trips.select(*PREPARED_COLUMNS), method, n)
-    timed_write(prepared, target, "small_files", variant or method, ledger_path)
-    return read_back(spark, target, PREPARED_COLUMNS)
+    record = timed_write(prepared, target, "small_files", variant or method, ledger_path)
+    return read_back(spark, target, PREPARED_COLUMNS, record.schema)
 
 
 def readback_totals(spark: SparkSession, path: str) -> DataFrame:

@@ -26,6 +26,7 @@ class RunRecord:
     elapsed_sec: float
     output_files: int
     target: str
+    schema: StructType
 
 
 def timed_write(
@@ -45,8 +46,8 @@ def timed_write(
     t0 = time.perf_counter()
     write_table(df, target, partition_by)
     elapsed = time.perf_counter() - t0
-    files = count_data_files(spark, target)
-    record = RunRecord(experiment, variant, elapsed, files, target)
+    files = count_data_files(spark, target, df.schema)
+    record = RunRecord(experiment, variant, elapsed, files, target, df.schema)
     log.info("%s/%s wrote %d files to %s in %.3f s", experiment, variant, files, target, elapsed)
     if ledger_path:
         append_run_record(spark, ledger_path, experiment, variant, elapsed, files, started_at=started)
@@ -54,5 +55,8 @@ def timed_write(
 
 
 def read_back(spark: SparkSession, target: str, columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
-    """The published table read back, columns in ``columns`` order."""
+    """The published table read back, columns in ``columns`` order.
+
+    Give the written DataFrame's ``schema`` (partition columns included) to skip footer inference.
+    """
     return read_table(spark, target, schema).select(*columns)

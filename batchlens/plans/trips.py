@@ -58,8 +58,8 @@ def publish_daily_zone_performance(
     header and inferred types; replaces ``target`` entirely and appends a run record to the ledger.
     """
     result = summarize.daily_zone_performance(read_trips(spark, trips_pattern), read_zone_csv(spark, zones_csv), strategy)
-    timed_write(result, target, "daily_zone", "baseline", ledger_path)
-    return read_back(spark, target, DAILY_COLUMNS)
+    record = timed_write(result, target, "daily_zone", "baseline", ledger_path)
+    return read_back(spark, target, DAILY_COLUMNS, record.schema)
 
 
 def publish_monthly_zone_performance(
@@ -142,8 +142,8 @@ def publish_salted_daily_zone_performance(
     """Skew-aware daily zone performance (heavy pickup zones salted), written to ``target``."""
     spark = trips.sparkSession
     result = skew.salted_daily_zone_performance(trips, zones, salt_buckets, min_share)
-    timed_write(result, target, "daily_zone", "salted")
-    return read_back(spark, target, DAILY_COLUMNS)
+    record = timed_write(result, target, "daily_zone", "salted")
+    return read_back(spark, target, DAILY_COLUMNS, record.schema)
 
 
 # --- jobs over a data folder ------------------------------------------------------------------
@@ -180,8 +180,8 @@ def trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "trip_rejects")
     raw = tables.trips(spark, data_dir)
     timed_write(cleaning.clean_trips(raw), f"{work}/clean_trips", "cleaning", "clean")
-    timed_write(cleaning.trip_rejects(raw), f"{work}/trip_rejects", "cleaning", "rejects")
-    return read_back(spark, f"{work}/trip_rejects", (*TRIP_COLUMNS, "reject_reason"))
+    record = timed_write(cleaning.trip_rejects(raw), f"{work}/trip_rejects", "cleaning", "rejects")
+    return read_back(spark, f"{work}/trip_rejects", (*TRIP_COLUMNS, "reject_reason"), record.schema)
 
 
 def cleaning_rejects_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,8 +209,8 @@ def daily_pickup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "daily_pickup_revenue")
     target = f"{work}/table"
-    timed_write(summarize.daily_key_revenue(tables.trips(spark, data_dir)), target, "shuffle", "daily_pickup_revenue")
-    result = read_back(spark, target, ("trip_date", "PULocationID", "trip_count", "total_revenue"))
+    record = timed_write(summarize.daily_key_revenue(tables.trips(spark, data_dir)), target, "shuffle", "daily_pickup_revenue")
+    result = read_back(spark, target, ("trip_date", "PULocationID", "trip_count", "total_revenue"), record.schema)
     log.info("daily pickup revenue: %d result rows", result.count())
     return result
 

@@ -84,10 +84,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-def count_data_files(spark: SparkSession, path: str) -> int:
-    """Number of Parquet data files Spark would read from ``path`` (0 for an empty table)."""
+def count_data_files(spark: SparkSession, path: str, schema: StructType | None = None) -> int:
+    """Number of Parquet data files Spark would read from ``path`` (0 for an empty or missing table).
+
+    With the table's ``schema`` this only lists the folder; without it Spark also reads footers.
+    """
     try:
-        return len(spark.read.parquet(path).inputFiles())
+        return len(read_table(spark, path, schema).inputFiles())
     except Exception:
         return 0
 
