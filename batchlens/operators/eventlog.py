@@ -40,6 +40,10 @@ def _zero(c):
     return F.coalesce(c, F.lit(0)).cast("long")
 
 
+TASK_FIELDS = ("Stage ID", "Stage Attempt ID", "Task Info", "Task End Reason", "Task Metrics")
+PLAN_FIELDS = ("executionId", "physicalPlanDescription")
+
+
 def task_ends(lines: DataFrame) -> DataFrame:
     """One typed row per task-end event (task attempt), metrics NULL when the event has none."""
     has_metrics = F.col(E).getField("Task Metrics").isNotNull()
@@ -66,6 +70,7 @@ def task_ends(lines: DataFrame) -> DataFrame:
             "disk_spill_bytes": _f("Task Metrics.Disk Bytes Spilled"),
             "input_bytes": _f("Task Metrics.Input Metrics.Bytes Read"),
         },
+        TASK_FIELDS,
     )
     return t.withColumn("duration_ms", F.col("finish_ms") - F.col("launch_ms"))
 
@@ -101,6 +106,7 @@ def stage_events(lines: DataFrame) -> DataFrame:
             "mem_spill": _f("Task Metrics.Memory Bytes Spilled"),
             "disk_spill": _f("Task Metrics.Disk Bytes Spilled"),
         },
+        ("Stage Info", "Stage ID", "Stage Attempt ID", "Task Info", "Task Metrics"),
     )
     return ev.withColumn("_is_stage", F.col("event") == "SparkListenerStageCompleted")
 
@@ -141,7 +147,7 @@ def stage_metrics(lines: DataFrame) -> DataFrame:
 def _plan_events(lines: DataFrame) -> DataFrame:
     """SQL start and adaptive-update events with the plan summary computed in place (no de-duplication)."""
     names = ("SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecutionUpdate")
-    parsed = parse_lines(lines.where(mentions_any(names))).where(F.col("event").isin(*names))
+    parsed = parse_lines(lines.where(mentions_any(names)), PLAN_FIELDS).where(F.col("event").isin(*names))
     return parsed.select(
         "app_id",
         _f("executionId").alias("execution_id"),
@@ -199,7 +205,10 @@ def sql_durations(lines: DataFrame) -> DataFrame:
         "SparkListenerSQLAdaptiveExecutionUpdate",
     ]
     ev = distinct_events(
-        lines, names, {"execution_id": _f("executionId"), "description": _f("description"), "time": _f("time")}
+        lines,
+        names,
+        {"execution_id": _f("executionId"), "description": _f("description"), "time": _f("time")},
+        ("executionId", "description", "time"),
     )
     is_start = F.col("event") == names[0]
     agg = ev.groupBy("app_id", "execution_id").agg(
@@ -240,7 +249,7 @@ def failed_tasks(tasks: DataFrame) -> DataFrame:
 def stage_retries(lines: DataFrame) -> DataFrame:
     """Stages with more than one attempt or a failed attempt, with the first failure reason."""
     name = "SparkListenerStageCompleted"
-    ev = parse_lines(lines.where(mentions_any([name]))).where(F.col("event") == name).select(
+    ev = parse_lines(lines.where(mentions_any([name])), ("Stage Info",)).where(F.col("event") == name).select(
         "app_id",
         _f("Stage Info.Stage ID").alias("stage_id"),
         _f("Stage Info.Stage Attempt ID").alias("attempt"),
@@ -264,7 +273,7 @@ def ev_is(name: str):
 
 def application_summary(lines: DataFrame) -> DataFrame:
     """One row per application with a start event: name, times, completeness, work, shuffle, spill, bad lines."""
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, ("App Name", "Timestamp", "executionId", "Task Info", "Task Metrics"))
     ev = parsed.select(
         "log_path", "line_no", "app_id", "event", "is_event",
         _f("App Name").alias("app_name"),
@@ -302,8 +311,9 @@ def line_check(lines: DataFrame) -> DataFrame:
     """Per log file: rows, distinct lines, repeated rows, malformed lines, first and last event names.
 
     Rows are first reduced to one per (file, line) with their copy count, then summarized per file.
+    Only the ``Event`` field is parsed.
     """
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, ())
     per_line = parsed.groupBy(
         "log_path", "line_no", F.col("is_event").alias("_valid"), F.col("e.Event").alias("_event")
     ).agg(F.count(F.lit(1)).alias("_copies"))
@@ -323,7 +333,7 @@ def line_check(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The distinct (log_path, line_no, line) rows that are not valid events, for quarantine."""
-    return parse_lines(lines).where(~F.col("is_event")).select("log_path", "line_no", "line").distinct()
+    return parse_lines(lines, ()).where(~F.col("is_event")).select("log_path", "line_no", "line").distinct()
 
 
 def host_load(tasks: DataFrame) -> DataFrame:
@@ -363,6 +373,7 @@ def execution_shuffle_totals(lines: DataFrame, tasks: DataFrame) -> DataFrame:
         lines,
         ["SparkListenerJobStart"],
         {"stage_ids": _f("Stage IDs"), "exec_prop": _f("Properties").getItem("spark.sql.execution.id")},
+        ("Stage IDs", "Properties"),
     )
     exec_stages = (
         jobs.where(F.col("exec_prop").isNotNull())
@@ -402,6 +413,7 @@ def app_variant_costs(lines: DataFrame, tasks: DataFrame) -> DataFrame:
         lines,
         ["SparkListenerApplicationStart", "SparkListenerApplicationEnd"],
         {"app_name": _f("App Name"), "ts": _f("Timestamp")},
+        ("App Name", "Timestamp"),
     )
     is_start = F.col("event") == "SparkListenerApplicationStart"
     per_app = apps.groupBy("app_id").agg(

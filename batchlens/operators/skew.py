@@ -9,6 +9,7 @@ one row per (day, zone id, salt) instead of one row per trip.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +18,26 @@ from batchlens.operators.enrich import lookup
 from batchlens.operators.summarize import DAILY_KEYS, MEASURES, zone_names
 
 
-def heavy_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
-    """Keys holding at least ``min_share`` of the non-NULL rows of ``df``.
+def heavy_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """Values of ``key`` holding at least ``min_share`` of the non-NULL rows of ``df``.
 
-    At most ``floor(1 / min_share)`` keys can qualify, so the result has a proven size bound and
-    can be broadcast.  Computing it costs one partially aggregated pass over ``key``.
+    At most ``floor(1 / min_share)`` keys can qualify, so the returned list has a proven size bound.
+    The per-key counts (one row per key) are computed once, persisted for the two small actions
+    that read them, and released.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    return counts.where(F.col("_rows") >= F.lit(total * min_share)).select(key)
+    counts = (
+        df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+    )
+    try:
+        total = counts.agg(F.sum("_rows")).first()[0] or 0
+        rows = counts.where(F.col("_rows") >= F.lit(total * min_share)).select(key).collect()
+    finally:
+        counts.unpersist()
+    return [r[0] for r in rows]
 
 
 def salted_daily_zone_performance(
@@ -39,17 +49,19 @@ def salted_daily_zone_performance(
 ) -> DataFrame:
     """The daily zone performance, with the rows of heavy pickup zones split over ``salt_buckets`` tasks.
 
-    The salt is a deterministic hash of the row, so a retried task sends each row to the same
-    bucket again.  Counts and sums are combined exactly across salts; means are recomputed as the
+    Heavy keys are found first (a bounded list, tested with an ``isin`` literal set, so no join is
+    needed).  The salt is a deterministic hash of the row, so a retried task sends each row to the
+    same bucket again.  Counts and sums are combined exactly across salts; means are recomputed as the
     combined sum over the combined non-NULL count.
     """
     clean = clean_trips(trips)
-    heavy = F.broadcast(heavy_keys(clean, "PULocationID", min_share).withColumn("_heavy", F.lit(True)))
+    heavy = heavy_keys(clean, "PULocationID", min_share)
     row_hash = F.xxhash64(
         "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount", "fare_amount"
     )
-    salted = clean.join(heavy, "PULocationID", "left").withColumn(
-        "_salt", F.when(F.col("_heavy"), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0))
+    is_heavy = F.col("PULocationID").isin(heavy) if heavy else F.lit(False)
+    salted = clean.withColumn(
+        "_salt", F.when(is_heavy, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0))
     )
     partial = salted.groupBy("trip_date", "PULocationID", "_salt").agg(
         F.count(F.lit(1)).alias("_n"),

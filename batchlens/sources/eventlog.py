@@ -102,14 +102,26 @@ def mentions_any(names: Iterable[str]) -> Column:
     return cond
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse each log line with the explicit event schema.
+def event_schema(fields: Iterable[str] | None = None) -> T.StructType:
+    """``EVENT_SCHEMA`` cut down to ``Event`` and the given top-level fields (all fields when None)."""
+    if fields is None:
+        return EVENT_SCHEMA
+    keep = {"Event", *fields}
+    unknown = keep - set(EVENT_SCHEMA.fieldNames())
+    if unknown:
+        raise ValueError(f"unknown event fields: {sorted(unknown)}")
+    return T.StructType([f for f in EVENT_SCHEMA.fields if f.name in keep])
+
+
+def parse_lines(lines: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+    """Parse each log line with the explicit event schema, cut down to ``fields`` when given.
 
     Adds ``app_id``, ``roll_index``, ``e`` (the parsed event; all fields NULL for a line that is not
     valid JSON), ``event`` (the event name after its last ``.``, NULL when the line is not a JSON
-    object with an ``Event`` field) and ``is_event``.
+    object with an ``Event`` field) and ``is_event``.  Parsing only the top-level fields a job reads
+    keeps long values, such as plan texts, from being materialized for every line.
     """
-    e = F.from_json("line", EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    e = F.from_json("line", event_schema(fields), {"mode": "PERMISSIVE"})
     return (
         lines.withColumn("e", e)
         .withColumn("event", F.substring_index(F.col("e.Event"), ".", -1))
@@ -119,7 +131,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def distinct_events(lines: DataFrame, names: Iterable[str], columns: dict[str, Column]) -> DataFrame:
+def distinct_events(
+    lines: DataFrame, names: Iterable[str], columns: dict[str, Column], fields: Iterable[str] | None = None
+) -> DataFrame:
     """Events named in ``names``, one row per (log_path, line_no), with the given derived ``columns``.
 
     Lines are pre-filtered by text, parsed once, and reduced to the derived values; copies of a
@@ -132,7 +146,7 @@ def distinct_events(lines: DataFrame, names: Iterable[str], columns: dict[str, C
     """
     wanted = sorted(set(names))
     kinds = F.array(*[F.lit(n) for n in wanted])
-    parsed = parse_lines(lines.where(mentions_any(wanted)))
+    parsed = parse_lines(lines.where(mentions_any(wanted)), fields)
     code = F.array_position(kinds, F.col("event")).cast("int")
     projected = parsed.select("log_path", "line_no", code.alias("_kind"), *[c.alias(n) for n, c in columns.items()])
     if lines.isStreaming:
