@@ -377,7 +377,9 @@ def execution_shuffle_totals(lines: DataFrame, tasks: DataFrame) -> DataFrame:
     )
     exec_stages = (
         jobs.where(F.col("exec_prop").isNotNull())
-        .select("app_id", F.col("exec_prop").cast("long").alias("execution_id"), F.explode("stage_ids").alias("stage_id"))
+        .select(
+            "app_id", F.col("exec_prop").try_cast("long").alias("execution_id"), F.explode("stage_ids").alias("stage_id")
+        )
         .distinct()
     )
     per_stage = tasks.groupBy("app_id", "stage_id").agg(

@@ -46,8 +46,10 @@ def timed_runs(ledger: DataFrame) -> DataFrame:
         "variant",
         utc_date(ts).alias("run_date"),
         ts.alias("run_ts"),
-        F.col("elapsed_sec").cast("double").alias("elapsed"),
-        F.when(_is_decimal(F.col("output_files")), F.col("output_files").try_cast("double").cast("long")).alias("files"),
+        F.col("elapsed_sec").try_cast("double").alias("elapsed"),
+        F.when(
+            _is_decimal(F.col("output_files")), F.col("output_files").try_cast("decimal(38,6)").try_cast("long")
+        ).alias("files"),
         F.struct(*[F.col(c) for c in ledger.columns]).alias("_row"),
     )
 

@@ -86,7 +86,7 @@ def app_id(log_path: Column | str = "log_path") -> Column:
 def roll_index(log_path: Column | str = "log_path") -> Column:
     """The roll number n of ``events_<n>_`` in a log path."""
     c = F.col(log_path) if isinstance(log_path, str) else log_path
-    return F.regexp_extract(c, r"events_(\d+)_", 1).cast("int")
+    return F.regexp_extract(c, r"events_(\d+)_", 1).try_cast("int")
 
 
 def mentions_any(names: Iterable[str]) -> Column:
