@@ -83,6 +83,9 @@ def trip_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     p = trip_profile(tables.trips(spark, data_dir), tables.zones(spark, data_dir))
     log.info("trip schema: %s", p.schema_json)
     log.info("trip input files: %d, input partitions: %d", p.input_files, p.input_partitions)
+    if log.isEnabledFor(logging.INFO):
+        log.info("pickup zone hot keys: %s", [tuple(r) for r in p.hot_keys.collect()])
+        log.info("zone lookup sample: %s", [tuple(r) for r in p.zone_sample.collect()])
     return p.summary
 
 
