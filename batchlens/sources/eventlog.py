@@ -7,7 +7,8 @@ is taken from the path.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import io
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 
@@ -163,32 +164,63 @@ def distinct_events(
     )
 
 
+# Lines emitted per output batch when exploding a log file, to bound task memory.
+LINES_PER_BATCH = 20_000
+
+
+def _log_path(path: str) -> str:
+    """The last two segments of a file path: ``eventlog_v2_<app id>/events_<n>_<app id>[.zstd]``."""
+    return "/".join(path.rstrip("/").split("/")[-2:])
+
+
+def _file_lines(path: str, blob: bytes) -> Iterator[str]:
+    """Lines of one log file, decompressed incrementally when it is zstd-compressed."""
+    raw = io.BytesIO(blob)
+    if path.endswith((".zstd", ".zst")):
+        import zstandard
+
+        raw = zstandard.ZstdDecompressor().stream_reader(raw, read_across_frames=True)
+    text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
+    for line in text:
+        yield line[:-1] if line.endswith("\n") else line
+
+
+def _explode_log_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for files in batches:
+        for path, blob in zip(files["path"], files["content"]):
+            name = _log_path(path)
+            chunk: list[str] = []
+            first = 1
+            for line in _file_lines(path, blob):
+                chunk.append(line)
+                if len(chunk) == LINES_PER_BATCH:
+                    yield _frame(name, first, chunk)
+                    first += len(chunk)
+                    chunk = []
+            if chunk:
+                yield _frame(name, first, chunk)
+
+
+def _frame(name: str, first: int, lines: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(
+        {"log_path": name, "line_no": range(first, first + len(lines)), "line": lines}
+    ).astype({"line_no": "int64"})
+
+
 def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Read event-log files (plain, or zstd-compressed rolled files) into the log-line table shape.
 
-    Spark's event-log zstd files are not readable by the Hadoop text codecs, so each file is read
-    whole with the ``binaryFile`` source, one file per row, and decompressed in an Arrow-batched
-    Python function; a rolled log file is bounded by the writer's roll size.  The lines are then
-    exploded with their 1-based line numbers.  ``log_path`` keeps the last two path segments, the
-    ``eventlog_v2_<app id>/events_<n>_<app id>`` form.
+    Spark's event-log zstd files are not readable by the Hadoop text codecs, so files are listed
+    and loaded with the ``binaryFile`` source (a compressed file cannot be split, so each is read
+    by one task; a rolled log file is bounded by the writer's roll size).  ``mapInPandas`` then
+    decompresses each file as a stream and emits its lines in batches of ``LINES_PER_BATCH`` with
+    their 1-based line numbers, so a task holds one compressed file and one batch of lines at a
+    time.  ``log_path`` keeps the last two path segments, ``eventlog_v2_<app id>/events_<n>_<app id>``.
     """
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def _decode(paths_: pd.Series, content: pd.Series) -> pd.Series:
-        import zstandard
-
-        out = []
-        for p, blob in zip(paths_, content):
-            data = bytes(blob)
-            if p.endswith(".zstd") or p.endswith(".zst"):
-                data = zstandard.ZstdDecompressor().stream_reader(data).read()
-            text = data.decode("utf-8", errors="replace")
-            parts = text.split("\n")
-            if parts and parts[-1] == "":
-                parts.pop()
-            out.append(parts)
-        return pd.Series(out)
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    short = F.regexp_extract("path", r"([^/]+/[^/]+)$", 1)
-    exploded = files.select(short.alias("log_path"), F.posexplode(_decode("path", "content")).alias("pos", "line"))
-    return exploded.select("log_path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(list(paths))
+        .select("path", "content")
+    )
+    return files.mapInPandas(_explode_log_files, LOG_LINE_SCHEMA)
