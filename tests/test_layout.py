@@ -87,6 +87,7 @@ def test_folder_layout_on_a_real_listing(spark, tmp_path):
 
 
 def test_uncommitted_files_by_target(spark):
+    # Made-up lake paths for the test.
     rows = [
         ("file:/lake/t/_temporary/0/part-1.parquet", 10),
         ("file:/lake/t/_temporary/0/_temporary/attempt/part-2.parquet", 5),

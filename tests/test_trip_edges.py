@@ -134,6 +134,7 @@ def test_borough_flow_multiplies_matches(spark):
 
 
 def test_zone_validation_flags(spark):
+    # Made-up zone rows for the test: a repeated id, padded, missing and shared names.
     zones = zones_df(
         spark,
         [
