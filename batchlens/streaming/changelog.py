@@ -8,6 +8,7 @@ checkpointed source offsets and state this gives exactly-once results.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,11 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "_batch"
 
 
+def query_name(kind: str, checkpoint: str) -> str:
+    """A streaming query name unique per checkpoint, so several instances can run in one session."""
+    return f"{kind}_{hashlib.sha1(checkpoint.encode('utf-8')).hexdigest()[:10]}"
+
+
 def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's updated rows as partition ``_batch=<id>``."""
 

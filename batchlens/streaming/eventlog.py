@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batchlens.operators.eventlog import STAGE_METRIC_COLUMNS, stage_events, stage_state
 from batchlens.sources.eventlog import LOG_LINE_SCHEMA
-from batchlens.streaming.changelog import batch_writer, current_view
+from batchlens.streaming.changelog import batch_writer, current_view, query_name
 
 STAGE_KEYS = ("app_id", "stage_id", "stage_attempt")
 
@@ -35,7 +35,7 @@ def start_stage_metrics(
     agg = stage_state(events)
     writer = (
         agg.writeStream.outputMode("update")
-        .queryName("stage_metrics")
+        .queryName(query_name("stage_metrics", checkpoint))
         .foreachBatch(batch_writer(target))
         .option("checkpointLocation", checkpoint)
     )

@@ -10,7 +10,7 @@ from batchlens.operators.enrich import lookup
 from batchlens.operators.summarize import DAILY_KEYS, MEASURES, performance_measures, zone_names
 from batchlens.operators.profile import key_counts
 from batchlens.sources.trips import TRIP_SCHEMA
-from batchlens.streaming.changelog import batch_writer, current_view
+from batchlens.streaming.changelog import batch_writer, current_view, query_name
 
 
 def arriving_trips(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def arriving_trips(spark: SparkSession, landing: str, max_files_per_trigger: int
 def _start(agg: DataFrame, target: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
     writer = (
         agg.writeStream.outputMode("update")
-        .queryName(name)
+        .queryName(query_name(name, checkpoint))
         .foreachBatch(batch_writer(target))
         .option("checkpointLocation", checkpoint)
     )
