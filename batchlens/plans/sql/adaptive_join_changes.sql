@@ -1,10 +1,10 @@
 -- Per SQL execution with adaptive updates: join operators of the start plan and of the last update.
-WITH raw AS (SELECT DISTINCT log_path, line_no, line FROM spark_event_log),
+WITH raw AS (SELECT DISTINCT log_path, line_no, CASE WHEN json_valid(line) THEN line END AS line FROM spark_event_log),
 ev AS (
   SELECT log_path, line_no, regexp_extract(log_path, 'eventlog_v2_([^/]*)', 1) AS app_id,
          CAST(regexp_extract(log_path, 'events_([0-9]+)_', 1) AS INTEGER) AS roll_index,
          string_split(line->>'$.Event', '.')[-1] AS event, line
-  FROM raw WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND line->>'$.Event' IS NOT NULL),
+  FROM raw WHERE json_type(line) = 'OBJECT' AND line->>'$.Event' IS NOT NULL),
 plans AS (
   SELECT app_id, (line->>'$.executionId')::BIGINT AS execution_id, event, roll_index, line_no, log_path,
          regexp_replace(regexp_extract(line->>'$.physicalPlanDescription', '(?s)== Physical Plan ==(.*)', 1), '^\s+', '') AS physical

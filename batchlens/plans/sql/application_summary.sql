@@ -1,10 +1,10 @@
 -- One line per application with a start event.
-WITH raw AS (SELECT DISTINCT log_path, line_no, line FROM spark_event_log),
+WITH raw AS (SELECT DISTINCT log_path, line_no, CASE WHEN json_valid(line) THEN line END AS line FROM spark_event_log),
 all_lines AS (
   SELECT regexp_extract(log_path, 'eventlog_v2_([^/]*)', 1) AS app_id,
-         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' AND line->>'$.Event' IS NOT NULL
+         CASE WHEN json_type(line) = 'OBJECT' AND line->>'$.Event' IS NOT NULL
               THEN string_split(line->>'$.Event', '.')[-1] END AS event,
-         CASE WHEN json_valid(line) THEN line END AS line
+         line
   FROM raw),
 a AS (
   SELECT app_id,
