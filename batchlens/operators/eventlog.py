@@ -452,3 +452,39 @@ def spill_hotspots(lines: DataFrame) -> DataFrame:
         F.try_divide(F.col("disk_spill_bytes").cast("double"), F.nullif(F.col("shuffle_write_bytes"), F.lit(0)).cast("double"))
         .alias("disk_spill_to_shuffle_write"),
     )
+
+
+def job_durations(lines: DataFrame) -> DataFrame:
+    """Per (app, job) of a job-start event: submission, completion, wall time, result, stages, SQL execution.
+
+    Start and end events are combined by one aggregation keyed by the job; a job whose end event
+    never arrived keeps NULL completion, duration and result.
+    """
+    names = ["SparkListenerJobStart", "SparkListenerJobEnd"]
+    ev = distinct_events(
+        lines,
+        names,
+        {
+            "job_id": _f("Job ID"),
+            "submitted": _f("Submission Time"),
+            "completed": _f("Completion Time"),
+            "result": _f("Job Result.Result"),
+            "stages": F.size(_f("Stage IDs")),
+            "exec_prop": _f("Properties").getItem("spark.sql.execution.id"),
+        },
+        ("Job ID", "Submission Time", "Completion Time", "Job Result", "Stage IDs", "Properties"),
+    )
+    is_start, is_end = ev_is(names[0]), ev_is(names[1])
+    agg = ev.groupBy("app_id", "job_id").agg(
+        F.count_if(is_start).alias("_starts"),
+        F.min(F.when(is_start, F.col("submitted"))).alias("submission_ms"),
+        F.max(F.when(is_end, F.col("completed"))).alias("completion_ms"),
+        F.max_by(F.when(is_end, F.col("result")), F.when(is_end, F.col("completed"))).alias("result"),
+        F.max(F.when(is_start, F.col("stages"))).alias("stages"),
+        F.max(F.when(is_start, F.col("exec_prop").try_cast("long"))).alias("execution_id"),
+    )
+    return agg.where(F.col("_starts") > 0).select(
+        "app_id", "job_id", "submission_ms", "completion_ms",
+        (F.col("completion_ms") - F.col("submission_ms")).alias("duration_ms"), "result",
+        F.col("stages").cast("int").alias("stages"), "execution_id",
+    )

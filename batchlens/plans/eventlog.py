@@ -91,3 +91,8 @@ def app_variant_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_spill_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage attempts that spilled to disk, beside their shuffle write."""
     return ops.spill_hotspots(log_lines(spark, data_dir))
+
+
+def job_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per application and job: submission, completion, wall time, result, stage count, SQL execution."""
+    return ops.job_durations(log_lines(spark, data_dir))

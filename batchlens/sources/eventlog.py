@@ -30,6 +30,9 @@ EVENT_SCHEMA = _struct(
     ("App ID", _S),
     ("Timestamp", _L),
     ("Job ID", _I),
+    ("Submission Time", _L),
+    ("Completion Time", _L),
+    ("Job Result", _struct(("Result", _S))),
     ("Stage IDs", T.ArrayType(_I)),
     ("Properties", T.MapType(_S, _S)),
     ("Stage ID", _I),
