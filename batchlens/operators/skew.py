@@ -40,6 +40,14 @@ def heavy_keys(df: DataFrame, key: str, min_share: float) -> list:
     return [r[0] for r in rows]
 
 
+def row_salt(buckets: int):
+    """Deterministic salt in ``0 .. buckets-1`` from a hash of the trip's identifying values."""
+    row_hash = F.xxhash64(
+        "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount", "fare_amount"
+    )
+    return F.pmod(row_hash, F.lit(buckets))
+
+
 def salted_daily_zone_performance(
     trips: DataFrame,
     zones: DataFrame,
@@ -56,13 +64,8 @@ def salted_daily_zone_performance(
     """
     clean = clean_trips(trips)
     heavy = heavy_keys(clean, "PULocationID", min_share)
-    row_hash = F.xxhash64(
-        "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount", "fare_amount"
-    )
     is_heavy = F.col("PULocationID").isin(heavy) if heavy else F.lit(False)
-    salted = clean.withColumn(
-        "_salt", F.when(is_heavy, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0))
-    )
+    salted = clean.withColumn("_salt", F.when(is_heavy, row_salt(salt_buckets)).otherwise(F.lit(0)))
     partial = salted.groupBy("trip_date", "PULocationID", "_salt").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("total_amount").alias("_total"),
