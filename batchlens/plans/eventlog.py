@@ -10,44 +10,44 @@ from batchlens.plans.publish import read_back, timed_write
 from batchlens.workspace import new_work_dir
 
 
-def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event-log line table (log_path, line_no, line)."""
     return tables.table(spark, data_dir, "spark_event_log")
 
 
 def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application and stage attempt: duration, tasks, task times, shuffle and spill."""
-    return ops.stage_metrics(log_lines(spark, data_dir))
+    return ops.stage_metrics(_log_lines(spark, data_dir))
 
 
 def sql_plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SQL execution: join operators and shuffles of the final physical plan."""
-    return ops.plan_audit(log_lines(spark, data_dir))
+    return ops.plan_audit(_log_lines(spark, data_dir))
 
 
 def adaptive_join_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SQL execution with adaptive updates: initial and final join operators."""
-    return ops.adaptive_join_changes(log_lines(spark, data_dir))
+    return ops.adaptive_join_changes(_log_lines(spark, data_dir))
 
 
 def failed_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed task attempts and whether a later attempt succeeded."""
-    return ops.failed_tasks(ops.task_ends(log_lines(spark, data_dir)))
+    return ops.failed_tasks(ops.task_ends(_log_lines(spark, data_dir)))
 
 
 def stage_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stages with retries or failed attempts."""
-    return ops.stage_retries(log_lines(spark, data_dir))
+    return ops.stage_retries(_log_lines(spark, data_dir))
 
 
 def application_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per application."""
-    return ops.application_summary(log_lines(spark, data_dir))
+    return ops.application_summary(_log_lines(spark, data_dir))
 
 
 def event_log_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file line check; malformed lines are quarantined to a table first."""
-    lines = log_lines(spark, data_dir)
+    lines = _log_lines(spark, data_dir)
     work = new_work_dir(spark, "event_log_line_check")
     timed_write(ops.malformed_lines(lines), f"{work}/malformed_lines", "event_log", "quarantine")
     return ops.line_check(lines)
@@ -56,43 +56,43 @@ def event_log_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_end_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task-end event as a typed row, written as a table and returned read back."""
     work = new_work_dir(spark, "task_end_records")
-    rows = ops.task_ends(log_lines(spark, data_dir)).select(*ops.TASK_END_COLUMNS)
+    rows = ops.task_ends(_log_lines(spark, data_dir)).select(*ops.TASK_END_COLUMNS)
     record = timed_write(rows, f"{work}/task_end_records", "event_log", "task_ends")
     return read_back(spark, f"{work}/task_end_records", ops.TASK_END_COLUMNS, record.schema)
 
 
 def sql_execution_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SQL execution: description, start, end, wall time, adaptive updates."""
-    return ops.sql_durations(log_lines(spark, data_dir))
+    return ops.sql_durations(_log_lines(spark, data_dir))
 
 
 def host_task_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application and executor host: tasks, failures, busy and longest task time."""
-    return ops.host_load(ops.task_ends(log_lines(spark, data_dir)))
+    return ops.host_load(ops.task_ends(_log_lines(spark, data_dir)))
 
 
 def stage_task_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stage attempt: straggler statistics and the slowest task."""
-    return ops.task_skew(ops.task_ends(log_lines(spark, data_dir)))
+    return ops.task_skew(ops.task_ends(_log_lines(spark, data_dir)))
 
 
 def execution_shuffle_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SQL execution: incurred stages, tasks, shuffle and spill beside planned shuffles."""
-    lines = log_lines(spark, data_dir)
+    lines = _log_lines(spark, data_dir)
     return ops.execution_shuffle_totals(lines, ops.task_ends(lines))
 
 
 def app_variant_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application name: median duration, task time and shuffle of complete applications."""
-    lines = log_lines(spark, data_dir)
+    lines = _log_lines(spark, data_dir)
     return ops.app_variant_costs(lines, ops.task_ends(lines))
 
 
 def stage_spill_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage attempts that spilled to disk, beside their shuffle write."""
-    return ops.spill_hotspots(log_lines(spark, data_dir))
+    return ops.spill_hotspots(_log_lines(spark, data_dir))
 
 
 def job_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application and job: submission, completion, wall time, result, stage count, SQL execution."""
-    return ops.job_durations(log_lines(spark, data_dir))
+    return ops.job_durations(_log_lines(spark, data_dir))
