@@ -1,6 +1,6 @@
 """Run one job over a data folder and write its result as Parquet.
 
-    spark-submit --py-files batchlens.zip -m batchlens monthly_zone_performance /lake/tables --out /lake/out/monthly
+    spark-submit --py-files batchlens.zip batchlens/__main__.py monthly_zone_performance /lake/tables --out /lake/out/monthly
     python -m batchlens --list
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master, memory and
