@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import profile
 from batchlens.plans import tables
+from batchlens.workspace import work_root
 
 log = logging.getLogger("batchlens")
 
@@ -27,10 +27,12 @@ class SkewReport:
 def skew_report(df: DataFrame, key: str, top_k: int = 30) -> SkewReport:
     """Count rows per non-NULL ``key`` once and derive the statistics and the top keys from it.
 
-    The counts (one row per key) are persisted so the two consumers do not rescan the table; if an
-    executor is lost the cached blocks are recomputed from the scan.
+    The counts (one row per key) are checkpointed to the session's shared checkpoint folder, so
+    both consumers read the same materialized table without rescanning the input, the lineage is
+    cut, and an executor loss cannot force a recount.  Nothing stays pinned in executor memory.
     """
-    counts = profile.key_counts(df, key, "count", drop_null=True).persist(StorageLevel.MEMORY_AND_DISK)
+    work_root(df.sparkSession)
+    counts = profile.key_counts(df, key, "count", drop_null=True).checkpoint(eager=True)
     return SkewReport(counts, profile.key_size_stats(counts, "count"), profile.top_keys(counts, key, "count", top_k))
 
 
