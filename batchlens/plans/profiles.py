@@ -17,7 +17,7 @@ log = logging.getLogger("batchlens")
 
 @dataclass
 class SkewReport:
-    """Key-size statistics and the heaviest keys, both derived from one persisted key-count table."""
+    """Key-size statistics and the heaviest keys, both derived from one checkpointed key-count table."""
 
     counts: DataFrame
     stats: DataFrame
