@@ -9,12 +9,14 @@ checkpointed source offsets and state this gives exactly-once results.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "_batch"
+SNAPSHOT_COLUMN = "_upto"
 
 
 def query_name(kind: str, checkpoint: str) -> str:
@@ -37,14 +39,75 @@ def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def current_view(spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    values = [c for c in columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+    return latest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values]).select(*columns)
+
+
+def _partition_values(df: DataFrame, column: str) -> list[int]:
+    """Values of a numeric partition column, read from the file listing (no data is scanned)."""
+    pattern = re.compile(rf"/{re.escape(column)}=(\d+)/")
+    return sorted({int(m.group(1)) for f in df.inputFiles() if (m := pattern.search(f))})
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> tuple[int, DataFrame] | None:
+    if not snapshots:
+        return None
+    try:
+        table = spark.read.parquet(snapshots)
+    except Exception:
+        return None
+    upto = _partition_values(table, SNAPSHOT_COLUMN)
+    if not upto:
+        return None
+    return upto[-1], table.where(F.col(SNAPSHOT_COLUMN) == upto[-1]).drop(SNAPSHOT_COLUMN)
+
+
+def current_view(
+    spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str], snapshots: str | None = None
+) -> DataFrame:
     """The latest version of every key in a changelog table, with ``columns`` in that order.
 
     One aggregation keyed by ``keys`` keeps, per key, the row of the highest batch; NULL keys are a
     group like any other.  The aggregation combines partially on the map side, so a key updated in
-    every batch costs one partial row per map task.
+    every batch costs one partial row per map task.  With ``snapshots`` (see ``compact``) the view
+    starts from the latest snapshot and reads only the changelog batches written after it; the
+    older batch folders are skipped by partition pruning.
     """
     log = spark.read.parquet(target)
-    values = [c for c in columns if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
-    return latest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values]).select(*columns)
+    snap = _latest_snapshot(spark, snapshots)
+    if snap is None:
+        return _latest(log, keys, columns)
+    upto, rows = snap
+    recent = log.where(F.col(BATCH_COLUMN) > upto).select(*columns, BATCH_COLUMN)
+    base = rows.select(*columns).withColumn(BATCH_COLUMN, F.lit(upto).cast("long"))
+    return _latest(base.unionByName(recent), keys, columns)
+
+
+def compact(spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str], snapshots: str) -> int:
+    """Write the current view as a new snapshot folder ``<snapshots>/_upto=<batch>`` and return that batch.
+
+    Nothing is deleted: earlier snapshots and changelog batches stay in place, and readers that pass
+    ``snapshots`` to ``current_view`` simply stop reading them.  The snapshot covers the batches
+    present when it starts, so it can run while the stream keeps writing newer batches.
+    """
+    batches = _partition_values(spark.read.parquet(target), BATCH_COLUMN)
+    if not batches:
+        raise ValueError(f"no changelog batches in {target}")
+    upto = batches[-1]
+    log = spark.read.parquet(target).where(F.col(BATCH_COLUMN) <= upto)
+    snap = _latest_snapshot(spark, snapshots)
+    if snap is not None:
+        prev, rows = snap
+        log = rows.select(*columns).withColumn(BATCH_COLUMN, F.lit(prev).cast("long")).unionByName(
+            log.where(F.col(BATCH_COLUMN) > prev).select(*columns, BATCH_COLUMN)
+        )
+    view = _latest(log, keys, columns).withColumn(SNAPSHOT_COLUMN, F.lit(upto).cast("long"))
+    (
+        view.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SNAPSHOT_COLUMN)
+        .parquet(snapshots)
+    )
+    return upto

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batchlens.operators.eventlog import STAGE_METRIC_COLUMNS, stage_events, stage_state
 from batchlens.sources.eventlog import LOG_LINE_SCHEMA
-from batchlens.streaming.changelog import batch_writer, current_view, query_name
+from batchlens.streaming.changelog import batch_writer, compact, current_view, query_name
 
 STAGE_KEYS = ("app_id", "stage_id", "stage_attempt")
 
@@ -43,8 +43,15 @@ def start_stage_metrics(
     return writer.start()
 
 
-def stage_metrics_view(spark: SparkSession, target: str) -> DataFrame:
+_STATE_COLUMNS = (*STAGE_KEYS, "_stage_events", *[c for c in STAGE_METRIC_COLUMNS if c not in STAGE_KEYS])
+
+
+def stage_metrics_view(spark: SparkSession, target: str, snapshots: str | None = None) -> DataFrame:
     """Current stage metrics: stage attempts whose stage-completed event has arrived."""
-    cols = (*STAGE_KEYS, "_stage_events", *[c for c in STAGE_METRIC_COLUMNS if c not in STAGE_KEYS])
-    view = current_view(spark, target, STAGE_KEYS, cols)
+    view = current_view(spark, target, STAGE_KEYS, _STATE_COLUMNS, snapshots)
     return view.where(F.col("_stage_events") > 0).select(*STAGE_METRIC_COLUMNS)
+
+
+def compact_stage_metrics(spark: SparkSession, target: str, snapshots: str) -> int:
+    """Snapshot the current stage state so readers can skip the older changelog batches."""
+    return compact(spark, target, STAGE_KEYS, _STATE_COLUMNS, snapshots)

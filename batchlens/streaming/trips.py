@@ -10,7 +10,7 @@ from batchlens.operators.enrich import lookup
 from batchlens.operators.summarize import DAILY_KEYS, MEASURES, performance_measures, zone_names
 from batchlens.operators.profile import key_counts
 from batchlens.sources.trips import TRIP_SCHEMA
-from batchlens.streaming.changelog import batch_writer, current_view, query_name
+from batchlens.streaming.changelog import batch_writer, compact, current_view, query_name
 
 
 def arriving_trips(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,9 +55,14 @@ def start_daily_zone_rollup(
     return _start(agg, target, checkpoint, available_now, "daily_zone_rollup")
 
 
-def daily_zone_rollup_view(spark: SparkSession, target: str) -> DataFrame:
+def daily_zone_rollup_view(spark: SparkSession, target: str, snapshots: str | None = None) -> DataFrame:
     """The current daily zone performance published by the streaming job."""
-    return current_view(spark, target, DAILY_KEYS, (*DAILY_KEYS, *MEASURES))
+    return current_view(spark, target, DAILY_KEYS, (*DAILY_KEYS, *MEASURES), snapshots)
+
+
+def compact_daily_zone_rollup(spark: SparkSession, target: str, snapshots: str) -> int:
+    """Snapshot the current daily zone rollup so readers can skip the older changelog batches."""
+    return compact(spark, target, DAILY_KEYS, (*DAILY_KEYS, *MEASURES), snapshots)
 
 
 def start_pickup_counts(
@@ -73,6 +78,11 @@ def start_pickup_counts(
     return _start(agg, target, checkpoint, available_now, "pickup_counts")
 
 
-def pickup_counts_view(spark: SparkSession, target: str) -> DataFrame:
+def pickup_counts_view(spark: SparkSession, target: str, snapshots: str | None = None) -> DataFrame:
     """The current pickup zone counts published by the streaming job."""
-    return current_view(spark, target, ("PULocationID",), ("PULocationID", "count"))
+    return current_view(spark, target, ("PULocationID",), ("PULocationID", "count"), snapshots)
+
+
+def compact_pickup_counts(spark: SparkSession, target: str, snapshots: str) -> int:
+    """Snapshot the current pickup counts so readers can skip the older changelog batches."""
+    return compact(spark, target, ("PULocationID",), ("PULocationID", "count"), snapshots)

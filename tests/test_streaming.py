@@ -51,3 +51,19 @@ def test_stage_metrics_stream_counts_redelivered_lines_once(spark, sf01, tmp_pat
     stream_log.start_stage_metrics(spark, landing, target, ckpt, max_files_per_trigger=1).awaitTermination()
     expected = rows_of_spark(log_ops.stage_metrics(lines))
     assert_same_rows(rows_of_spark(stream_log.stage_metrics_view(spark, target)), expected, "stream stage metrics")
+
+
+def test_compacted_view_equals_full_view(spark, sf01, tmp_path):
+    trips = tables.trips(spark, sf01)
+    landing, target, ckpt, snaps = (str(tmp_path / n) for n in ("in", "out", "ckpt", "snap"))
+    early = F.coalesce(F.col("tpep_pickup_datetime") < F.lit("2025-05-01").cast("timestamp_ntz"), F.lit(False))
+    land(trips.where(early).repartition(2), landing)
+    stream_trips.start_pickup_counts(spark, landing, target, ckpt, max_files_per_trigger=1).awaitTermination()
+    first = stream_trips.compact_pickup_counts(spark, target, snaps)
+    land(trips.where(~early).repartition(2), landing)
+    stream_trips.start_pickup_counts(spark, landing, target, ckpt, max_files_per_trigger=1).awaitTermination()
+    expected = rows_of_spark(profile.key_counts(trips, "PULocationID", "count"))
+    assert_same_rows(rows_of_spark(stream_trips.pickup_counts_view(spark, target, snaps)), expected, "after one snapshot")
+    second = stream_trips.compact_pickup_counts(spark, target, snaps)
+    assert second > first
+    assert_same_rows(rows_of_spark(stream_trips.pickup_counts_view(spark, target, snaps)), expected, "after two snapshots")
