@@ -58,7 +58,8 @@ def _split_first(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per series: the first run (earliest, then smallest elapsed) and the remaining warm runs.
 
     The first run is found by an aggregate, and the warm runs by joining that one row per series
-    back and dropping the matching row; no series is ever sorted inside one task.
+    back (NULL-safe, so a series whose date could not be parsed keeps its runs) and dropping the
+    matching row; no series is ever sorted inside one task.
     """
     order = F.struct("run_ts", "elapsed", "_row")
     firsts = runs.groupBy(*SERIES).agg(
@@ -66,10 +67,10 @@ def _split_first(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min(order).alias("_first"),
         F.max_by("files", F.struct("run_ts", "elapsed", "_row")).alias("last_output_files"),
     )
-    later = runs.join(firsts.select(*SERIES, "_first"), list(SERIES)).where(
-        ~order.eqNullSafe(F.col("_first"))
-    )
-    return firsts, later.drop("_first")
+    f = firsts.select(*[F.col(k).alias(f"_f_{k}") for k in SERIES], "_first")
+    same_series = [runs[k].eqNullSafe(f[f"_f_{k}"]) for k in SERIES]
+    later = runs.join(f, same_series).where(~order.eqNullSafe(F.col("_first")))
+    return firsts, later.drop("_first", *[f"_f_{k}" for k in SERIES])
 
 
 def run_summary(ledger: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ WITH v AS (
   SELECT DISTINCT * FROM run_ledger
   WHERE experiment <> 'experiment' AND regexp_matches(elapsed_sec, '^[+-]?[0-9]+(\.[0-9]+)?$')),
 r AS (
-  SELECT experiment, variant, CAST(run_ts_utc AS TIMESTAMPTZ) AS ts, CAST(elapsed_sec AS DOUBLE) AS elapsed,
+  SELECT experiment, variant, TRY_CAST(run_ts_utc AS TIMESTAMPTZ) AS ts, CAST(elapsed_sec AS DOUBLE) AS elapsed,
          CASE WHEN regexp_matches(output_files, '^[+-]?[0-9]+(\.[0-9]+)?$')
               THEN CAST(trunc(CAST(output_files AS DOUBLE)) AS BIGINT) END AS files, output_files, notes
   FROM v),

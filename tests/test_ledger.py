@@ -68,3 +68,14 @@ def test_append_and_read_back(spark, tmp_path):
         ("optimized", "2.000", "3", None),
     ]
     assert ledger.ledger_validation(read_ledger_csv(spark, path)).where("rows > 0").count() == 0
+
+
+def test_unparsable_times_form_one_series(spark):
+    rows = [
+        ("yesterday", "join", "auto", "5.000", "1", None),
+        ("last week", "join", "auto", "7.000", "1", None),
+        ("2025-13-45T00:00:00+00:00", "join", "auto", "9.000", "1", None),
+    ]
+    r = ledger.run_summary(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()
+    assert len(r) == 1 and r[0].run_date is None
+    assert (r[0].runs, r[0].later_runs) == (3, 2)
