@@ -54,6 +54,13 @@ def timed_runs(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _join_series(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two per-series tables on the series key, NULL-safe: a series with no parsable date still matches."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in SERIES else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in SERIES]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in SERIES])
+
+
 def _split_first(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per series: the first run (earliest, then smallest elapsed) and the remaining warm runs.
 
@@ -67,10 +74,8 @@ def _split_first(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min(order).alias("_first"),
         F.max_by("files", F.struct("run_ts", "elapsed", "_row")).alias("last_output_files"),
     )
-    f = firsts.select(*[F.col(k).alias(f"_f_{k}") for k in SERIES], "_first")
-    same_series = [runs[k].eqNullSafe(f[f"_f_{k}"]) for k in SERIES]
-    later = runs.join(f, same_series).where(~order.eqNullSafe(F.col("_first")))
-    return firsts, later.drop("_first", *[f"_f_{k}" for k in SERIES])
+    later = _join_series(runs, firsts.select(*SERIES, "_first")).where(~order.eqNullSafe(F.col("_first")))
+    return firsts, later.drop("_first")
 
 
 def run_summary(ledger: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def run_summary(ledger: DataFrame) -> DataFrame:
         F.min("elapsed").alias("later_min_sec"),
         F.max("elapsed").alias("later_max_sec"),
     )
-    out = firsts.join(warm, list(SERIES), "left")
+    out = _join_series(firsts, warm, "left")
     return out.select(
         *SERIES,
         "runs",

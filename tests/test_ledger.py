@@ -79,3 +79,19 @@ def test_unparsable_times_form_one_series(spark):
     r = ledger.run_summary(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()
     assert len(r) == 1 and r[0].run_date is None
     assert (r[0].runs, r[0].later_runs) == (3, 2)
+
+
+def test_reference_sql_agrees_on_hand_built_ledger(spark, tmp_path):
+    from batchlens.plans import ledger as ledger_jobs
+    from batchlens.plans.sql import reference_sql
+    from tests.helpers import assert_matches_sql, duck
+
+    rows = ROWS + [
+        ("yesterday", "join", "auto", "5.000", "1", None),
+        ("last week", "join", "auto", "7.000", "x", None),
+    ]
+    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "run_ledger.parquet"))
+    sql = reference_sql()
+    for name in ("benchmark_run_summary", "benchmark_variant_comparison", "benchmark_ledger_validation"):
+        job = getattr(ledger_jobs, name)
+        assert_matches_sql(job(spark, str(tmp_path)), duck(tmp_path), sql[name], name)
