@@ -74,12 +74,30 @@ def rows_of_spark(df) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
+_DUCK_TO_SPARK = {
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+    "BOOLEAN": "boolean",
+    "VARCHAR[]": "array<string>",
+}
+
+
 def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
 
 
+def duck_types(con, sql: str) -> list[str]:
+    """Spark type names of the SQL result columns (DuckDB types outside the map are returned as is)."""
+    rel = con.sql(sql)
+    return [_DUCK_TO_SPARK.get(str(t), str(t)) for t in rel.types]
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], label: str = "") -> None:
     """Multiset equality of two row lists, floats compared with a relative tolerance."""
     assert len(actual) == len(expected), f"{label}: {len(actual)} rows, expected {len(expected)}"
@@ -94,4 +112,6 @@ def assert_matches_sql(df, con, sql: str, label: str = "") -> None:
     """The Spark result has the SQL result's column names and the same multiset of rows."""
     cols, expected = rows_of_duck(con, sql)
     assert df.columns == cols, f"{label}: columns {df.columns} vs {cols}"
+    spark_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert spark_types == duck_types(con, sql), f"{label}: types {spark_types} vs {duck_types(con, sql)}"
     assert_same_rows(rows_of_spark(df), expected, label)
