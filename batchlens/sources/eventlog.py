@@ -226,4 +226,9 @@ def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
         .load(list(paths))
         .select("path", "content")
     )
-    return files.mapInPandas(_explode_log_files, LOG_LINE_SCHEMA)
+    return explode_log_files(files)
+
+
+def explode_log_files(files: DataFrame) -> DataFrame:
+    """Turn (path, content) rows of whole log files, batch or streaming, into the log-line table."""
+    return files.select("path", "content").mapInPandas(_explode_log_files, LOG_LINE_SCHEMA)

@@ -7,11 +7,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchlens.operators.eventlog import STAGE_METRIC_COLUMNS, stage_events, stage_state
-from batchlens.sources.eventlog import LOG_LINE_SCHEMA
+from batchlens.sources.eventlog import LOG_LINE_SCHEMA, explode_log_files
 from batchlens.streaming.changelog import batch_writer, compact, current_view, query_name
 
 STAGE_KEYS = ("app_id", "stage_id", "stage_attempt")
 
+# The fixed schema of Spark's binaryFile source, which a streaming read must state.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def arriving_log_lines(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, raw_files: bool = False
+) -> DataFrame:
+    """Log lines arriving in ``landing`` as a stream of (log_path, line_no, line) rows.
+
+    With ``raw_files`` the landing folder receives event-log files themselves
+    (``eventlog_v2_<app id>/events_<n>_<app id>[.zstd]``), read whole with the ``binaryFile`` source and
+    exploded into lines as they arrive; otherwise it receives Parquet files of the line table.
+    """
+    if raw_files:
+        reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return explode_log_files(reader.load(f"{landing.rstrip('/')}/eventlog_v2_*/events_*"))
+    reader = spark.readStream.schema(LOG_LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
+
 
 def start_stage_metrics(
     spark: SparkSession,
@@ -20,18 +43,16 @@ def start_stage_metrics(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    raw_files: bool = False,
 ) -> StreamingQuery:
-    """Start the streaming stage metrics over log-line files (log_path, line_no, line) landing in ``landing``.
+    """Start the streaming stage metrics over log lines landing in ``landing`` (see ``arriving_log_lines``).
 
     Stage-completed and task-end events are de-duplicated on (log_path, line_no) in the state store,
     so a re-delivered file or a replayed batch never counts an event twice, and then combined per
     stage attempt.  A stage's row uses all its task events whenever they arrive, before or after
     its stage-completed event.  The de-duplication state holds one small entry per event seen.
     """
-    reader = spark.readStream.schema(LOG_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = stage_events(reader.parquet(landing))
+    events = stage_events(arriving_log_lines(spark, landing, max_files_per_trigger, raw_files))
     agg = stage_state(events)
     writer = (
         agg.writeStream.outputMode("update")

@@ -67,3 +67,31 @@ def test_compacted_view_equals_full_view(spark, sf01, tmp_path):
     second = stream_trips.compact_pickup_counts(spark, target, snaps)
     assert second > first
     assert_same_rows(rows_of_spark(stream_trips.pickup_counts_view(spark, target, snaps)), expected, "after two snapshots")
+
+
+def test_stage_metrics_stream_over_arriving_zstd_files(spark, sf01, tmp_path):
+    import zstandard
+    from collections import defaultdict
+
+    lines = tables.table(spark, sf01, "spark_event_log").distinct()
+    by_file = defaultdict(dict)
+    for r in lines.collect():
+        by_file[r.log_path][r.line_no] = r.line
+    files = sorted(by_file)
+    landing, target, ckpt = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def drop(names):
+        for log_path in names:
+            path = landing / log_path
+            path.parent.mkdir(parents=True, exist_ok=True)
+            numbered = by_file[log_path]
+            text = "\n".join(numbered[i] for i in sorted(numbered)) + "\n"
+            path.write_bytes(zstandard.ZstdCompressor().compress(text.encode("utf-8")))
+
+    half = len(files) // 2
+    drop(files[:half])
+    stream_log.start_stage_metrics(spark, str(landing), target, ckpt, raw_files=True).awaitTermination()
+    drop(files[half:])
+    stream_log.start_stage_metrics(spark, str(landing), target, ckpt, raw_files=True).awaitTermination()
+    expected = rows_of_spark(log_ops.stage_metrics(lines))
+    assert_same_rows(rows_of_spark(stream_log.stage_metrics_view(spark, target)), expected, "zstd stream")
