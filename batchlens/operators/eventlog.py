@@ -488,3 +488,81 @@ def job_durations(lines: DataFrame) -> DataFrame:
         (F.col("completion_ms") - F.col("submission_ms")).alias("duration_ms"), "result",
         F.col("stages").cast("int").alias("stages"), "execution_id",
     )
+
+
+def executor_utilization(lines: DataFrame) -> DataFrame:
+    """Per (app, executor) of an executor-added event: host, cores, tasks, busy time and busy share.
+
+    ``busy_share`` is the summed task time over the executor's core time from its addition to the
+    application end, NULL when the application has no end event or the span is empty.  Executor and
+    task events are combined by one aggregation per executor; the per-application end time (one
+    row per application) is joined afterwards.
+    """
+    names = ["SparkListenerExecutorAdded", "SparkListenerTaskEnd", "SparkListenerApplicationEnd"]
+    ev = distinct_events(
+        lines,
+        names,
+        {
+            "executor_id": F.coalesce(_f("Executor ID"), _f("Task Info.Executor ID")),
+            "host": _f("Executor Info.Host"),
+            "cores": _f("Executor Info.Total Cores"),
+            "ts": _f("Timestamp"),
+            "task_ms": _task_duration(),
+        },
+        ("Executor ID", "Executor Info", "Timestamp", "Task Info"),
+    )
+    added, task = ev_is(names[0]), ev_is(names[1])
+    per_exec = (
+        ev.where(~ev_is(names[2]))
+        .groupBy("app_id", "executor_id")
+        .agg(
+            F.count_if(added).alias("_added"),
+            F.min(F.when(added, F.col("ts"))).alias("added_ms"),
+            F.min_by(F.when(added, F.col("host")), F.when(added, F.col("ts"))).alias("host"),
+            F.min_by(F.when(added, F.col("cores")), F.when(added, F.col("ts"))).alias("cores"),
+            F.count_if(task).alias("tasks"),
+            _zero(F.sum(F.when(task, F.col("task_ms")))).alias("busy_ms"),
+        )
+        .where(F.col("_added") > 0)
+    )
+    ends = ev.where(ev_is(names[2])).groupBy("app_id").agg(F.max("ts").alias("_end"))
+    out = per_exec.join(ends, "app_id", "left")
+    span = (F.col("_end") - F.col("added_ms")) * F.col("cores")
+    return out.select(
+        "app_id", "executor_id", "host", "cores", "added_ms", "tasks", "busy_ms",
+        F.try_divide(F.col("busy_ms").cast("double"), F.when(span > 0, span.cast("double"))).alias("busy_share"),
+    )
+
+
+# Spark properties that shape physical plans and resources, reported per application.
+CONFIG_PROPERTIES = {
+    "app_name": "spark.app.name",
+    "master": "spark.master",
+    "adaptive_enabled": "spark.sql.adaptive.enabled",
+    "shuffle_partitions": "spark.sql.shuffle.partitions",
+    "broadcast_threshold": "spark.sql.autoBroadcastJoinThreshold",
+    "executor_memory": "spark.executor.memory",
+    "driver_memory": "spark.driver.memory",
+    "session_time_zone": "spark.sql.session.timeZone",
+}
+
+
+def app_configuration(lines: DataFrame) -> DataFrame:
+    """Per application: the plan- and resource-shaping Spark properties of its latest environment update.
+
+    Properties are returned as logged text, except ``shuffle_partitions`` as a number (NULL when absent
+    or not numeric); a property the application did not set is NULL.
+    """
+    parsed = parse_lines(lines.where(mentions_any(["SparkListenerEnvironmentUpdate"])), ("Spark Properties",)).where(
+        F.col("event") == "SparkListenerEnvironmentUpdate"
+    )
+    props = parsed.select(
+        "app_id",
+        F.struct("roll_index", "line_no", "log_path").alias("_order"),
+        F.struct(*[_f("Spark Properties").getItem(k).alias(n) for n, k in CONFIG_PROPERTIES.items()]).alias("p"),
+    )
+    latest = props.groupBy("app_id").agg(F.max_by("p", "_order").alias("p"))
+    cols = [F.col(f"p.{n}").alias(n) for n in CONFIG_PROPERTIES]
+    return latest.select("app_id", *cols).withColumn(
+        "shuffle_partitions", F.col("shuffle_partitions").try_cast("int")
+    )

@@ -96,3 +96,13 @@ def stage_spill_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application and job: submission, completion, wall time, result, stage count, SQL execution."""
     return ops.job_durations(_log_lines(spark, data_dir))
+
+
+def executor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per application and executor: host, cores, tasks, busy time and busy share of its core time."""
+    return ops.executor_utilization(_log_lines(spark, data_dir))
+
+
+def app_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per application: the Spark properties that shape its plans and resources."""
+    return ops.app_configuration(_log_lines(spark, data_dir))

@@ -35,6 +35,9 @@ EVENT_SCHEMA = _struct(
     ("Job Result", _struct(("Result", _S))),
     ("Stage IDs", T.ArrayType(_I)),
     ("Properties", T.MapType(_S, _S)),
+    ("Spark Properties", T.MapType(_S, _S)),
+    ("Executor ID", _S),
+    ("Executor Info", _struct(("Host", _S), ("Total Cores", _I))),
     ("Stage ID", _I),
     ("Stage Attempt ID", _I),
     (
