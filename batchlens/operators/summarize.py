@@ -15,19 +15,40 @@ MONTHLY_KEYS = ("trip_month", "trip_date", "Borough", "Zone")
 MEASURES = ("trip_count", "total_revenue", "avg_fare", "avg_tip", "avg_trip_distance")
 
 
-def performance_measures(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _exact_sum(column: str, scale: int):
+    return F.sum(F.col(column).try_cast(f"decimal(38,{scale})")).cast("double")
+
+
+def _exact_avg(column: str, scale: int):
+    return F.try_divide(_exact_sum(column, scale), F.count(column).cast("double"))
+
+
+def performance_measures(df: DataFrame, keys: Sequence[str], exact_scale: int | None = None) -> DataFrame:
     """One row per key combination: trips, summed total, and means of fare, tip and distance.
 
     The count includes every row; each mean skips its own NULLs and is NULL when a group has none,
     so a mean is not ``total / trip_count``.  All five are algebraic, so Spark aggregates partially
     before the shuffle and a heavy key sends one partial row per map task, not its rows.
+
+    Double sums depend, in their last bits, on how rows are partitioned.  With ``exact_scale`` the
+    sums are taken as ``DECIMAL(38, exact_scale)`` and converted to double once, so the results are
+    the same under any partitioning.  Values with more decimals are rounded to that scale, and NaN
+    or infinite values become NULL, so this is for amounts known to be finite at that precision.
     """
+    if exact_scale is None:
+        return df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.sum("total_amount").alias("total_revenue"),
+            F.avg("fare_amount").alias("avg_fare"),
+            F.avg("tip_amount").alias("avg_tip"),
+            F.avg("trip_distance").alias("avg_trip_distance"),
+        )
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trip_count"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.avg("fare_amount").alias("avg_fare"),
-        F.avg("tip_amount").alias("avg_tip"),
-        F.avg("trip_distance").alias("avg_trip_distance"),
+        _exact_sum("total_amount", exact_scale).alias("total_revenue"),
+        _exact_avg("fare_amount", exact_scale).alias("avg_fare"),
+        _exact_avg("tip_amount", exact_scale).alias("avg_tip"),
+        _exact_avg("trip_distance", exact_scale).alias("avg_trip_distance"),
     )
 
 
@@ -37,7 +58,11 @@ def zone_names(zones: DataFrame) -> DataFrame:
 
 
 def daily_zone_performance(
-    trips: DataFrame, zones: DataFrame, strategy: str = "auto", keys: Sequence[str] = DAILY_KEYS
+    trips: DataFrame,
+    zones: DataFrame,
+    strategy: str = "auto",
+    keys: Sequence[str] = DAILY_KEYS,
+    exact_scale: int | None = None,
 ) -> DataFrame:
     """Clean raw trips, look up their pickup zone names, and summarize per day and zone.
 
@@ -45,7 +70,7 @@ def daily_zone_performance(
     form one NULL group per day, and an id listed twice in the lookup counts its trips twice.
     """
     joined = lookup(clean_trips(trips), zone_names(zones), "PULocationID", "LocationID", strategy)
-    return performance_measures(joined, keys).select(*keys, *MEASURES)
+    return performance_measures(joined, keys, exact_scale).select(*keys, *MEASURES)
 
 
 def monthly_zone_performance(trips: DataFrame, zones: DataFrame, strategy: str = "broadcast") -> DataFrame:

@@ -180,3 +180,21 @@ def test_route_quantiles_within_rank_error(spark, sf01):
         ranks = [i + 1 for i, c in enumerate(counts) if c == got]
         assert ranks, f"p{q} value {got} is not a route count"
         assert min(abs(k - exact_rank) for k in ranks) <= 0.001 * n + 1e-9
+
+
+def test_exact_sums_do_not_depend_on_partitioning(spark, sf01):
+    from batchlens.plans import tables
+
+    trips, zones = tables.trips(spark, sf01), tables.zones(spark, sf01)
+    a = summarize.daily_zone_performance(trips.repartition(7), zones, exact_scale=2).collect()
+    b = summarize.daily_zone_performance(trips.repartition(3, "PULocationID"), zones, exact_scale=2).collect()
+    assert sorted(map(tuple, a), key=key_of) == sorted(map(tuple, b), key=key_of)
+    plain = {key_of(tuple(r)): r for r in summarize.daily_zone_performance(trips, zones).collect()}
+    for r in a:
+        p = plain[key_of(tuple(r))]
+        assert r.trip_count == p.trip_count
+        assert r.total_revenue == pytest.approx(p.total_revenue, rel=1e-9)
+
+
+def key_of(t):
+    return tuple(str(v) for v in t[:3])
