@@ -44,6 +44,7 @@ def start_stage_metrics(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     raw_files: bool = False,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the streaming stage metrics over log lines landing in ``landing`` (see ``arriving_log_lines``).
 
@@ -60,7 +61,7 @@ def start_stage_metrics(
         .foreachBatch(batch_writer(target))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

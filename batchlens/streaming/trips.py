@@ -21,14 +21,16 @@ def arriving_trips(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def _start(agg: DataFrame, target: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+def _start(
+    agg: DataFrame, target: str, checkpoint: str, available_now: bool, name: str, interval: str
+) -> StreamingQuery:
     writer = (
         agg.writeStream.outputMode("update")
         .queryName(query_name(name, checkpoint))
         .foreachBatch(batch_writer(target))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -40,6 +42,7 @@ def start_daily_zone_rollup(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the streaming daily zone performance.
 
@@ -47,12 +50,13 @@ def start_daily_zone_rollup(
     then summarized per (trip_date, Borough, Zone) in the state store.  No watermark is set: late
     rows, however late, update their own day, so the state holds one entry per group ever seen,
     which is the size of the result table.  With ``available_now`` the query processes every file
-    present at start, in batches, and stops; a later start resumes from the checkpoint.
+    present at start, in batches, and stops; a later start resumes from the checkpoint.  Otherwise
+    it keeps running and checks for new files every ``interval``.
     """
     clean = clean_trips(arriving_trips(spark, landing, max_files_per_trigger))
     joined = lookup(clean, zone_names(zones), "PULocationID", "LocationID", "broadcast")
     agg = performance_measures(joined, DAILY_KEYS)
-    return _start(agg, target, checkpoint, available_now, "daily_zone_rollup")
+    return _start(agg, target, checkpoint, available_now, "daily_zone_rollup", interval)
 
 
 def daily_zone_rollup_view(spark: SparkSession, target: str, snapshots: str | None = None) -> DataFrame:
@@ -72,10 +76,11 @@ def start_pickup_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the running trip count per pickup zone id (NULL is a key) over arriving trip files."""
     agg = key_counts(arriving_trips(spark, landing, max_files_per_trigger), "PULocationID", "count")
-    return _start(agg, target, checkpoint, available_now, "pickup_counts")
+    return _start(agg, target, checkpoint, available_now, "pickup_counts", interval)
 
 
 def pickup_counts_view(spark: SparkSession, target: str, snapshots: str | None = None) -> DataFrame:

@@ -95,3 +95,19 @@ def test_stage_metrics_stream_over_arriving_zstd_files(spark, sf01, tmp_path):
     stream_log.start_stage_metrics(spark, str(landing), target, ckpt, raw_files=True).awaitTermination()
     expected = rows_of_spark(log_ops.stage_metrics(lines))
     assert_same_rows(rows_of_spark(stream_log.stage_metrics_view(spark, target)), expected, "zstd stream")
+
+
+def test_continuous_trigger_publishes_as_files_arrive(spark, tmp_path):
+    trips = trips_df(spark)
+    landing, target, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land(trips, landing)
+    query = stream_trips.start_pickup_counts(spark, landing, target, ckpt, available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        land(trips, landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.PULocationID: r["count"] for r in stream_trips.pickup_counts_view(spark, target).collect()}
+    expected = {r.PULocationID: 2 * r["count"] for r in profile.key_counts(trips, "PULocationID", "count").collect()}
+    assert got == expected
