@@ -105,7 +105,9 @@ def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataF
 
     Uses the ``binaryFile`` source with recursive lookup; only path, time and length are selected,
     so file contents are never loaded.  A missing path gives an empty listing.  Hidden and
-    underscore-prefixed files are skipped by Spark's file index, as for any read.
+    underscore-prefixed files and folders are skipped by Spark's file index, as for any read, so
+    ``_temporary`` leftovers do not appear here; ``uncommitted_files`` needs a storage inventory
+    listing such as the lake's ``storage_files`` table.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
