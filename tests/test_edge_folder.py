@@ -121,3 +121,18 @@ def job(name):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_edge_folder_matches_reference_sql(spark, edge_dir, name):
     assert_matches_sql(job(name)(spark, edge_dir), duck(edge_dir), SQL[name], name)
+
+
+def _runnable_jobs():
+    from batchlens.__main__ import jobs
+
+    return sorted(jobs())
+
+
+@pytest.mark.parametrize("name", _runnable_jobs())
+def test_every_job_runs_on_awkward_tables(spark, edge_dir, name):
+    from batchlens.__main__ import jobs
+
+    df = jobs()[name](spark, edge_dir)
+    df.write.format("noop").mode("overwrite").save()
+    assert df.columns
