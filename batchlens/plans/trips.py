@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from batchlens.functions.calendar import in_months
 from batchlens.operators import cleaning, enrich, profile, skew, summarize, validate
 from batchlens.plans import tables
 from batchlens.plans.publish import read_back, timed_write
@@ -83,7 +84,8 @@ def republish_months(
 ) -> DataFrame:
     """Recompute the given months of a published monthly table and replace only their folders.
 
-    Only trips whose pickup month is in ``months`` are read and summarized, once, into a fresh
+    Only trips whose pickup month is in ``months`` are read (the months become pushed range filters)
+    and summarized, once, into a fresh
     staging folder partitioned by month.  Each named month is then replaced with a static-partition
     ``INSERT OVERWRITE``: Spark clears that month's folder and writes its new rows, so a month left
     with no trips ends with no folder, and every month outside ``months`` is never touched.  Every
@@ -96,8 +98,8 @@ def republish_months(
         if not _MONTH_LABEL.fullmatch(m):
             raise ValueError(f"not a yyyy-MM month label: {m!r}")
     staging = staging or new_work_dir(spark, "republish_months")
-    month_of = F.format_string("%04d-%02d", F.year("tpep_pickup_datetime"), F.month("tpep_pickup_datetime"))
-    result = summarize.monthly_zone_performance(trips.where(month_of.isin(wanted)), zones, "broadcast")
+    chosen = trips.where(in_months("tpep_pickup_datetime", wanted))
+    result = summarize.monthly_zone_performance(chosen, zones, "broadcast")
     write_table(result.select(*MONTHLY_SCHEMA.fieldNames()), staging, ("trip_month",))
     if not _exists(spark, target):
         replace_partitions(read_table(spark, staging, MONTHLY_SCHEMA), target, ("trip_month",))

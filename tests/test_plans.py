@@ -77,3 +77,16 @@ def test_event_lines_are_parsed_once(spark, sf01):
     plan = plan_text(eventlog.stage_metrics(spark, sf01))
     assert plan.count("from_json") == 1
     assert "SortAggregate" not in plan
+
+
+def test_month_selection_is_pushed_to_the_scan(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from batchlens.functions.calendar import in_months
+
+    trips_df = tables.trips(spark, sf01)
+    chosen = trips_df.where(in_months("tpep_pickup_datetime", ["2025-06", "2009-01", "2025-12"]))
+    plan = plan_text(chosen)
+    assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan and "LessThan(tpep_pickup_datetime" in plan
+    label = F.format_string("%04d-%02d", F.year("tpep_pickup_datetime"), F.month("tpep_pickup_datetime"))
+    assert chosen.count() == trips_df.where(label.isin("2025-06", "2009-01", "2025-12")).count()
