@@ -52,13 +52,17 @@ def publish_daily_zone_performance(
     target: str,
     ledger_path: str | None = None,
     strategy: str = "auto",
+    exact_scale: int | None = None,
 ) -> DataFrame:
     """Daily zone performance from the trip files and the zone CSV, written as Parquet to ``target``.
 
     Reads every trip file matched by ``trips_pattern`` as one table and the zone lookup CSV with its
     header and inferred types; replaces ``target`` entirely and appends a run record to the ledger.
+    ``exact_scale`` selects partitioning-independent decimal sums (see ``performance_measures``).
     """
-    result = summarize.daily_zone_performance(read_trips(spark, trips_pattern), read_zone_csv(spark, zones_csv), strategy)
+    result = summarize.daily_zone_performance(
+        read_trips(spark, trips_pattern), read_zone_csv(spark, zones_csv), strategy, exact_scale=exact_scale
+    )
     record = timed_write(result, target, "daily_zone", "baseline", ledger_path)
     return read_back(spark, target, DAILY_COLUMNS, record.schema)
 
