@@ -120,8 +120,8 @@ def borough_flow(trips: DataFrame, zones: DataFrame, strategy: str = "auto") ->
 def unmatched_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Cleaned trips per pickup zone id that matches no lookup row, with their summed total.
 
-    A left anti join against the lookup's distinct ids keeps only ids absent from the lookup; Spark
-    aggregates first per id so the anti join sees one row per id and map task.
+    Trips are aggregated per id first, so the left anti join against the lookup's distinct ids sees
+    one row per id, not one per trip, and keeps only the ids absent from the lookup.
     """
     per_id = (
         clean_trips(trips)
