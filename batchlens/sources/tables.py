@@ -10,8 +10,11 @@ from pyspark.sql.types import StructType
 
 
 def _norm(path: str) -> str:
+    """A comparable form of a local or ``file:`` path: scheme dropped, one leading slash, no trailing one."""
     p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+    if p.startswith("file:"):
+        p = "/" + p[len("file:"):].lstrip("/")
+    return p
 
 
 def _check_target(df: DataFrame, path: str) -> None:
