@@ -18,12 +18,16 @@ def _norm(path: str) -> str:
 
 
 def _check_target(df: DataFrame, path: str) -> None:
-    """Refuse to overwrite a folder that holds, or lies inside, one of the DataFrame's own inputs."""
+    """Refuse to overwrite a folder that is, or contains, a folder of the DataFrame's own input files.
+
+    Overwriting deletes the target first, so such a write would destroy its own input.  A target
+    beside or below an input folder deletes nothing the job reads and is allowed.
+    """
     target = _norm(path)
-    for src in df.inputFiles():
-        s = _norm(src)
-        if s == target or s.startswith(target + "/") or target.startswith(s + "/"):
-            raise ValueError(f"refusing to overwrite {path}: it holds input file {src}")
+    folders = {_norm(src).rsplit("/", 1)[0] for src in df.inputFiles()}
+    for folder in folders:
+        if folder == target or folder.startswith(target + "/"):
+            raise ValueError(f"refusing to overwrite {path}: it holds input folder {folder}")
 
 
 def write_table(

@@ -17,6 +17,7 @@ def test_overwriting_the_input_folder_is_refused(spark, tmp_path):
         write_table(df, src)
     with pytest.raises(ValueError):
         write_table(df, str(tmp_path / "data"))
+    write_table(df, str(tmp_path / "data" / "t2"))
     write_table(df, str(tmp_path / "elsewhere"))
     assert spark.read.parquet(str(tmp_path / "elsewhere")).count() == 10
 
