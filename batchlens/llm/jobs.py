@@ -3,11 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
+from pyspark.sql import functions as F
 
+from batchlens.llm.mixing import mix_sources
 from batchlens.llm.repetition import add_repetition_verdict
+from batchlens.llm.sharding import shard_by_bytes
+
+#: Relative weights handed to the sources in name order, again and again.
+SOURCE_WEIGHTS = (3, 1, 2)
+#: Words of the mix relative to all words, and how often a document may be taken.
+MIX_SHARE = 1.5
+MIX_REPEATS = 2
+SHARDS = 16
 
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, with the verdict whether to keep it."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return add_repetition_verdict(docs).select("doc_id", "repetition.*")
+
+
+def mixed(docs: DataFrame, text: str = "text", column: str = "mix") -> DataFrame:
+    """The documents with their share in the mix, sources weighted by ``SOURCE_WEIGHTS`` in name order."""
+    place = F.row_number().over(W.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (place % len(SOURCE_WEIGHTS) + 1).cast("int"))
+    weights = docs.select("source").distinct().withColumn("weight", weight)
+    words = F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    key = F.xxhash64("doc_id", text)
+    return mix_sources(docs, weights, words, key, column=column, budget_share=MIX_SHARE, max_repeats=MIX_REPEATS)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes from each document, beside its source's target."""
+    mix = mixed(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return mix.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, with shards of near equal bytes."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return shard_by_bytes(docs, SHARDS).select(
+        "doc_id",
+        "sharding.size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "sharding.shard",
+        "sharding.slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

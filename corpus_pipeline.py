@@ -10,7 +10,7 @@ from batchlens.workspace import new_work_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are short or mostly repetition."""
-    return add_repetition_verdict(docs, column="_repetition").where("_repetition.kept").select(docs.columns)
+    return add_repetition_verdict(docs, column="_repetition").where("_repetition.kept").drop("_repetition")
 
 
 STAGES = [
