@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from batchlens.llm.contamination import add_contamination
+from batchlens.llm.language import add_language, train_language_model
 from batchlens.llm.mixing import mix_sources
+from batchlens.llm.quality import add_quality, sample_labels, train_quality_model
 from batchlens.llm.repetition import add_repetition_verdict
 from batchlens.llm.sharding import shard_by_bytes
+from batchlens.llm.simhash import add_fingerprint, near_duplicate_groups
+from batchlens.llm.stored import stored
 
 #: Relative weights handed to the sources in name order, again and again.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -16,6 +21,13 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_REPEATS = 2
 SHARDS = 16
+#: Lowest quality score that counts as good.
+QUALITY_CUT = 0.3
+
+
+def _fold(folds: int) -> Column:
+    """Fixed fold of a document, from its id; -1 for a null id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(-1))
 
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +54,63 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, with shards of near equal bytes."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(
+        "doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    )
     return shard_by_bytes(docs, SHARDS).select(
         "doc_id",
         "sharding.size",
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "sharding.shard",
         "sharding.slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from labelled documents outside the held-out fold."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(_fold(5) != 0)
+    chosen = sample_labels(labels.select("doc_id", F.col("quality").alias("label")))
+    weights = train_quality_model(docs.join(F.broadcast(chosen), "doc_id"))
+    return add_quality(docs, weights, column="score").select(
+        "doc_id",
+        (_fold(5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from those outside the held-out fold."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
+    labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").where(_fold(4) != 2)
+    model = train_language_model(labelled.select("text", F.col("lang").alias("label")))
+    return add_language(docs.drop("lang"), model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that also stand in benchmark items, and which items."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = F.col("contamination")
+    return add_contamination(docs, benchmark).select(
+        "doc_id",
+        found.n_words.alias("n_words"),
+        found.n_hit.alias("n_hit"),
+        F.size(found["items"]).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", found["items"]), 256).alias("items_sha256"),
+        (found.n_hit > 0).alias("contaminated"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-duplicates that it belongs to."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    prints = stored(add_fingerprint(docs).select("doc_id", "fingerprint"), "fingerprints")
+    return near_duplicate_groups(prints).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "near.component_id"
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -16,7 +16,10 @@ TOGETHER = 0.01
 #: Splitters are found through the leading bits of the key, so that each row meets few of them.
 PREFIX_SHIFT = 64 - 12
 LOWEST = -(1 << 63)
-WORK_COLUMNS = ("_range", "_start", "_bytes", "_row", "_first", "_group", "_at", "_shard")
+WORK_COLUMNS = (
+    *("_size", "_text_hash", "_row_hash", "_range", "_bytes", "_row", "_first", "_group", "_at", "_shard", "_first_row"),
+    *(f"_start_{c}" for c in ("range", "pieces", "piece", "bytes", "rows", "total")),
+)
 
 
 def _splitters(keys: DataFrame, ranges: int) -> DataFrame:
@@ -26,6 +29,7 @@ def _splitters(keys: DataFrame, ranges: int) -> DataFrame:
     than the sampling step always enters, with its own weight.  A bound lies inside the copies of one
     text only where they fill several ranges.
     """
+    keys = keys.select(F.col("_size").alias("size"), F.col("_text_hash").alias("text_hash"), F.col("_row_hash").alias("row_hash"))
     total = keys.agg(F.sum("size")).first()[0] or 1
     step = max(total / (ranges * SAMPLE_PER_RANGE), 1.0)
     chance = F.pmod(F.xxhash64("text_hash", "row_hash", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
@@ -52,31 +56,36 @@ def _range_table(bounds: DataFrame) -> DataFrame:
     return bounds.withColumn("prefix", F.explode(prefixes))
 
 
-def _placed(rows: DataFrame, ranges: DataFrame, starts: DataFrame | None, column: str) -> DataFrame:
-    """Add each row's range, and with ``starts`` its exact position among all rows, to struct ``column``."""
-    key = F.struct(F.col(f"{column}.text_hash").alias("text_hash"), F.col(f"{column}.row_hash").alias("row_hash"))
-    r = ranges.select(F.struct("*").alias("_range"))
+def _in_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add the number of the range that holds each row's hashes."""
+    key = F.struct("_text_hash", "_row_hash")
+    r = ranges.select(F.col("range").alias("_range"), "low", "high", "prefix")
     inside = (
-        (F.shiftright(f"{column}.text_hash", PREFIX_SHIFT) == F.col("_range.prefix"))
-        & (key >= F.col("_range.low"))
-        & (F.col("_range.high").isNull() | (key < F.col("_range.high")))
+        (F.shiftright("_text_hash", PREFIX_SHIFT) == r["prefix"])
+        & (key >= r["low"])
+        & (r["high"].isNull() | (key < r["high"]))
     )
-    rows = rows.join(F.broadcast(r), inside)
-    if starts is None:
-        return rows.withColumn(column, F.col(column).withField("range", F.col("_range.range"))).drop("_range")
-    s = starts.select(F.struct("*").alias("_start"))
-    piece = F.pmod(F.xxhash64(f"{column}.text_hash", f"{column}.row_hash"), F.col("_start.pieces"))
-    rows = rows.join(F.broadcast(s), (F.col("_range.range") == F.col("_start.range")) & (piece == F.col("_start.piece")))
-    part = [F.col("_start.range"), F.col("_start.piece")]
-    order = W.partitionBy(*part).orderBy(f"{column}.text_hash", f"{column}.row_hash")
+    return rows.join(F.broadcast(r), inside).drop(r["low"], r["high"], r["prefix"])
+
+
+def _piece(pieces: Column) -> Column:
+    return F.pmod(F.xxhash64("_text_hash", "_row_hash"), pieces)
+
+
+def _positions(rows: DataFrame, ranges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add each row's exact position among all rows, in bytes and in rows, and that of its text's copies."""
+    s = starts.select(*[F.col(c).alias(f"_start_{c}") for c in starts.columns])
+    rows = _in_ranges(rows, ranges).join(F.broadcast(s), F.col("_range") == F.col("_start_range"))
+    rows = rows.where(_piece(F.col("_start_pieces")) == F.col("_start_piece"))
+    # Both windows are dealt by range and piece, so one shuffle serves them.
+    order = W.partitionBy("_start_range", "_start_piece").orderBy("_text_hash", "_row_hash")
     so_far = order.rowsBetween(W.unboundedPreceding, W.currentRow)
-    copies = W.partitionBy(*part, F.col(f"{column}.text_hash"))
-    size = F.col(f"{column}.size")
+    copies = W.partitionBy("_start_range", "_start_piece", "_text_hash")
     return (
-        rows.withColumn("_bytes", F.col("_start.bytes") + F.sum(size).over(so_far) - size)
-        .withColumn("_row", F.col("_start.rows") + F.row_number().over(order) - 1)
+        rows.withColumn("_bytes", F.col("_start_bytes") + F.sum("_size").over(so_far) - F.col("_size"))
+        .withColumn("_row", F.col("_start_rows") + F.row_number().over(order) - 1)
         .withColumn("_first", F.min("_bytes").over(copies))
-        .withColumn("_group", F.sum(size).over(copies))
+        .withColumn("_group", F.sum("_size").over(copies))
     )
 
 
@@ -96,37 +105,32 @@ def shard_by_bytes(
     empty.  An existing column named ``column`` is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    hashed = F.struct(
-        (F.octet_length(body) + 1).cast("long").alias("size"),
-        F.xxhash64(body).alias("text_hash"),
-        F.xxhash64(*row_key).alias("row_hash"),
+    docs = (
+        docs.withColumn("_size", (F.octet_length(body) + 1).cast("long"))
+        .withColumn("_text_hash", F.xxhash64(body))
+        .withColumn("_row_hash", F.xxhash64(*row_key))
     )
-    docs = docs.withColumn(column, hashed)
-    keys = stored(docs.select(f"{column}.*"), "shard_keys")
+    keys = stored(docs.select("_size", "_text_hash", "_row_hash"), "shard_keys")
     ranges = stored(_range_table(_splitters(keys, n_shards * RANGES_PER_SHARD)), "shard_ranges")
 
-    narrow = keys.select(F.struct("*").alias(column))
-    sizes = _placed(narrow, ranges, None, column).groupBy(f"{column}.range")
-    sizes = sizes.agg(F.sum(f"{column}.size").alias("bytes"))
+    ranged = _in_ranges(keys, ranges)
+    sizes = ranged.groupBy(F.col("_range").alias("range")).agg(F.sum("_size").alias("bytes"))
     limit = 2 * F.avg("bytes").over(W.partitionBy())
-    pieces = stored(sizes.withColumn("pieces", F.ceil(F.col("bytes") / limit)).select("range", "pieces"), "shard_pieces")
-    split = _placed(narrow, ranges, None, column).join(F.broadcast(pieces), F.col(f"{column}.range") == pieces["range"])
-    piece = F.pmod(F.xxhash64(f"{column}.text_hash", f"{column}.row_hash"), F.col("pieces"))
-    split = split.groupBy("range", "pieces", piece.alias("piece"))
-    split = split.agg(F.sum(f"{column}.size").alias("bytes"), F.count("*").alias("rows"))
+    pieces = stored(sizes.select("range", F.ceil(F.col("bytes") / limit).alias("pieces")), "shard_pieces")
+    split = ranged.join(F.broadcast(pieces), F.col("_range") == F.col("range"))
+    split = split.groupBy("range", "pieces", _piece(F.col("pieces")).alias("piece"))
+    split = split.agg(F.sum("_size").alias("bytes"), F.count("*").alias("rows"))
     before = W.orderBy("range", "piece").rowsBetween(W.unboundedPreceding, -1)
     starts = [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("bytes", "rows")]
     starts = stored(split.select("range", "pieces", "piece", *starts, F.sum("bytes").over(W.partitionBy()).alias("total")), "shard_starts")
 
-    share = F.col("_start.total") / n_shards
-    own_middle = F.col("_bytes") + F.col(f"{column}.size") / 2
+    share = F.col("_start_total") / n_shards
+    own_middle = F.col("_bytes") + F.col("_size") / 2
     at = F.when(F.col("_group") <= share * TOGETHER, F.col("_first") + F.col("_group") / 2).otherwise(own_middle)
     shard = F.least(F.floor(at / share), F.lit(n_shards - 1)).cast("int")
-    firsts = _placed(narrow, ranges, starts, column).groupBy(shard.alias("shard")).agg(F.min("_row").alias("first_row"))
-    firsts = stored(firsts, "shard_firsts").select(F.struct("*").alias("_shard"))
-    placed = _placed(docs, ranges, starts, column).withColumn("_at", shard)
-    placed = placed.join(F.broadcast(firsts), F.col("_at") == F.col("_shard.shard"))
-    result = F.struct(
-        F.col(f"{column}.size").alias("size"), F.col("_at").alias("shard"), (F.col("_row") - F.col("_shard.first_row")).alias("slot")
-    )
+    firsts = _positions(keys, ranges, starts).groupBy(shard.alias("_shard")).agg(F.min("_row").alias("_first_row"))
+    firsts = stored(firsts, "shard_firsts")
+    placed = _positions(docs, ranges, starts).withColumn("_at", shard)
+    placed = placed.join(F.broadcast(firsts), F.col("_at") == F.col("_shard"))
+    result = F.struct(F.col("_size").alias("size"), F.col("_at").alias("shard"), (F.col("_row") - F.col("_first_row")).alias("slot"))
     return placed.withColumn(column, result).drop(*WORK_COLUMNS)

@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from batchlens.llm.contamination import add_contamination
+from batchlens.llm.jobs import SHARDS, mixed
 from batchlens.llm.repetition import add_repetition_verdict
+from batchlens.llm.sharding import shard_by_bytes
+from batchlens.llm.simhash import add_fingerprint, near_duplicate_groups
+from batchlens.llm.stored import stored
 from batchlens.workspace import new_work_dir
 
 
@@ -13,8 +19,39 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return add_repetition_verdict(docs, column="_repetition").where("_repetition.kept").drop("_repetition")
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates: the one with the smallest id."""
+    marked = stored(add_fingerprint(docs, column="_fingerprint"), "pipeline_fingerprints")
+    grouped = near_duplicate_groups(marked, fingerprint="_fingerprint", column="_near")
+    first = grouped.where(F.col("doc_id").eqNullSafe(F.col("_near.component_id")))
+    # Repeated rows share the smallest id, so one row is taken per group.
+    return first.withColumn("_group", F.col("_near.group")).dropDuplicates(["_group"]).drop("_fingerprint", "_near", "_group")
+
+
+def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of a benchmark item."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return add_contamination(docs, benchmark, column="_found").where("_found.n_hit = 0").drop("_found")
+
+
+def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat or leave out documents so that each source comes to its share of words."""
+    taken = mixed(docs, column="_mix").where("_mix.copies > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_mix.copies"))).drop("_mix", "_copy")
+
+
+def shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Give every document its shard and its slot within the shard."""
+    placed = shard_by_bytes(docs, SHARDS, column="_place")
+    return placed.withColumn("shard", F.col("_place.shard")).withColumn("slot", F.col("_place.slot")).drop("_place")
+
+
 STAGES = [
     ("quality rules", quality_rules),
+    ("near-duplicates", near_duplicates),
+    ("benchmark decontamination", decontamination),
+    ("source mix", source_mix),
+    ("shards", shards),
 ]
 
 
