@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.text import filled, slices, split_words
+from batchlens.llm.text import slices, split_words, translated
 
 WINDOW = 10
 #: Benchmark text searched for at once; a larger benchmark is searched in several blocks.
@@ -24,11 +24,8 @@ _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <
 
 
 def _plain(texts: pa.Array) -> pa.Array:
-    """The texts, null as empty, with only lower-case words and spaces left."""
-    texts = filled(texts)
-    _, offsets, data = texts.buffers()
-    data = pa.py_buffer(data.to_pybytes().translate(_WORD_BYTES) if data else b"")
-    return pa.Array.from_buffers(texts.type, len(texts), [None, offsets, data], offset=texts.offset)
+    """The texts with only lower-case words and spaces left."""
+    return translated(texts, _WORD_BYTES)
 
 
 @dataclass

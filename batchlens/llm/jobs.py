@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from batchlens.llm.backoff import backoff_scores
 from batchlens.llm.contamination import add_contamination
 from batchlens.llm.language import add_language, train_language_model
 from batchlens.llm.mixing import mix_sources
@@ -14,6 +15,7 @@ from batchlens.llm.repetition import add_repetition_verdict
 from batchlens.llm.sharding import shard_by_bytes
 from batchlens.llm.simhash import add_fingerprint, near_duplicate_groups
 from batchlens.llm.stored import stored
+from batchlens.llm.wrapper import add_main_text
 
 #: Relative weights handed to the sources in name order, again and again.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -114,3 +116,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(prints).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "near.component_id"
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backoff language-model score of every document, learned from those outside the held-out fold."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    scores = backoff_scores(docs.select(F.col("doc_id").alias("id"), "text", (_fold(7) != 2).alias("train")))
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), *columns)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    return add_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.text import filled, slices, split_words
+from batchlens.llm.text import filled, slices, split_words, word_hashes
 
 FEATURE_BITS = 18
 #: The last two weights: a word triple that the text has had before, and the constant term.
@@ -42,8 +42,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     spaced = pc.replace_substring_regex(texts, r"([^\pL\pN\s]+)", r" \1 ")
     words, owner = split_words(spaced)
     coded = words.dictionary_encode()
-    names = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object))
-    single = names[coded.indices.to_numpy(zero_copy_only=False)] if len(words) else np.zeros(0, np.uint64)
+    single = word_hashes(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
     odd = np.uint64(0x9E3779B97F4A7C15)
     pair = (single[:-1] * odd + single[1:]) * odd
     triple = (pair[:-1] + single[2:]) * odd

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -19,6 +20,14 @@ def filled(texts: pa.Array) -> pa.Array:
     return pc.fill_null(texts.cast(pa.large_string()), "")
 
 
+def translated(texts: pa.Array, table: bytes) -> pa.Array:
+    """The texts, null as empty, with each UTF-8 byte replaced by its entry in a table of 256 bytes."""
+    texts = filled(texts)
+    _, offsets, data = texts.buffers()
+    data = pa.py_buffer(data.to_pybytes().translate(table) if data else b"")
+    return pa.Array.from_buffers(texts.type, len(texts), [None, offsets, data], offset=texts.offset)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an array into consecutive runs of whole texts of about ``limit`` bytes, at least one text each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
@@ -41,3 +50,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def per_text(owner: np.ndarray, values: np.ndarray | None, n: int) -> np.ndarray:
     """Sum of ``values`` (or the number of entries) for each of ``n`` texts."""
     return np.bincount(owner, weights=values, minlength=n).astype(np.int64)
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every task."""
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object)) if len(words) else np.zeros(0, np.uint64)
