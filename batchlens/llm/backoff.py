@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.llm.packed import bucket_of, pack, unpack
 from batchlens.llm.stored import stored
 from batchlens.llm.text import slices, split_words, translated, word_hashes
 
@@ -35,14 +36,6 @@ BEGIN, END = np.uint64(0x51ED270B27A4B5C9), np.uint64(0xC2B2AE3D27D4EB4F)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
-
-
-def unpack(data: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data.as_py()), kind)
-
-
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """Good-Turing discount factors for counts 0 to ``RELIABLE`` and one for all above (1).
 
@@ -111,11 +104,6 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chunk += 1
 
 
-def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Bucket of each hash; larger hashes never get smaller buckets."""
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-
-
 def _totals(counts: np.ndarray) -> np.ndarray:
     """Number of tokens and types, and of types by count up to ``RELIABLE`` + 1."""
     by_count = np.bincount(counts[counts <= RELIABLE + 1], minlength=RELIABLE + 2)
@@ -134,7 +122,7 @@ def _ask_words(buckets: int):
         for batch in batches:
             for row in range(len(batch)):
                 words, counts = unpack(batch["words"][row], np.uint64), unpack(batch["counts"][row], np.int32)
-                edges = np.searchsorted(_bucket(words, buckets), np.arange(buckets + 1))
+                edges = np.searchsorted(bucket_of(words, buckets), np.arange(buckets + 1))
                 asked = [(b, pack(words[i:j]), pack(counts[i:j])) for b, (i, j) in enumerate(zip(edges, edges[1:])) if i < j]
                 names, data, numbers = zip(*asked)
                 chunk = pa.array([batch["chunk"][row].as_py()] * len(asked))
@@ -192,7 +180,7 @@ def _pairs(chunk: pa.Table, answers: pa.Table, buckets: int, tokens: int) -> Pai
     train = np.bincount(occurrence[learned], minlength=len(code)).astype(np.int32)
 
     parts = 1 + counts * buckets // max(tokens, 1)
-    base = _bucket(hashes * _ODD, buckets)
+    base = bucket_of(hashes * _ODD, buckets)
     bucket = (base[context] + (hashes[word] >> np.uint64(20)).astype(np.int64) % parts[context]) % buckets
     order = np.argsort(bucket, kind="stable")
     rank = np.empty(len(order), np.int64)

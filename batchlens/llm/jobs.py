@@ -15,6 +15,7 @@ from batchlens.llm.repetition import add_repetition_verdict
 from batchlens.llm.sharding import shard_by_bytes
 from batchlens.llm.simhash import add_fingerprint, near_duplicate_groups
 from batchlens.llm.stored import stored
+from batchlens.llm.substrings import remove_repeated_passages
 from batchlens.llm.wrapper import add_main_text
 
 #: Relative weights handed to the sources in name order, again and again.
@@ -130,3 +131,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
     return add_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that an earlier document has too, and a digest of what is left."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(F.col("doc_id").alias("id"), "text")
+    left = remove_repeated_passages(docs)
+    return left.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.col("kept").cast("string").alias("kept_sha256")
+    )
