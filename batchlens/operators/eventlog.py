@@ -9,6 +9,7 @@ skip the de-duplication altogether.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from batchlens.functions.plan_text import plan_summary
@@ -229,17 +230,12 @@ def sql_durations(lines: DataFrame) -> DataFrame:
 def failed_tasks(tasks: DataFrame) -> DataFrame:
     """Failed task attempts, with whether a later attempt of the same app, stage and index succeeded.
 
-    The successes are first reduced to the highest successful attempt per (app, stage, index), so
-    the join sees at most one row per task index.
+    The attempts of one task index meet in a window, so the log is read and parsed once.
     """
-    ok = (
-        tasks.where(~F.coalesce(F.col("failed"), F.lit(False)))
-        .groupBy("app_id", "stage_id", "task_index")
-        .agg(F.max("task_attempt").alias("_best_ok"))
-    )
-    failed = tasks.where(F.coalesce(F.col("failed"), F.lit(False)))
-    joined = failed.join(ok, ["app_id", "stage_id", "task_index"], "left")
-    return joined.select(
+    failed = F.coalesce(F.col("failed"), F.lit(False))
+    attempts = W.partitionBy("app_id", "stage_id", "task_index")
+    best = F.max(F.when(~failed, F.col("task_attempt"))).over(attempts)
+    return tasks.withColumn("_best_ok", best).where(failed).select(
         "app_id", "stage_id", "stage_attempt", "task_id", "task_index", "task_attempt", "executor_id", "host",
         "reason", "description", "has_metrics",
         F.coalesce(F.col("_best_ok") > F.col("task_attempt"), F.lit(False)).alias("retried_ok"),
@@ -364,75 +360,75 @@ def task_skew(tasks: DataFrame) -> DataFrame:
     )
 
 
-def execution_shuffle_totals(lines: DataFrame, tasks: DataFrame) -> DataFrame:
+def execution_shuffle_totals(lines: DataFrame) -> DataFrame:
     """Per SQL execution: its stages (through job-start events), their tasks, shuffle and spill, planned shuffles.
 
-    Task metrics are summed per (app, stage) before the join, so the join sees one row per stage.
+    Job and task events come from one parse.  They meet per stage, where the task metrics are summed and
+    the executions that used the stage are listed, before the sums go to each execution.
     """
-    jobs = distinct_events(
+    events = distinct_events(
         lines,
-        ["SparkListenerJobStart"],
-        {"stage_ids": _f("Stage IDs"), "exec_prop": _f("Properties").getItem("spark.sql.execution.id")},
-        ("Stage IDs", "Properties"),
-    )
-    exec_stages = (
-        jobs.where(F.col("exec_prop").isNotNull())
-        .select(
-            "app_id", F.col("exec_prop").try_cast("long").alias("execution_id"), F.explode("stage_ids").alias("stage_id")
-        )
-        .distinct()
+        ["SparkListenerJobStart", "SparkListenerTaskEnd"],
+        {
+            "stage_ids": F.coalesce(_f("Stage IDs"), F.array(_f("Stage ID"))),
+            "exec_prop": _f("Properties").getItem("spark.sql.execution.id"),
+            "read": _shuffle_read(),
+            "write": _f("Task Metrics.Shuffle Write Metrics.Shuffle Bytes Written"),
+            "spill": _f("Task Metrics.Disk Bytes Spilled"),
+            "task_id": _f("Task Info.Task ID"),
+        },
+        ("Stage IDs", "Properties", *TASK_FIELDS),
     )
-    per_stage = tasks.groupBy("app_id", "stage_id").agg(
-        F.count(F.lit(1)).alias("_tasks"),
-        F.sum("shuffle_read_bytes").alias("_read"),
-        F.sum("shuffle_write_bytes").alias("_write"),
-        F.sum("disk_spill_bytes").alias("_spill"),
+    is_task = ev_is("SparkListenerTaskEnd")
+    per_stage = (
+        events.withColumn("stage_id", F.explode("stage_ids"))
+        .groupBy("app_id", "stage_id")
+        .agg(
+            F.collect_set(F.when(~is_task, F.col("exec_prop").try_cast("long"))).alias("executions"),
+            F.count_if(is_task).alias("_tasks"),
+            *[F.sum(F.when(is_task, F.col(c))).alias(f"_{c}") for c in ("read", "write", "spill")],
+        )
     )
     per_exec = (
-        exec_stages.join(per_stage, ["app_id", "stage_id"], "left")
+        per_stage.withColumn("execution_id", F.explode("executions"))
         .groupBy("app_id", "execution_id")
         .agg(
-            F.count_distinct("stage_id").alias("stages"),
-            _zero(F.sum("_tasks")).alias("tasks"),
-            _zero(F.sum("_read")).alias("shuffle_read_bytes"),
-            _zero(F.sum("_write")).alias("shuffle_write_bytes"),
-            _zero(F.sum("_spill")).alias("disk_spill_bytes"),
+            F.count(F.lit(1)).alias("stages"),
+            F.sum("_tasks").alias("tasks"),
+            F.sum("_read").alias("shuffle_read_bytes"),
+            F.sum("_write").alias("shuffle_write_bytes"),
+            F.sum("_spill").alias("disk_spill_bytes"),
         )
     )
     audit = plan_audit(lines).select("app_id", "execution_id", F.col("shuffle_count").alias("planned_shuffles"))
-    out = audit.join(per_exec, ["app_id", "execution_id"], "left")
-    return out.select(
-        "app_id", "execution_id", _zero(F.col("stages")).alias("stages"), _zero(F.col("tasks")).alias("tasks"),
-        _zero(F.col("shuffle_read_bytes")).alias("shuffle_read_bytes"),
-        _zero(F.col("shuffle_write_bytes")).alias("shuffle_write_bytes"),
-        _zero(F.col("disk_spill_bytes")).alias("disk_spill_bytes"), "planned_shuffles",
+    sums = ("stages", "tasks", "shuffle_read_bytes", "shuffle_write_bytes", "disk_spill_bytes")
+    return audit.join(per_exec, ["app_id", "execution_id"], "left").select(
+        "app_id", "execution_id", *[_zero(F.col(c)).alias(c) for c in sums], "planned_shuffles"
     )
 
 
-def app_variant_costs(lines: DataFrame, tasks: DataFrame) -> DataFrame:
+def app_variant_costs(lines: DataFrame) -> DataFrame:
     """Per application name over complete applications: count and lower medians of duration, task time, shuffle."""
-    apps = distinct_events(
+    start, end, task = "SparkListenerApplicationStart", "SparkListenerApplicationEnd", "SparkListenerTaskEnd"
+    events = distinct_events(
         lines,
-        ["SparkListenerApplicationStart", "SparkListenerApplicationEnd"],
-        {"app_name": _f("App Name"), "ts": _f("Timestamp")},
-        ("App Name", "Timestamp"),
-    )
-    is_start = F.col("event") == "SparkListenerApplicationStart"
-    per_app = apps.groupBy("app_id").agg(
-        F.min_by(F.when(is_start, F.col("app_name")), F.when(is_start, F.col("ts"))).alias("app_name"),
-        F.min(F.when(is_start, F.col("ts"))).alias("start_ms"),
-        F.max(F.when(~is_start, F.col("ts"))).alias("end_ms"),
-    ).where(F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull())
-    work = tasks.groupBy("app_id").agg(
-        F.sum("duration_ms").alias("task_ms"), F.sum("shuffle_write_bytes").alias("shuffle_write_bytes")
-    )
-    costs = per_app.join(work, "app_id", "left").select(
-        "app_name",
-        (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"),
-        _zero(F.col("task_ms")).alias("task_ms"),
-        _zero(F.col("shuffle_write_bytes")).alias("shuffle_write_bytes"),
-    )
-    return costs.groupBy("app_name").agg(
+        [start, end, task],
+        {
+            "app_name": _f("App Name"),
+            "ts": _f("Timestamp"),
+            "task_id": _f("Task Info.Task ID"),
+            "task_ms": _task_duration(),
+            "write": _f("Task Metrics.Shuffle Write Metrics.Shuffle Bytes Written"),
+        },
+        ("App Name", "Timestamp", "Task Info", "Task Metrics"),
+    )
+    costs = events.groupBy("app_id").agg(
+        F.min_by(F.when(ev_is(start), F.col("app_name")), F.when(ev_is(start), F.col("ts"))).alias("app_name"),
+        (F.max(F.when(ev_is(end), F.col("ts"))) - F.min(F.when(ev_is(start), F.col("ts")))).alias("duration_ms"),
+        _zero(F.sum("task_ms")).alias("task_ms"),
+        _zero(F.sum("write")).alias("shuffle_write_bytes"),
+    )
+    return costs.where(F.col("duration_ms").isNotNull()).groupBy("app_name").agg(
         F.count(F.lit(1)).alias("apps"),
         lower_median("duration_ms").cast("long").alias("median_duration_ms"),
         lower_median("task_ms").cast("long").alias("median_task_ms"),
@@ -494,9 +490,9 @@ def executor_utilization(lines: DataFrame) -> DataFrame:
     """Per (app, executor) of an executor-added event: host, cores, tasks, busy time and busy share.
 
     ``busy_share`` is the summed task time over the executor's core time from its addition to the
-    application end, NULL when the application has no end event or the span is empty.  Executor and
-    task events are combined by one aggregation per executor; the per-application end time (one
-    row per application) is joined afterwards.
+    application end, NULL when the application has no end event or the span is empty.  One aggregation per
+    executor takes all events; the end of the application, which names no executor, then reaches the
+    application's executors through a window.
     """
     names = ["SparkListenerExecutorAdded", "SparkListenerTaskEnd", "SparkListenerApplicationEnd"]
     ev = distinct_events(
@@ -512,10 +508,11 @@ def executor_utilization(lines: DataFrame) -> DataFrame:
         ("Executor ID", "Executor Info", "Timestamp", "Task Info"),
     )
     added, task = ev_is(names[0]), ev_is(names[1])
-    per_exec = (
-        ev.where(~ev_is(names[2]))
-        .groupBy("app_id", "executor_id")
+    ended = F.max(F.when(ev_is(names[2]), F.col("ts")))
+    out = (
+        ev.groupBy("app_id", "executor_id")
         .agg(
+            ended.alias("_own_end"),
             F.count_if(added).alias("_added"),
             F.min(F.when(added, F.col("ts"))).alias("added_ms"),
             F.min_by(F.when(added, F.col("host")), F.when(added, F.col("ts"))).alias("host"),
@@ -523,10 +520,9 @@ def executor_utilization(lines: DataFrame) -> DataFrame:
             F.count_if(task).alias("tasks"),
             _zero(F.sum(F.when(task, F.col("task_ms")))).alias("busy_ms"),
         )
+        .withColumn("_end", F.max("_own_end").over(W.partitionBy("app_id")))
         .where(F.col("_added") > 0)
     )
-    ends = ev.where(ev_is(names[2])).groupBy("app_id").agg(F.max("ts").alias("_end"))
-    out = per_exec.join(ends, "app_id", "left")
     span = (F.col("_end") - F.col("added_ms")) * F.col("cores")
     return out.select(
         "app_id", "executor_id", "host", "cores", "added_ms", "tasks", "busy_ms",

@@ -78,14 +78,12 @@ def stage_task_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def execution_shuffle_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SQL execution: incurred stages, tasks, shuffle and spill beside planned shuffles."""
-    lines = _log_lines(spark, data_dir)
-    return ops.execution_shuffle_totals(lines, ops.task_ends(lines))
+    return ops.execution_shuffle_totals(_log_lines(spark, data_dir))
 
 
 def app_variant_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application name: median duration, task time and shuffle of complete applications."""
-    lines = _log_lines(spark, data_dir)
-    return ops.app_variant_costs(lines, ops.task_ends(lines))
+    return ops.app_variant_costs(_log_lines(spark, data_dir))
 
 
 def stage_spill_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,7 @@ is taken from the path.
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +125,9 @@ def parse_lines(lines: DataFrame, fields: Iterable[str] | None = None) -> DataFr
     object with an ``Event`` field) and ``is_event``.  Parsing only the top-level fields a job reads
     keeps long values, such as plan texts, from being materialized for every line.
     """
-    e = F.from_json("line", event_schema(fields), {"mode": "PERMISSIVE"})
+    # As the only element of an array, an object may not be followed by anything else on its line.
+    parsed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(event_schema(fields)), {"mode": "PERMISSIVE"})
+    e = F.get(F.get(F.filter(F.array(parsed), lambda found: F.size(found) == 1), F.lit(0)), F.lit(0))
     return (
         lines.withColumn("e", e)
         .withColumn("event", F.substring_index(F.col("e.Event"), ".", -1))
@@ -170,68 +169,19 @@ def distinct_events(
     )
 
 
-# Lines emitted per output batch when exploding a log file, to bound task memory.
-LINES_PER_BATCH = 20_000
-
-
-def _log_path(path: str) -> str:
-    """The last two segments of a file path: ``eventlog_v2_<app id>/events_<n>_<app id>[.zstd]``."""
-    return "/".join(path.rstrip("/").split("/")[-2:])
-
-
-def _file_lines(path: str, blob: bytes) -> Iterator[str]:
-    """Lines of one log file, decompressed incrementally when it is zstd-compressed."""
-    raw = io.BytesIO(blob)
-    if path.endswith((".zstd", ".zst")):
-        import zstandard
-
-        raw = zstandard.ZstdDecompressor().stream_reader(raw, read_across_frames=True)
-    text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
-    for line in text:
-        yield line[:-1] if line.endswith("\n") else line
-
-
-def _explode_log_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for files in batches:
-        for path, blob in zip(files["path"], files["content"]):
-            name = _log_path(path)
-            chunk: list[str] = []
-            first = 1
-            for line in _file_lines(path, blob):
-                chunk.append(line)
-                if len(chunk) == LINES_PER_BATCH:
-                    yield _frame(name, first, chunk)
-                    first += len(chunk)
-                    chunk = []
-            if chunk:
-                yield _frame(name, first, chunk)
-
-
-def _frame(name: str, first: int, lines: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(
-        {"log_path": name, "line_no": range(first, first + len(lines)), "line": lines}
-    ).astype({"line_no": "int64"})
-
-
 def read_log_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Read event-log files (plain, or zstd-compressed rolled files) into the log-line table shape.
 
-    Spark's event-log zstd files are not readable by the Hadoop text codecs, so files are listed
-    and loaded with the ``binaryFile`` source (a compressed file cannot be split, so each is read
-    by one task; a rolled log file is bounded by the writer's roll size).  ``mapInPandas`` then
-    decompresses each file as a stream and emits its lines in batches of ``LINES_PER_BATCH`` with
-    their 1-based line numbers, so a task holds one compressed file and one batch of lines at a
-    time.  ``log_path`` keeps the last two path segments, ``eventlog_v2_<app id>/events_<n>_<app id>``.
+    Spark's text reader decompresses each file by its extension.  A file is read whole by one task, so that
+    its lines keep their 1-based numbers; the writer's roll size bounds it.  ``log_path`` keeps the last
+    two path segments, ``eventlog_v2_<app id>/events_<n>_<app id>``.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(list(paths))
-        .select("path", "content")
-    )
-    return explode_log_files(files)
+    return file_lines(spark.read.option("recursiveFileLookup", True).text(list(paths), wholetext=True))
 
 
-def explode_log_files(files: DataFrame) -> DataFrame:
-    """Turn (path, content) rows of whole log files, batch or streaming, into the log-line table."""
-    return files.select("path", "content").mapInPandas(_explode_log_files, LOG_LINE_SCHEMA)
+def file_lines(files: DataFrame) -> DataFrame:
+    """Turn whole log files read as text, batch or streaming, into the log-line table."""
+    path = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1)
+    lines = F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n"))
+    numbered = files.where("value != ''").select(path.alias("log_path"), lines.alias("_place", "line"))
+    return numbered.select("log_path", (F.col("_place") + 1).cast("long").alias("line_no"), "line")

@@ -9,25 +9,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _norm(path: str) -> str:
-    """A comparable form of a local or ``file:`` path: scheme dropped, one leading slash, no trailing one."""
-    p = path.rstrip("/")
-    if p.startswith("file:"):
-        p = "/" + p[len("file:"):].lstrip("/")
-    return p
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path's Hadoop file system, and the path with its scheme and host filled in."""
+    raw = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = raw.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system, system.makeQualified(raw)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; any other trouble with the storage is raised."""
+    system, qualified = _hadoop_path(spark, path)
+    return system.exists(qualified)
+
+
+def input_file_count(df: DataFrame) -> int:
+    """Number of files behind ``df``; their names stay in the JVM."""
+    return len(df._jdf.inputFiles())
 
 
 def _check_target(df: DataFrame, path: str) -> None:
-    """Refuse to overwrite a folder that is, or contains, a folder of the DataFrame's own input files.
+    """Refuse to overwrite a folder that is, contains or lies in one that the DataFrame reads.
 
-    Overwriting deletes the target first, so such a write would destroy its own input.  A target
-    beside or below an input folder deletes nothing the job reads and is allowed.
+    Overwriting deletes the target first, so such a write would destroy its own input.  Both sides are
+    compared as qualified, decoded paths, in the JVM, where the plan lists them.
     """
-    target = _norm(path)
-    folders = {_norm(src).rsplit("/", 1)[0] for src in df.inputFiles()}
-    for folder in folders:
-        if folder == target or folder.startswith(target + "/"):
-            raise ValueError(f"refusing to overwrite {path}: it holds input folder {folder}")
+    spark = df.sparkSession
+    _, qualified = _hadoop_path(spark, path)
+    roots = spark._jvm.scala.collection.mutable.StringBuilder()
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for i in range(leaves.size()):
+        if leaves.apply(i).getClass().getSimpleName() == "LogicalRelation":
+            relation = leaves.apply(i).relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                relation.location().rootPaths().addString(roots, "\n", "\n", "\n")
+    target = qualified.toString()
+    clash = roots.indexOf(f"\n{target}/") >= 0
+    while qualified is not None and not clash:
+        clash = roots.indexOf(f"\n{qualified.toString()}\n") >= 0
+        qualified = qualified.getParent()
+    if clash:
+        raise ValueError(f"refusing to overwrite {path}: the data to write is read from there")
 
 
 def write_table(
@@ -91,15 +112,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-def count_data_files(spark: SparkSession, path: str, schema: StructType | None = None) -> int:
-    """Number of Parquet data files Spark would read from ``path`` (0 for an empty or missing table).
-
-    With the table's ``schema`` this only lists the folder; without it Spark also reads footers.
-    """
-    try:
-        return len(read_table(spark, path, schema).inputFiles())
-    except Exception:
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """Number of data files Spark would read from ``path``; 0 for an empty or missing table."""
+    if not path_exists(spark, path):
         return 0
+    # Listing needs no schema, and a given one keeps Spark from reading a footer for it.
+    return input_file_count(spark.read.schema("any int").parquet(path))
 
 
 def id_range(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:

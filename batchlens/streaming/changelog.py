@@ -10,33 +10,72 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+
+from batchlens.sources.tables import path_exists
 
 BATCH_COLUMN = "_batch"
 SNAPSHOT_COLUMN = "_upto"
 
 
+#: Files a batch writes at most, and batches between two snapshots of the view.
+FILES_PER_BATCH = 2
+SNAPSHOT_EVERY = 100
+#: The file source ignores files much older than the newest one it has seen; late deliveries must count.
+ANY_AGE = "36500d"
+
+
+def arriving_files(spark: SparkSession, max_files_per_trigger: int | None = None) -> DataStreamReader:
+    """A reader of files that arrive in a folder, whatever their modification times."""
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
+
+
 def query_name(kind: str, checkpoint: str) -> str:
     """A streaming query name unique per checkpoint, so several instances can run in one session."""
     return f"{kind}_{hashlib.sha1(checkpoint.encode('utf-8')).hexdigest()[:10]}"
 
 
-def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's updated rows as partition ``_batch=<id>``."""
+def snapshot_folder(target: str) -> str:
+    """Where a running stream keeps the snapshots of its view."""
+    return f"{target.rstrip('/')}_snapshots"
+
+
+def start_changelog(
+    rows: DataFrame,
+    kind: str,
+    target: str,
+    checkpoint: str,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    available_now: bool,
+    interval: str,
+) -> StreamingQuery:
+    """Start a query that appends each batch's updated rows to ``target`` as partition ``_batch=<id>``.
+
+    A batch is written as ``FILES_PER_BATCH`` files, and every ``SNAPSHOT_EVERY`` batches the current view is
+    saved as a snapshot, from which readers start.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+            .repartition(FILES_PER_BATCH)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
             .parquet(target)
         )
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            compact(batch.sparkSession, target, keys, columns, snapshot_folder(target))
 
-    return write
+    writer = rows.writeStream.outputMode("update").queryName(query_name(kind, checkpoint))
+    writer = writer.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
 
 def _latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -51,13 +90,10 @@ def _partition_values(df: DataFrame, column: str) -> list[int]:
     return sorted({int(m.group(1)) for f in df.inputFiles() if (m := pattern.search(f))})
 
 
-def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> tuple[int, DataFrame] | None:
-    if not snapshots:
-        return None
-    try:
-        table = spark.read.parquet(snapshots)
-    except Exception:
+def _latest_snapshot(spark: SparkSession, snapshots: str) -> tuple[int, DataFrame] | None:
+    if not path_exists(spark, snapshots):
         return None
+    table = spark.read.parquet(snapshots)
     upto = _partition_values(table, SNAPSHOT_COLUMN)
     if not upto:
         return None
@@ -71,12 +107,12 @@ def current_view(
 
     One aggregation keyed by ``keys`` keeps, per key, the row of the highest batch; NULL keys are a
     group like any other.  The aggregation combines partially on the map side, so a key updated in
-    every batch costs one partial row per map task.  With ``snapshots`` (see ``compact``) the view
-    starts from the latest snapshot and reads only the changelog batches written after it; the
-    older batch folders are skipped by partition pruning.
+    every batch costs one partial row per map task.  The view starts from the latest snapshot, in
+    ``snapshots`` or else in the stream's own folder, and reads only the changelog batches written
+    after it; the older batch folders are skipped by partition pruning.
     """
     log = spark.read.parquet(target)
-    snap = _latest_snapshot(spark, snapshots)
+    snap = _latest_snapshot(spark, snapshots or snapshot_folder(target))
     if snap is None:
         return _latest(log, keys, columns)
     upto, rows = snap

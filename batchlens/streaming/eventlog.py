@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchlens.operators.eventlog import STAGE_METRIC_COLUMNS, stage_events, stage_state
-from batchlens.sources.eventlog import LOG_LINE_SCHEMA, explode_log_files
-from batchlens.streaming.changelog import batch_writer, compact, current_view, query_name
+from batchlens.sources.eventlog import LOG_LINE_SCHEMA, file_lines
+from batchlens.streaming.changelog import arriving_files, compact, current_view, start_changelog
 
 STAGE_KEYS = ("app_id", "stage_id", "stage_attempt")
 
-# The fixed schema of Spark's binaryFile source, which a streaming read must state.
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def arriving_log_lines(
     spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, raw_files: bool = False
@@ -22,18 +19,12 @@ def arriving_log_lines(
     """Log lines arriving in ``landing`` as a stream of (log_path, line_no, line) rows.
 
     With ``raw_files`` the landing folder receives event-log files themselves
-    (``eventlog_v2_<app id>/events_<n>_<app id>[.zstd]``), read whole with the ``binaryFile`` source and
-    exploded into lines as they arrive; otherwise it receives Parquet files of the line table.
+    (``eventlog_v2_<app id>/events_<n>_<app id>[.zstd]``), read whole and split into lines as they arrive; otherwise it receives Parquet files of the line table.
     """
     if raw_files:
-        reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return explode_log_files(reader.load(f"{landing.rstrip('/')}/eventlog_v2_*/events_*"))
-    reader = spark.readStream.schema(LOG_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+        files = arriving_files(spark, max_files_per_trigger)
+        return file_lines(files.text(f"{landing.rstrip('/')}/eventlog_v2_*/events_*", wholetext=True))
+    return arriving_files(spark, max_files_per_trigger).schema(LOG_LINE_SCHEMA).parquet(landing)
 
 
 def start_stage_metrics(
@@ -55,14 +46,7 @@ def start_stage_metrics(
     """
     events = stage_events(arriving_log_lines(spark, landing, max_files_per_trigger, raw_files))
     agg = stage_state(events)
-    writer = (
-        agg.writeStream.outputMode("update")
-        .queryName(query_name("stage_metrics", checkpoint))
-        .foreachBatch(batch_writer(target))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return start_changelog(agg, "stage_metrics", target, checkpoint, STAGE_KEYS, _STATE_COLUMNS, available_now, interval)
 
 
 _STATE_COLUMNS = (*STAGE_KEYS, "_stage_events", *[c for c in STAGE_METRIC_COLUMNS if c not in STAGE_KEYS])

@@ -10,28 +10,12 @@ from batchlens.operators.enrich import lookup
 from batchlens.operators.summarize import DAILY_KEYS, MEASURES, performance_measures, zone_names
 from batchlens.operators.profile import key_counts
 from batchlens.sources.trips import TRIP_SCHEMA
-from batchlens.streaming.changelog import batch_writer, compact, current_view, query_name
+from batchlens.streaming.changelog import arriving_files, compact, current_view, start_changelog
 
 
 def arriving_trips(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Trip files landing in ``landing`` as a stream with the delivery schema."""
-    reader = spark.readStream.schema(TRIP_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
-
-
-def _start(
-    agg: DataFrame, target: str, checkpoint: str, available_now: bool, name: str, interval: str
-) -> StreamingQuery:
-    writer = (
-        agg.writeStream.outputMode("update")
-        .queryName(query_name(name, checkpoint))
-        .foreachBatch(batch_writer(target))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return arriving_files(spark, max_files_per_trigger).schema(TRIP_SCHEMA).parquet(landing)
 
 
 def start_daily_zone_rollup(
@@ -46,7 +30,7 @@ def start_daily_zone_rollup(
 ) -> StreamingQuery:
     """Start the streaming daily zone performance.
 
-    Arriving trips are cleaned and joined to the static zone lookup (broadcast after a size check),
+    Arriving trips are cleaned and joined to the static zone lookup (broadcast if Spark finds it small),
     then summarized per (trip_date, Borough, Zone) in the state store.  No watermark is set: late
     rows, however late, update their own day, so the state holds one entry per group ever seen,
     which is the size of the result table.  With ``available_now`` the query processes every file
@@ -54,9 +38,10 @@ def start_daily_zone_rollup(
     it keeps running and checks for new files every ``interval``.
     """
     clean = clean_trips(arriving_trips(spark, landing, max_files_per_trigger))
-    joined = lookup(clean, zone_names(zones), "PULocationID", "LocationID", "broadcast")
+    joined = lookup(clean, zone_names(zones), "PULocationID", "LocationID", "auto")
     agg = performance_measures(joined, DAILY_KEYS)
-    return _start(agg, target, checkpoint, available_now, "daily_zone_rollup", interval)
+    keys = (DAILY_KEYS, (*DAILY_KEYS, *MEASURES))
+    return start_changelog(agg, "daily_zone_rollup", target, checkpoint, *keys, available_now, interval)
 
 
 def daily_zone_rollup_view(spark: SparkSession, target: str, snapshots: str | None = None) -> DataFrame:
@@ -80,7 +65,8 @@ def start_pickup_counts(
 ) -> StreamingQuery:
     """Start the running trip count per pickup zone id (NULL is a key) over arriving trip files."""
     agg = key_counts(arriving_trips(spark, landing, max_files_per_trigger), "PULocationID", "count")
-    return _start(agg, target, checkpoint, available_now, "pickup_counts", interval)
+    keys = (("PULocationID",), ("PULocationID", "count"))
+    return start_changelog(agg, "pickup_counts", target, checkpoint, *keys, available_now, interval)
 
 
 def pickup_counts_view(spark: SparkSession, target: str, snapshots: str | None = None) -> DataFrame:

@@ -74,5 +74,5 @@ def test_real_event_log(spark, real_log):
     audit = ops.plan_audit(lines).collect()
     joins = {j for r in audit for j in r.join_types}
     assert "SortMergeJoin" in joins
-    totals = ops.execution_shuffle_totals(lines, ops.task_ends(lines)).collect()
+    totals = ops.execution_shuffle_totals(lines).collect()
     assert any(r.shuffle_write_bytes > 0 and r.planned_shuffles >= 1 for r in totals)

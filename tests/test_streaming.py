@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 from pyspark.sql import functions as F
 
 from batchlens.operators import eventlog as log_ops
 from batchlens.operators import profile, summarize
 from batchlens.plans import tables
+from batchlens.streaming import changelog
 from batchlens.streaming import eventlog as stream_log
 from batchlens.streaming import trips as stream_trips
 from tests.fixtures import EXPECTED_DAILY, trips_df, zones_df
@@ -111,3 +115,46 @@ def test_continuous_trigger_publishes_as_files_arrive(spark, tmp_path):
     got = {r.PULocationID: r["count"] for r in stream_trips.pickup_counts_view(spark, target).collect()}
     expected = {r.PULocationID: 2 * r["count"] for r in profile.key_counts(trips, "PULocationID", "count").collect()}
     assert got == expected
+
+
+def test_files_with_old_modification_times_count(spark, sf01, tmp_path):
+    trips, lines = tables.trips(spark, sf01).limit(100), tables.table(spark, sf01, "spark_event_log")
+    log = tmp_path / "raw" / "eventlog_v2_app-1"
+    log.mkdir(parents=True)
+
+    def count(kind):
+        stream = {
+            "trips": lambda: stream_trips.arriving_trips(spark, str(tmp_path / "trips")),
+            "lines": lambda: stream_log.arriving_log_lines(spark, str(tmp_path / "lines")),
+            "raw": lambda: stream_log.arriving_log_lines(spark, str(tmp_path / "raw"), raw_files=True),
+        }[kind]()
+        writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / f"{kind}-at"))
+        writer.format("parquet").option("path", str(tmp_path / f"{kind}-out")).start().awaitTermination()
+        return spark.read.parquet(str(tmp_path / f"{kind}-out")).count()
+
+    land(trips, str(tmp_path / "trips"))
+    land(lines.limit(50), str(tmp_path / "lines"))
+    (log / "events_1_app-1").write_text('{"Event":"A"}\n{"Event":"B"}\n')
+    first = {kind: count(kind) for kind in ("trips", "lines", "raw")}
+    assert first == {"trips": 100, "lines": 50, "raw": 2}
+    known = {path for folder in ("trips", "lines", "raw") for path in (tmp_path / folder).rglob("*")}
+    land(trips, str(tmp_path / "trips"))
+    land(lines.limit(50), str(tmp_path / "lines"))
+    (log / "events_2_app-1").write_text('{"Event":"C"}\n')
+    old = time.time() - 10 * 86_400
+    for folder in ("trips", "lines", "raw"):
+        for path in set((tmp_path / folder).rglob("*")) - known:
+            os.utime(path, (old, old))
+    assert {kind: count(kind) for kind in first} == {"trips": 200, "lines": 100, "raw": 3}
+
+
+def test_batches_write_few_files_and_snapshots_follow(spark, sf01, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 2)
+    trips, target = tables.trips(spark, sf01), str(tmp_path / "out")
+    land(trips.repartition(5), str(tmp_path / "in"))
+    stream_trips.start_pickup_counts(spark, str(tmp_path / "in"), target, str(tmp_path / "at"), max_files_per_trigger=1).awaitTermination()
+    batches = list((tmp_path / "out").glob("_batch=*"))
+    assert len(batches) == 5 and all(len(list(b.glob("*.parquet"))) <= changelog.FILES_PER_BATCH for b in batches)
+    assert sorted(p.name for p in (tmp_path / "out_snapshots").glob("_upto=*")) == ["_upto=1", "_upto=3"]
+    expected = rows_of_spark(profile.key_counts(trips, "PULocationID", "count"))
+    assert_same_rows(rows_of_spark(stream_trips.pickup_counts_view(spark, target)), expected, "view from a snapshot")
