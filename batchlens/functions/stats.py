@@ -34,3 +34,8 @@ def bucket(column: Column | str, n: int) -> Column:
     """Non-negative modulo bucket ``column mod n`` (``pmod``, so negative inputs also land in 0..n-1)."""
     c = F.col(column) if isinstance(column, str) else column
     return F.pmod(c, F.lit(n))
+
+
+def row_salt(buckets: int) -> Column:
+    """A number from 0 to ``buckets`` - 1 from a hash of a trip's values, the same in a retried task."""
+    return F.pmod(F.xxhash64("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount"), F.lit(buckets))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 STRATEGIES = ("auto", "broadcast", "merge")
 
-# Largest dimension, in rows, that a "broadcast" lookup ships to every task; beyond it the lookup
-# falls back to a sort-merge join instead of risking executor memory.
+# Largest dimension, in rows, that a "broadcast" lookup ships to every task; a larger one is refused.
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -35,15 +34,14 @@ def lookup(
 
     * ``auto``: Spark chooses from its size estimates, and adaptive execution can switch a
       sort-merge join to a broadcast at run time once the dimension's real size is known.
-    * ``broadcast``: the dimension is sent whole to every task so the fact side is never shuffled,
-      after checking it holds at most ``max_broadcast_rows`` rows; a larger dimension falls back to
-      ``merge``.
+    * ``broadcast``: the dimension is sent whole to every task so the fact side is never shuffled.
+      One of more than ``max_broadcast_rows`` rows raises an error; ``auto`` and ``merge`` take any size.
     * ``merge``: both sides are hinted, so both are shuffled and sorted on the key (sort-merge join).
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; use one of {STRATEGIES}")
     if strategy == "broadcast" and not fits_broadcast(dim, max_broadcast_rows):
-        strategy = "merge"
+        raise ValueError(f"lookup has over {max_broadcast_rows} rows; use the auto or merge strategy instead of broadcast")
     left, right = fact, dim
     if strategy == "broadcast":
         right = F.broadcast(dim)
@@ -51,3 +49,18 @@ def lookup(
         left, right = fact.hint("merge"), dim.hint("merge")
     cond: Column = left[fact_key] == right[dim_key]
     return left.join(right, cond, how)
+
+
+def salted_merge_lookup(
+    fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, salt: Column, buckets: int = 16, how: str = "left"
+) -> DataFrame:
+    """A sort-merge lookup whose fact rows of one key, NULL included, are spread over ``buckets`` partitions.
+
+    ``salt`` is a number from 0 to ``buckets`` - 1 for each fact row; every dimension row is repeated once
+    per salt.  The result equals ``lookup`` with the ``merge`` strategy.
+    """
+    left = fact.withColumn("_salt", salt.cast("int")).hint("merge")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+    right = dim.withColumn("_dim_salt", salts).hint("merge")
+    on = (left[fact_key] == right[dim_key]) & (left["_salt"] == right["_dim_salt"])
+    return left.join(right, on, how).drop("_salt", "_dim_salt")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.sources.tables import path_exists
+
 METHODS = ("repartition", "coalesce", "cluster")
 
 # A data file shorter than this many bytes counts as small in the layout report.
@@ -112,12 +114,10 @@ def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    try:
-        df = reader.load(path)
-    except Exception:
+    if not path_exists(spark, path):
         schema = "path string, modification_time timestamp, length bigint"
         return spark.createDataFrame([], schema)
-    return df.select("path", F.col("modificationTime").alias("modification_time"), "length")
+    return reader.load(path).select("path", F.col("modificationTime").alias("modification_time"), "length")
 
 
 # Target size of a compacted data file.

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from batchlens.functions.calendar import trip_month
 from batchlens.functions.stats import bucket, lower_median, ratio
@@ -76,35 +75,12 @@ def month_counts(trips: DataFrame, ts: str = "tpep_pickup_datetime") -> DataFram
     )
 
 
-def _hashable(df: DataFrame) -> list:
-    # Grouping treats -0.0 as 0.0 and every NaN as one value; hash the same normalised values.
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
-        cols.append(c)
-    return cols
-
-
 def repeated_rows(df: DataFrame, copies_col: str = "copies") -> DataFrame:
     """Rows that occur at least twice, identical in every column (NULL equals NULL), with their count.
 
-    A first pass shuffles only a 64-bit hash per row and keeps hashes seen more than once; only the
-    rows with such a hash reach the exact grouping on all columns, which also settles hash
-    collisions.  When repeats are rare this moves a small fraction of the table instead of all of it.
+    One grouping on all columns: the table is read once and shuffled once, copies already merged per task.
     """
-    cols = df.columns
-    hashed = df.withColumn("_row_hash", F.xxhash64(*_hashable(df)))
-    repeated = (
-        hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_row_hash")
-    )
-    candidates = hashed.join(repeated, "_row_hash", "left_semi")
-    return (
-        candidates.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias(copies_col))
-        .where(F.col(copies_col) > 1)
-    )
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies_col)).where(F.col(copies_col) > 1)
 
 
 def table_profile(trips: DataFrame, zones: DataFrame, ts: str = "tpep_pickup_datetime") -> DataFrame:

@@ -1,7 +1,7 @@
-"""Skew-aware daily zone performance: heavy pickup zones are salted across several tasks.
+"""Skew-aware daily zone performance: the rows of each pickup zone are salted across several tasks.
 
 Plain ``groupBy`` already combines rows on the map side, but after the shuffle every partial row of
-one key still lands in one reduce task.  Here the heavy keys get a salt, so their partial rows are
+one key still lands in one reduce task.  Here every row gets a salt, so a key's partial rows are
 spread over ``salt_buckets`` reduce tasks; the per-salt partials are then combined in a second,
 small aggregation.  Zone names are attached only after the first aggregation, so the lookup joins
 one row per (day, zone id, salt) instead of one row per trip.
@@ -9,63 +9,28 @@ one row per (day, zone id, salt) instead of one row per trip.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.functions.stats import row_salt
 from batchlens.operators.cleaning import clean_trips
 from batchlens.operators.enrich import lookup
 from batchlens.operators.summarize import DAILY_KEYS, MEASURES, zone_names
 
 
-def heavy_keys(df: DataFrame, key: str, min_share: float) -> list:
-    """Values of ``key`` holding at least ``min_share`` of the non-NULL rows of ``df``.
-
-    At most ``floor(1 / min_share)`` keys can qualify, so the returned list has a proven size bound.
-    The per-key counts (one row per key) are computed once, persisted for the two small actions
-    that read them, and released.
-    """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be in (0, 1]")
-    counts = (
-        df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-    )
-    try:
-        total = counts.agg(F.sum("_rows")).first()[0] or 0
-        rows = counts.where(F.col("_rows") >= F.lit(total * min_share)).select(key).collect()
-    finally:
-        counts.unpersist()
-    return [r[0] for r in rows]
-
-
-def row_salt(buckets: int):
-    """Deterministic salt in ``0 .. buckets-1`` from a hash of the trip's identifying values."""
-    row_hash = F.xxhash64(
-        "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount", "fare_amount"
-    )
-    return F.pmod(row_hash, F.lit(buckets))
-
-
 def salted_daily_zone_performance(
     trips: DataFrame,
     zones: DataFrame,
     salt_buckets: int = 16,
-    min_share: float = 0.01,
-    strategy: str = "broadcast",
+    strategy: str = "auto",
 ) -> DataFrame:
-    """The daily zone performance, with the rows of heavy pickup zones split over ``salt_buckets`` tasks.
+    """The daily zone performance, with the rows of each pickup zone split over ``salt_buckets`` tasks.
 
-    Heavy keys are found first (a bounded list, tested with an ``isin`` literal set, so no join is
-    needed).  The salt is a deterministic hash of the row, so a retried task sends each row to the
-    same bucket again.  Counts and sums are combined exactly across salts; means are recomputed as the
+    The salt is a deterministic hash of the row, so a retried task sends each row to the same bucket
+    again.  Counts and sums are combined exactly across salts; means are recomputed as the
     combined sum over the combined non-NULL count.
     """
-    clean = clean_trips(trips)
-    heavy = heavy_keys(clean, "PULocationID", min_share)
-    is_heavy = F.col("PULocationID").isin(heavy) if heavy else F.lit(False)
-    salted = clean.withColumn("_salt", F.when(is_heavy, row_salt(salt_buckets)).otherwise(F.lit(0)))
+    salted = clean_trips(trips).withColumn("_salt", row_salt(salt_buckets))
     partial = salted.groupBy("trip_date", "PULocationID", "_salt").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("total_amount").alias("_total"),

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.functions.stats import row_salt
 from batchlens.operators.cleaning import clean_trips
-from batchlens.operators.enrich import lookup
+from batchlens.operators.enrich import lookup, salted_merge_lookup
 
 DAILY_KEYS = ("trip_date", "Borough", "Zone")
 MONTHLY_KEYS = ("trip_month", "trip_date", "Borough", "Zone")
@@ -86,15 +87,17 @@ def daily_key_revenue(trips: DataFrame, key: str = "PULocationID") -> DataFrame:
     )
 
 
-def borough_revenue(trips: DataFrame, zones: DataFrame, strategy: str = "auto") -> DataFrame:
-    """Raw trips and summed total per pickup borough, through a left lookup under ``strategy``."""
-    joined = lookup(
-        trips.select("PULocationID", "total_amount"),
-        zones.select("LocationID", "Borough"),
-        "PULocationID",
-        "LocationID",
-        strategy,
-    )
+def borough_revenue(trips: DataFrame, zones: DataFrame, strategy: str = "auto", salt_buckets: int = 16) -> DataFrame:
+    """Raw trips and summed total per pickup borough, through a left lookup under ``strategy``.
+
+    The ``merge`` strategy salts the join, so neither a hot zone nor the trips without one meet in one task.
+    """
+    boroughs = zones.select("LocationID", "Borough")
+    if strategy == "merge":
+        fact = trips.select("PULocationID", "total_amount", row_salt(salt_buckets).alias("_bucket"))
+        joined = salted_merge_lookup(fact, boroughs, "PULocationID", "LocationID", F.col("_bucket"), salt_buckets)
+    else:
+        joined = lookup(trips.select("PULocationID", "total_amount"), boroughs, "PULocationID", "LocationID", strategy)
     return joined.groupBy("Borough").agg(
         F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_revenue")
     )

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import layout
 from batchlens.plans import tables
 from batchlens.plans.publish import read_back, timed_write
+from batchlens.plans.reports import save_report
 from batchlens.sources.trips import PREPARED_COLUMNS
-from batchlens.workspace import new_work_dir
-
-log = logging.getLogger("batchlens")
+from batchlens.workspace import new_work_dir, shared_ledger
 
 
 def rewrite_prepared(
@@ -32,37 +29,40 @@ def rewrite_prepared(
 
 
 def readback_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Read a prepared copy back as one table and total its rows and revenue; logs the read's partitions."""
+    """Read a prepared copy back as one table and total its rows and revenue.
+
+    The number of partitions of the read goes to the report ``layout_readback_totals``.
+    """
     copy = spark.read.parquet(path)
-    log.info("read of %s produced %d input partitions", path, copy.rdd.getNumPartitions())
+    save_report(spark, "layout_readback_totals", path=path, input_partitions=copy.rdd.getNumPartitions())
     return copy.agg(F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue"))
 
 
-def prepared_trips_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the prepared trip copy as 200 evenly filled files; return the copy read back."""
+def prepared_trips_small_files(spark: SparkSession, data_dir: str, files: int = 200) -> DataFrame:
+    """Rewrite the prepared trip copy as ``files`` evenly filled files; return the copy read back."""
     work = new_work_dir(spark, "prepared_trips_small_files")
     return rewrite_prepared(
-        tables.trips(spark, data_dir), f"{work}/copy", "repartition", 200, f"{work}/run_ledger", "small"
+        tables.trips(spark, data_dir), f"{work}/copy", "repartition", files, shared_ledger(spark), "small"
     )
 
 
-def prepared_trips_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the prepared trip copy into at most 8 files without a shuffle; return it read back."""
+def prepared_trips_compacted(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+    """Rewrite the prepared trip copy into at most ``files`` files without a shuffle; return it read back."""
     work = new_work_dir(spark, "prepared_trips_compacted")
     return rewrite_prepared(
-        tables.trips(spark, data_dir), f"{work}/copy", "coalesce", 8, f"{work}/run_ledger", "compact"
+        tables.trips(spark, data_dir), f"{work}/copy", "coalesce", files, shared_ledger(spark), "compact"
     )
 
 
-def prepared_trips_rebalanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redistribute (pickup zone, total) rows into exactly 8 partitions by a full shuffle and count them."""
-    df = layout.redistribute(tables.trips(spark, data_dir).select("PULocationID", "total_amount"), "repartition", 8)
-    return layout.partition_totals(df, df.rdd.getNumPartitions())
+def prepared_trips_rebalanced(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Redistribute (pickup zone, total) rows into exactly ``partitions`` by a full shuffle and count them."""
+    rows = tables.trips(spark, data_dir).select("PULocationID", "total_amount")
+    return layout.partition_totals(layout.redistribute(rows, "repartition", partitions), partitions)
 
 
-def prepared_trips_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the (pickup zone, total) rows' partitions down to at most 8 without a shuffle and count them."""
-    df = layout.redistribute(tables.trips(spark, data_dir).select("PULocationID", "total_amount"), "coalesce", 8)
+def prepared_trips_coalesced(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Merge the (pickup zone, total) rows' partitions to at most ``partitions`` without a shuffle and count them."""
+    df = layout.redistribute(tables.trips(spark, data_dir).select("PULocationID", "total_amount"), "coalesce", partitions)
     return layout.partition_totals(df, df.rdd.getNumPartitions())
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,10 @@ from pyspark.sql import functions as F
 
 from batchlens.operators import profile
 from batchlens.plans import tables
+from batchlens.plans.reports import save_report
+from batchlens.sources.tables import input_file_count
 from batchlens.workspace import work_root
 
-log = logging.getLogger("batchlens")
-
-
 @dataclass
 class SkewReport:
     """Key-size statistics and the heaviest keys, both derived from one checkpointed key-count table."""
@@ -57,7 +55,7 @@ def trip_profile(trips: DataFrame, zones: DataFrame) -> TripProfile:
     return TripProfile(
         summary=profile.table_profile(trips, zones),
         schema_json=trips.schema.json(),
-        input_files=len(trips.inputFiles()),
+        input_files=input_file_count(trips),
         input_partitions=trips.rdd.getNumPartitions(),
         hot_keys=pickup_hot_keys(trips),
         zone_sample=zone_sample(zones),
@@ -81,13 +79,20 @@ def zone_sample(zones: DataFrame, n: int = 10) -> DataFrame:
 
 
 def trip_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts and pickup time range of the trips and zones; logs schema, file and partition counts."""
+    """Row counts and pickup time range of the trips and zones.
+
+    The schema, the file and partition counts, the hot keys and the zone sample go to the job's report.
+    """
     p = trip_profile(tables.trips(spark, data_dir), tables.zones(spark, data_dir))
-    log.info("trip schema: %s", p.schema_json)
-    log.info("trip input files: %d, input partitions: %d", p.input_files, p.input_partitions)
-    if log.isEnabledFor(logging.INFO):
-        log.info("pickup zone hot keys: %s", [tuple(r) for r in p.hot_keys.collect()])
-        log.info("zone lookup sample: %s", [tuple(r) for r in p.zone_sample.collect()])
+    save_report(
+        spark,
+        "trip_dataset_profile",
+        schema=p.schema_json,
+        input_files=p.input_files,
+        input_partitions=p.input_partitions,
+        hot_keys=[row.asDict() for row in p.hot_keys.collect()],
+        zone_sample=[row.asDict() for row in p.zone_sample.collect()],
+    )
     return p.summary
 
 
@@ -109,8 +114,7 @@ def pickup_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_zone_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key-size statistics of the pickup zone over raw trips; the top 30 zones come from the same counts."""
     report = skew_report(tables.trips(spark, data_dir), "PULocationID", 30)
-    if log.isEnabledFor(logging.INFO):
-        log.info("top pickup zones: %s", [tuple(r) for r in report.top.collect()])
+    save_report(spark, "pickup_zone_skew_report", top_zones=[row.asDict() for row in report.top.collect()])
     return report.stats
 
 
@@ -135,12 +139,10 @@ def route_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per non-empty partition of the raw trips as read; logs partition count and max-to-mean ratio."""
+    """Rows per non-empty partition of the raw trips as read; the summary goes to the job's report."""
     raw = tables.trips(spark, data_dir)
     balance = profile.partition_balance(raw)
-    if log.isEnabledFor(logging.INFO):
-        summary = profile.balance_summary(balance, raw.rdd.getNumPartitions()).first()
-        log.info("partition balance: %s", summary.asDict())
+    save_report(spark, "partition_balance", **profile.balance_summary(balance, raw.rdd.getNumPartitions()).first().asDict())
     return balance.select(F.col("partition_id").cast("int"), "rows")
 
 

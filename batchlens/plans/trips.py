@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import re
 import uuid
 from collections.abc import Iterable
@@ -15,12 +14,11 @@ from batchlens.functions.calendar import in_months
 from batchlens.operators import cleaning, enrich, profile, skew, summarize, validate
 from batchlens.plans import tables
 from batchlens.plans.publish import read_back, timed_write
-from batchlens.sources.tables import read_partitions, read_table, replace_partitions, write_table
+from batchlens.plans.reports import save_report
+from batchlens.sources.tables import path_exists, read_partitions, read_table, replace_partitions, write_table
 from batchlens.sources.trips import TRIP_COLUMNS, read_trips
 from batchlens.sources.zones import read_zone_csv
-from batchlens.workspace import new_work_dir
-
-log = logging.getLogger("batchlens")
+from batchlens.workspace import new_work_dir, shared_ledger
 
 DAILY_COLUMNS = (*summarize.DAILY_KEYS, *summarize.MEASURES)
 MONTHLY_COLUMNS = (*summarize.MONTHLY_KEYS, *summarize.MEASURES)
@@ -103,9 +101,9 @@ def republish_months(
             raise ValueError(f"not a yyyy-MM month label: {m!r}")
     staging = staging or new_work_dir(spark, "republish_months")
     chosen = trips.where(in_months("tpep_pickup_datetime", wanted))
-    result = summarize.monthly_zone_performance(chosen, zones, "broadcast")
+    result = summarize.monthly_zone_performance(chosen, zones, "auto")
     write_table(result.select(*MONTHLY_SCHEMA.fieldNames()), staging, ("trip_month",))
-    if not _exists(spark, target):
+    if not path_exists(spark, target):
         replace_partitions(read_table(spark, staging, MONTHLY_SCHEMA), target, ("trip_month",))
         return read_back(spark, target, MONTHLY_COLUMNS, MONTHLY_SCHEMA)
     tag = uuid.uuid4().hex[:12]
@@ -129,25 +127,17 @@ def republish_months(
 _MONTH_LABEL = re.compile(r"[0-9]{4}-[0-9]{2}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def read_months(spark: SparkSession, target: str, months: Iterable[str]) -> DataFrame:
     """Rows of the published monthly table for ``months``, reading only those month folders."""
     return read_partitions(spark, target, "trip_month", months, MONTHLY_SCHEMA).select(*MONTHLY_COLUMNS)
 
 
 def publish_salted_daily_zone_performance(
-    trips: DataFrame, zones: DataFrame, target: str, salt_buckets: int = 16, min_share: float = 0.01
+    trips: DataFrame, zones: DataFrame, target: str, salt_buckets: int = 16
 ) -> DataFrame:
-    """Skew-aware daily zone performance (heavy pickup zones salted), written to ``target``."""
+    """Skew-aware daily zone performance (pickup zones salted), written to ``target``."""
     spark = trips.sparkSession
-    result = skew.salted_daily_zone_performance(trips, zones, salt_buckets, min_share)
+    result = skew.salted_daily_zone_performance(trips, zones, salt_buckets)
     record = timed_write(result, target, "daily_zone", "salted")
     return read_back(spark, target, DAILY_COLUMNS, record.schema)
 
@@ -155,11 +145,25 @@ def publish_salted_daily_zone_performance(
 # --- jobs over a data folder ------------------------------------------------------------------
 
 
+def daily_zone_performance(spark: SparkSession, data_dir: str, trips_pattern: str = "", zones_csv: str = "") -> DataFrame:
+    """Publish the daily zone performance of a data folder; return it read back.
+
+    ``trips_pattern`` and ``zones_csv`` name delivered trip files and a zone CSV to read instead of the
+    folder's tables.
+    """
+    target = f"{new_work_dir(spark, 'daily_zone_performance')}/table"
+    trips = read_trips(spark, trips_pattern) if trips_pattern else tables.trips(spark, data_dir)
+    zones = read_zone_csv(spark, zones_csv) if zones_csv else tables.zones(spark, data_dir)
+    result = summarize.daily_zone_performance(trips, zones)
+    record = timed_write(result, target, "daily_zone", "baseline", shared_ledger(spark))
+    return read_back(spark, target, DAILY_COLUMNS, record.schema)
+
+
 def monthly_zone_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the month-partitioned daily zone performance of a data folder; return it read back."""
     work = new_work_dir(spark, "monthly_zone_performance")
     return publish_monthly_zone_performance(
-        tables.trips(spark, data_dir), tables.zones(spark, data_dir), f"{work}/table", f"{work}/run_ledger"
+        tables.trips(spark, data_dir), tables.zones(spark, data_dir), f"{work}/table", shared_ledger(spark)
     )
 
 
@@ -211,13 +215,13 @@ def daily_pickup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips and revenue per pickup day and pickup zone id, without zone lookup.
 
     The result is materialized once to the work folder; its row count is then read from the
-    written files' footers and logged, and the written table is returned.
+    written files' footers into the job's report, and the written table is returned.
     """
     work = new_work_dir(spark, "daily_pickup_revenue")
     target = f"{work}/table"
     record = timed_write(summarize.daily_key_revenue(tables.trips(spark, data_dir)), target, "shuffle", "daily_pickup_revenue")
     result = read_back(spark, target, ("trip_date", "PULocationID", "trip_count", "total_revenue"), record.schema)
-    log.info("daily pickup revenue: %d result rows", result.count())
+    save_report(spark, "daily_pickup_revenue", result_rows=result.count())
     return result
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -26,6 +27,7 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("recursiveFileLookup", True)
         .csv(path)
     )
 
@@ -42,8 +44,8 @@ def append_run_record(
 ) -> None:
     """Append one run record to the ledger CSV folder at ``ledger_path``.
 
-    The record is a single row built on the driver from values it measured itself; it is written
-    with Spark's CSV writer in append mode, so earlier records are never rewritten.
+    The record is a single row built on the driver from values it measured itself.  It gets a folder
+    of its own below the ledger, so runs that end together cannot disturb each other.
     """
     started = started_at or dt.datetime.now(dt.timezone.utc)
     row = (
@@ -57,8 +59,8 @@ def append_run_record(
     (
         spark.createDataFrame([row], LEDGER_SCHEMA)
         .coalesce(1)
-        .write.mode("append")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
-        .csv(ledger_path)
+        .csv(f"{ledger_path.rstrip('/')}/{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
     )

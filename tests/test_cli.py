@@ -7,7 +7,7 @@ from batchlens.__main__ import jobs, main
 
 def test_every_folder_job_is_listed():
     names = set(jobs())
-    assert {"monthly_zone_performance", "stage_metrics", "benchmark_run_summary", "file_layout_report"} <= names
+    assert {"monthly_zone_performance", "stage_metrics", "benchmark_run_summary", "file_layout_report", "daily_zone_performance"} <= names
     assert "publish_monthly_zone_performance" not in names
 
 
@@ -15,3 +15,10 @@ def test_run_job_to_parquet(spark, sf01, tmp_path):
     out = str(tmp_path / "counts")
     assert main(["pickup_zone_counts", sf01, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_settings_reach_the_job(spark, sf01, tmp_path, capsys):
+    assert main(["--list"]) == 0
+    assert "prepared_trips_small_files files=200" in capsys.readouterr().out
+    assert main(["prepared_trips_rebalanced", sf01, "--set", "partitions=3", "--out", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).first().partitions == 3

@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from batchlens.functions.stats import row_salt
 from batchlens.operators import skew, summarize
+from batchlens.operators.enrich import salted_merge_lookup
 from batchlens.sources.trips import TRIP_SCHEMA
 from tests.fixtures import zones_df
 from tests.helpers import assert_same_rows, rows_of_spark
@@ -30,20 +32,27 @@ def skewed_trips(spark, n=30_000):
     return ids.select(*[cols[f.name].alias(f.name) for f in TRIP_SCHEMA.fields])
 
 
-def test_heavy_zone_is_found_and_bounded(spark):
-    heavy = skew.heavy_keys(skewed_trips(spark), "PULocationID", 0.05)
-    assert heavy == [1]
-    assert len(skew.heavy_keys(skewed_trips(spark), "PULocationID", 0.02)) <= 50
-
-
 def test_salted_equals_plain_on_skewed_input(spark):
     trips, zones = skewed_trips(spark), zones_df(spark)
     plain = summarize.daily_zone_performance(trips, zones)
-    salted = skew.salted_daily_zone_performance(trips, zones, salt_buckets=8, min_share=0.05)
+    salted = skew.salted_daily_zone_performance(trips, zones, salt_buckets=8)
     assert_same_rows(rows_of_spark(salted), rows_of_spark(plain), "salted vs plain")
 
 
 def test_salt_spreads_the_heavy_zone(spark):
     trips = skewed_trips(spark)
-    salts = trips.where(F.col("PULocationID") == 1).select(skew.row_salt(8).alias("s")).distinct().count()
+    salts = trips.where(F.col("PULocationID") == 1).select(row_salt(8).alias("s")).distinct().count()
     assert salts == 8
+
+
+def test_merge_lookup_spreads_a_hot_zone_and_missing_zones(spark):
+    trips = skewed_trips(spark).withColumn("PULocationID", F.when(F.col("PULocationID") > 20, None).otherwise(F.col("PULocationID")))
+    zones = zones_df(spark).select("LocationID", "Borough")
+    joined = salted_merge_lookup(trips, zones, "PULocationID", "LocationID", row_salt(8), 8)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which would merge the small partitions again
+    spread = joined.withColumn("part", F.spark_partition_id()).groupBy("PULocationID").agg(F.countDistinct("part").alias("parts"))
+    parts = {r.PULocationID: r.parts for r in spread.collect()}
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert parts[1] > 1 and parts[None] > 1
+    merged, auto = (rows_of_spark(summarize.borough_revenue(trips, zones_df(spark), how)) for how in ("merge", "auto"))
+    assert_same_rows(merged, auto, "salted merge")

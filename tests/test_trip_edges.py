@@ -20,7 +20,7 @@ def test_daily_zone_performance_edges(spark, strategy):
 
 
 def test_salted_equals_plain_with_every_zone_heavy(spark):
-    out = skew.salted_daily_zone_performance(trips_df(spark), zones_df(spark), salt_buckets=4, min_share=0.01)
+    out = skew.salted_daily_zone_performance(trips_df(spark), zones_df(spark), salt_buckets=4)
     assert_same_rows(rows_of_spark(out), EXPECTED_DAILY, "salted")
 
 
