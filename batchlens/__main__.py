@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from batchlens.plans import eventlog, layout, ledger, profiles, trips
+from batchlens.plans import eventlog, layout, ledger, profiles, session, trips
 from batchlens.sources.tables import write_table
 
-JOB_MODULES = (trips, profiles, layout, eventlog, ledger)
+JOB_MODULES = (trips, profiles, layout, eventlog, ledger, session)
 
 
 def jobs() -> dict:

@@ -407,8 +407,8 @@ def execution_shuffle_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def app_variant_costs(lines: DataFrame) -> DataFrame:
-    """Per application name over complete applications: count and lower medians of duration, task time, shuffle."""
+def application_costs(lines: DataFrame) -> DataFrame:
+    """Per complete application: name, start, duration, task time and shuffle write, from one parse."""
     start, end, task = "SparkListenerApplicationStart", "SparkListenerApplicationEnd", "SparkListenerTaskEnd"
     events = distinct_events(
         lines,
@@ -424,15 +424,65 @@ def app_variant_costs(lines: DataFrame) -> DataFrame:
     )
     costs = events.groupBy("app_id").agg(
         F.min_by(F.when(ev_is(start), F.col("app_name")), F.when(ev_is(start), F.col("ts"))).alias("app_name"),
+        F.min(F.when(ev_is(start), F.col("ts"))).alias("start_ms"),
         (F.max(F.when(ev_is(end), F.col("ts"))) - F.min(F.when(ev_is(start), F.col("ts")))).alias("duration_ms"),
         _zero(F.sum("task_ms")).alias("task_ms"),
         _zero(F.sum("write")).alias("shuffle_write_bytes"),
     )
-    return costs.where(F.col("duration_ms").isNotNull()).groupBy("app_name").agg(
-        F.count(F.lit(1)).alias("apps"),
-        lower_median("duration_ms").cast("long").alias("median_duration_ms"),
-        lower_median("task_ms").cast("long").alias("median_task_ms"),
-        lower_median("shuffle_write_bytes").cast("long").alias("median_shuffle_write_bytes"),
+    return costs.where(F.col("duration_ms").isNotNull())
+
+
+COSTS = ("duration_ms", "task_ms", "shuffle_write_bytes")
+
+
+def _medians() -> list:
+    return [lower_median(c).cast("long").alias(f"median_{c}") for c in COSTS]
+
+
+def app_variant_costs(lines: DataFrame) -> DataFrame:
+    """Per application name over complete applications: count and lower medians of duration, task time, shuffle."""
+    return application_costs(lines).groupBy("app_name").agg(F.count(F.lit(1)).alias("apps"), *_medians())
+
+
+#: Pairs of applications that are said to differ in cost: the one before a change and the one after.
+CLAIMS = (
+    ("daily-zone-rollup", "daily-zone-rollup-by-month"),
+    ("join-strategy-auto", "join-strategy-broadcast"),
+    ("join-strategy-auto", "join-strategy-merge"),
+    ("small-file-rewrite-small", "small-file-rewrite-compact"),
+    ("partition-compare-repartition", "partition-compare-coalesce"),
+)
+
+
+def claim_check(lines: DataFrame, claims=CLAIMS, enough: int = 3) -> DataFrame:
+    """Per claimed improvement: warm runs on both sides, whether the joins changed, and ratios of median costs.
+
+    The first complete run of each application name is left out as the cold one.  A ratio is NULL when a
+    side has no warm runs or the earlier median is 0.
+    """
+    run = F.struct("start_ms", "app_id")
+    warm = application_costs(lines).withColumn("_first", F.min(run).over(W.partitionBy("app_name"))).where(run != F.col("_first"))
+    joins = plan_audit(lines).select("app_id", F.explode("join_types").alias("join")).distinct()
+    used = warm.select("app_id", "app_name").join(joins, "app_id").groupBy("app_name").agg(F.array_sort(F.collect_set("join")).alias("joins"))
+    stats = warm.groupBy("app_name").agg(F.count(F.lit(1)).alias("runs"), *_medians()).join(used, "app_name", "left")
+    facts = F.struct("runs", *[f"median_{c}" for c in COSTS], F.coalesce("joins", F.array().cast("array<string>")).alias("joins"))
+    named = stats.select("app_name", facts.alias("facts"))
+    pairs = lines.sparkSession.createDataFrame(claims, "before_app string, after_app string")
+    for side in ("before", "after"):
+        own = named.select(F.col("app_name").alias(f"{side}_app"), F.col("facts").alias(side))
+        pairs = pairs.join(own, f"{side}_app", "left")
+    runs = {side: _zero(F.col(f"{side}.runs")) for side in ("before", "after")}
+    ratios = [
+        F.try_divide(F.col(f"after.median_{c}").cast("double"), F.col(f"before.median_{c}").cast("double")).alias(name)
+        for c, name in zip(COSTS, ("duration_ratio", "task_ratio", "shuffle_ratio"))
+    ]
+    return pairs.select(
+        "before_app",
+        "after_app",
+        *[count.alias(f"{side}_runs") for side, count in runs.items()],
+        (F.least(*runs.values()) >= enough).alias("enough_runs"),
+        (F.col("before.joins") != F.col("after.joins")).alias("joins_changed"),
+        *ratios,
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from batchlens.functions.stats import row_salt
@@ -133,3 +134,53 @@ def unmatched_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
     ids = zones.select(F.col("LocationID").alias("zone_id")).distinct()
     return per_id.join(ids, per_id["PULocationID"] == ids["zone_id"], "left_anti")
+
+
+def zone_month_trend(monthly: DataFrame) -> DataFrame:
+    """Per month and zone of the monthly performance: totals, change against the month before, borough rank.
+
+    The month before is the calendar month, so a zone that skipped it has no change.  Zones with equal trip
+    counts share a rank.
+    """
+    keys = ("trip_month", "Borough", "Zone")
+    totals = monthly.groupBy(*keys).agg(F.sum("trip_count").alias("trip_count"), F.sum("total_revenue").alias("total_revenue"))
+    year, month = (F.split_part("trip_month", F.lit("-"), F.lit(i)).cast("int") for i in (1, 2))
+    months = W.partitionBy("Borough", "Zone").orderBy("_month")
+    follows = F.lag("_month").over(months) == F.col("_month") - 1
+    rank = F.rank().over(W.partitionBy("trip_month", "Borough").orderBy(F.col("trip_count").desc()))
+    return (
+        totals.withColumn("_month", year * 12 + month)
+        .withColumn("previous_trip_count", F.when(follows, F.lag("trip_count").over(months)))
+        .select(
+            *keys,
+            "trip_count",
+            "total_revenue",
+            "previous_trip_count",
+            (F.col("trip_count") - F.col("previous_trip_count")).alias("trip_change"),
+            rank.alias("borough_rank"),
+        )
+    )
+
+
+def changed_performance(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of two versions of the daily zone performance that were added, removed or changed.
+
+    Sums that differ only as another order of adding explains count as equal.  Both versions meet in one
+    grouping, where NULL names match each other.
+    """
+    tagged = [df.select(*DAILY_KEYS, F.struct(*MEASURES).alias(name)) for name, df in (("old", old), ("new", new))]
+    both = tagged[0].unionByName(tagged[1], allowMissingColumns=True)
+    both = both.groupBy(*DAILY_KEYS).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+
+    def differs(measure: str):
+        a, b = F.col(f"old.{measure}"), F.col(f"new.{measure}")
+        gap = F.abs(a - b)
+        real = (gap > 1e-6) & (gap > 1e-9 * F.greatest(F.abs(a), F.abs(b)))
+        return ~a.eqNullSafe(b) & F.coalesce(real, F.lit(True))
+
+    changed = F.col("old.trip_count") != F.col("new.trip_count")
+    for measure in MEASURES[1:]:
+        changed = changed | differs(measure)
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(changed, "changed")
+    values = [F.col(f"{v}.{m}").alias(f"{v}_{m}") for m in ("trip_count", "total_revenue") for v in ("old", "new")]
+    return both.select(*DAILY_KEYS, change.alias("change"), *values).where("change IS NOT NULL")

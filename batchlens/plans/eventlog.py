@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchlens.operators import broadcasts
 from batchlens.operators import eventlog as ops
 from batchlens.plans import tables
 from batchlens.plans.publish import read_back, timed_write
@@ -104,3 +105,13 @@ def executor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application: the Spark properties that shape its plans and resources."""
     return ops.app_configuration(_log_lines(spark, data_dir))
+
+
+def optimization_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claimed improvement: enough warm runs, changed joins, and ratios of duration, task time and shuffle."""
+    return ops.claim_check(_log_lines(spark, data_dir))
+
+
+def broadcast_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per broadcast of each SQL execution's final plan: estimated and actual size beside the size limit."""
+    return broadcasts.broadcast_sizes(tables.table(spark, data_dir, "plan_event_log"))

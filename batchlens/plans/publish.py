@@ -36,9 +36,12 @@ def timed_write(
     variant: str,
     ledger_path: str | None = None,
     partition_by: Sequence[str] = (),
+    count_rows: bool = False,
 ) -> RunRecord:
     """Write ``df`` to ``target`` (replacing it), time the write, and append a ledger record.
 
+    With ``count_rows`` the rows are read back and counted into the record's notes.
+
     The timer covers only the write action, not planning of the inputs, as a run ledger should.
     """
     spark = df.sparkSession
@@ -49,8 +52,9 @@ def timed_write(
     files = count_data_files(spark, target)
     record = RunRecord(experiment, variant, elapsed, files, target, df.schema)
     log.info("%s/%s wrote %d files to %s in %.3f s", experiment, variant, files, target, elapsed)
+    notes = f"output_rows={spark.read.schema(df.schema).parquet(target).count()}" if count_rows else None
     if ledger_path:
-        append_run_record(spark, ledger_path, experiment, variant, elapsed, files, started_at=started)
+        append_run_record(spark, ledger_path, experiment, variant, elapsed, files, notes, started)
     return record
 
 

@@ -16,7 +16,7 @@ from batchlens.plans import tables
 from batchlens.plans.publish import read_back, timed_write
 from batchlens.plans.reports import save_report
 from batchlens.sources.tables import path_exists, read_partitions, read_table, replace_partitions, write_table
-from batchlens.sources.trips import TRIP_COLUMNS, read_trips
+from batchlens.sources.trips import TRIP_COLUMNS, read_trip_years, read_trips
 from batchlens.sources.zones import read_zone_csv
 from batchlens.workspace import new_work_dir, shared_ledger
 
@@ -258,3 +258,15 @@ def zone_lookup_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip rows delivered more than once, with their number of copies."""
     return profile.repeated_rows(tables.trips(spark, data_dir))
+
+
+def zone_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trend per pickup zone from the published monthly zone performance."""
+    return summarize.zone_month_trend(monthly_zone_performance(spark, data_dir))
+
+
+def take_in_trip_years(spark: SparkSession, pattern: str, quarantine: str) -> DataFrame:
+    """Trip files of several years in the delivery schema; rows that do not fit it are written to ``quarantine``."""
+    trips, misfits = read_trip_years(spark, pattern)
+    write_table(misfits, quarantine)
+    return trips

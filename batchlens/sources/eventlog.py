@@ -76,6 +76,8 @@ EVENT_SCHEMA = _struct(
     ("description", _S),
     ("physicalPlanDescription", _S),
     ("time", _L),
+    ("modifiedConfigs", T.MapType(_S, _S)),
+    ("accumUpdates", T.ArrayType(T.ArrayType(_L))),
 )
 
 LOG_LINE_SCHEMA = _struct(("log_path", _S), ("line_no", _L), ("line", _S))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The 20 delivery columns of a monthly trip file, in delivery order, with the types every reader returns.
@@ -49,3 +50,19 @@ def read_trips(spark: SparkSession, *paths: str, schema: T.StructType | None = T
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(*paths)
+
+
+def read_trip_years(spark: SparkSession, *paths: str) -> tuple[DataFrame, DataFrame]:
+    """Trip files of several years: the rows in the delivery schema, and the rows that do not fit it.
+
+    Whole numbers are read at their widest, which takes files of either width.  Columns match by name in any
+    letter case, and one that a file lacks is NULL.  A row with a whole number beyond its delivery type
+    keeps its stored values in the second table.
+    """
+    narrow = [f.name for f in TRIP_SCHEMA.fields if f.dataType == T.IntegerType()]
+    wide = T.StructType([T.StructField(f.name, T.LongType() if f.name in narrow else f.dataType) for f in TRIP_SCHEMA.fields])
+    rows = read_trips(spark, *paths, schema=wide)
+    fits = F.lit(True)
+    for name in narrow:
+        fits = fits & F.coalesce(F.col(name).between(-(1 << 31), (1 << 31) - 1), F.lit(True))
+    return rows.where(fits).select(*[F.col(f.name).cast(f.dataType) for f in TRIP_SCHEMA.fields]), rows.where(~fits)
