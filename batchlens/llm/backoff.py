@@ -13,18 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.packed import bucket_of, pack, unpack
-from batchlens.llm.stored import stored
+from batchlens.llm.stored import stored, stored_by
 from batchlens.llm.text import slices, split_words, translated, word_hashes
 
 #: Text per chunk, and tokens per bucket of counts.
 CHUNK_BYTES = 6 << 20
-BUCKET_TOKENS = 4 << 20
+BUCKET_TOKENS = 2 << 20
 #: Counts up to this one are discounted; larger ones are taken as reliable.
 RELIABLE = 5
 #: Chunk number of the rows that hold a bucket's totals.
@@ -309,7 +308,7 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("id").cast("long"), "text", F.coalesce("train", F.lit(False)).alias("train"))
     chunk_schema = "chunk long, ids array<long>, train array<boolean>, lengths array<long>, tokens binary, words binary, counts binary"
-    chunks = stored(rows.mapInArrow(_tokenise, chunk_schema), "backoff_chunks")
+    chunks = stored_by(rows.mapInArrow(_tokenise, chunk_schema), "backoff_chunks", "chunk")
     tokens = chunks.select(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     buckets = 1 + tokens // BUCKET_TOKENS
 
@@ -335,5 +334,5 @@ def _sum_totals(answers: DataFrame) -> np.ndarray:
     """Totals over all buckets; each bucket sends a few numbers."""
     totals = np.zeros(RELIABLE + 4, np.int64)
     for row in answers.where(F.col("chunk") == TOTALS).select("counts").toLocalIterator():
-        totals += np.frombuffer(zstandard.decompress(bytes(row[0])), np.int64)
+        totals += unpack(bytes(row[0]), np.int64)
     return totals

@@ -8,11 +8,14 @@ import zstandard
 
 
 def pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
+    """Compress an array with equal bytes of its numbers side by side, which small numbers gain by."""
+    planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
-def unpack(data: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data.as_py()), kind)
+def unpack(data: pa.Scalar | bytes, kind: type) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(data if isinstance(data, bytes) else data.as_py()), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.packed import bucket_of, pack, unpack
-from batchlens.llm.stored import stored
+from batchlens.llm.stored import stored, stored_by
 from batchlens.llm.text import filled, slices
 
 LENGTH = 50
@@ -30,8 +30,9 @@ GRAM = 24
 STARTS = LENGTH - GRAM + 1
 CONTEXT = 2 * LENGTH - GRAM
 #: Text per chunk, and text whose anchors share a bucket.
-CHUNK_BYTES = 3 << 20
-BUCKET_BYTES = 24 << 20
+CHUNK_BYTES = 2 << 20
+BUCKET_BYTES = 6 << 20
+ANCHOR_BYTES = 1 << 18
 #: Id that stands for a null one: no document comes before or after it.
 NO_ID = np.iinfo(np.int64).max
 
@@ -40,12 +41,12 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ``GRAM`` bytes from each position, from hashes of 8 and 16 bytes."""
-    value, width, known = (data.astype(np.uint64) + np.uint64(1)) * _ODD, 1, {}
-    while width <= GRAM:
-        known[width] = value
+    value, width = (data.astype(np.uint64) + np.uint64(1)) * _ODD, 1
+    while width < 16:
+        eight = value
         value = value[:-width] * (_ODD + np.uint64(2 * width)) + (value[width:] ^ value[width:] >> np.uint64(31))
         width *= 2
-    mixed = known[16][: len(data) - GRAM + 1] * np.uint64(0xD6E8FEB86659FD93) + known[8][16:]
+    mixed = value[: len(data) - GRAM + 1] * np.uint64(0xD6E8FEB86659FD93) + eight[16:]
     return (mixed ^ mixed >> np.uint64(29)) * _ODD
 
 
@@ -61,8 +62,21 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 def anchors(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of texts that lie one after another in ``data``.
 
-    An anchor has the smallest hash of at least one match that it lies in; ties are all anchors.
+    An anchor has the smallest hash of at least one match that it lies in; ties are all anchors.  The texts
+    are gone through a few at a time, which keeps the arrays small.
     """
+    ends = np.cumsum(lengths)
+    found, first = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))], 0
+    while first < len(lengths):
+        start = int(ends[first] - lengths[first])
+        last = max(first + 1, int(np.searchsorted(ends, start + ANCHOR_BYTES, side="right")))
+        positions, hashes = _anchors(data[start : int(ends[last - 1])], lengths[first:last])
+        found.append((positions + start, hashes))
+        first = last
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _anchors(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     hashes = _gram_hashes(data)
@@ -211,10 +225,11 @@ def _contexts(chunk: Chunk, shared: pa.Table, buckets: int) -> tuple[Contexts, n
     padded = np.r_[np.zeros(STARTS, np.uint8), chunk.data, np.zeros(LENGTH, np.uint8)]
     # Bytes beyond the text are other documents' or 0; matches that reach them are not valid and never compared.
     symbols = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[position + 1]
-    weights = np.random.default_rng(7).integers(1, 1 << 63, CONTEXT // 4 + 2, np.uint64) | np.uint64(1)
-    words = np.ascontiguousarray(symbols).view(np.uint32).astype(np.uint64)
-    mixed = np.c_[words * _ODD ^ words * _ODD >> np.uint64(31), low.astype(np.uint64), high.astype(np.uint64)]
-    _, one, place = np.unique((mixed * weights).sum(axis=1, dtype=np.uint64), return_index=True, return_inverse=True)
+    digest = (low * STARTS + high).astype(np.uint64)
+    for word in np.ascontiguousarray(symbols).view(np.uint32).T:
+        digest = (digest ^ word) * _ODD
+        digest ^= digest >> np.uint64(29)
+    _, one, place = np.unique(digest, return_index=True, return_inverse=True)
     smallest = np.full(len(one), NO_ID)
     np.minimum.at(smallest, place, chunk.ids[owner])
     bucket = bucket_of(gram[one], buckets)
@@ -326,7 +341,8 @@ def remove_repeated_passages(docs: DataFrame, keep_text: bool = False) -> DataFr
     the hexadecimal SHA-256 of them.  A null text counts as an empty one.  Rows with equal ids never
     take from each other, and a row with a null id neither gives nor loses anything.
     """
-    chunks = stored(docs.select(F.col("id").cast("long"), "text").mapInArrow(_chunks, "chunk long, ids binary, lengths binary, text binary"), "passage_chunks")
+    texts = docs.select(F.col("id").cast("long"), "text")
+    chunks = stored_by(texts.mapInArrow(_chunks, "chunk long, ids binary, lengths binary, text binary"), "passage_chunks", "chunk")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     asked = chunks.mapInArrow(_ask_anchors(buckets), "bucket long, chunk long, grams binary, several binary, digests binary, ids binary")
