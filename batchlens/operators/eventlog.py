@@ -463,7 +463,8 @@ def claim_check(lines: DataFrame, claims=CLAIMS, enough: int = 3) -> DataFrame:
     run = F.struct("start_ms", "app_id")
     warm = application_costs(lines).withColumn("_first", F.min(run).over(W.partitionBy("app_name"))).where(run != F.col("_first"))
     joins = plan_audit(lines).select("app_id", F.explode("join_types").alias("join")).distinct()
-    used = warm.select("app_id", "app_name").join(joins, "app_id").groupBy("app_name").agg(F.array_sort(F.collect_set("join")).alias("joins"))
+    used = warm.select("app_id", "app_name").join(joins, "app_id").groupBy("app_name")
+    used = used.agg(F.array_sort(F.collect_set("join")).alias("joins"))
     stats = warm.groupBy("app_name").agg(F.count(F.lit(1)).alias("runs"), *_medians()).join(used, "app_name", "left")
     facts = F.struct("runs", *[f"median_{c}" for c in COSTS], F.coalesce("joins", F.array().cast("array<string>")).alias("joins"))
     named = stats.select("app_name", facts.alias("facts"))

@@ -19,7 +19,8 @@ def arriving_log_lines(
     """Log lines arriving in ``landing`` as a stream of (log_path, line_no, line) rows.
 
     With ``raw_files`` the landing folder receives event-log files themselves
-    (``eventlog_v2_<app id>/events_<n>_<app id>[.zstd]``), read whole and split into lines as they arrive; otherwise it receives Parquet files of the line table.
+    (``eventlog_v2_<app id>/events_<n>_<app id>[.zstd]``), read whole and split into lines as they arrive;
+    otherwise it receives Parquet files of the line table.
     """
     if raw_files:
         files = arriving_files(spark, max_files_per_trigger)
