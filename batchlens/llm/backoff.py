@@ -125,7 +125,8 @@ def _ask_words(buckets: int):
                 asked = [(b, pack(words[i:j]), pack(counts[i:j])) for b, (i, j) in enumerate(zip(edges, edges[1:])) if i < j]
                 names, data, numbers = zip(*asked)
                 chunk = pa.array([batch["chunk"][row].as_py()] * len(asked))
-                yield pa.RecordBatch.from_arrays([pa.array(names), chunk, pa.array(data), pa.array(numbers)], ["bucket", "chunk", "words", "counts"])
+                columns = [pa.array(names), chunk, pa.array(data), pa.array(numbers)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "chunk", "words", "counts"])
 
     return ask
 
@@ -237,18 +238,19 @@ def _count_pairs(model: Words):
         totals, first, pair = _add_up(hashes, train)
         context = np.repeat(place, sizes)[first]
         n = place.max() + 1
-        facts = [np.bincount(context[totals == r], minlength=n) for r in range(1, RELIABLE + 1)]
+        rare = np.array([np.bincount(context[totals == r], minlength=n) for r in range(1, RELIABLE + 1)], np.int32)
         seen = totals > 0
-        facts.append(np.bincount(context[seen], model.probability(uses[first[seen]]), n))
-        facts = np.array(facts, float).T[place]
+        followers = np.bincount(context[seen], model.probability(uses[first[seen]]), n)
         answers = np.split(totals[pair].astype(np.int32), np.cumsum([len(t) for t in parts["train"]])[:-1])
-        facts = np.split(facts, np.cumsum([len(c) for c in parts["contexts"]])[:-1])
+        edges = np.cumsum([len(c) for c in parts["contexts"]])[:-1]
+        rare, followers = np.split(rare[:, place], edges, axis=1), np.split(followers[place], edges)
         return pa.table(
             {
                 "chunk": [*table["chunk"].to_pylist(), TOTALS],
                 "bucket": [table["bucket"][0].as_py()] * (len(answers) + 1),
                 "counts": [pack(data) for data in [*answers, _totals(totals)]],
-                "facts": [pack(data) for data in [*facts, np.zeros(0)]],
+                "rare": [pack(data) for data in [*rare, np.zeros(0, np.int32)]],
+                "followers": [pack(data) for data in [*followers, np.zeros(0)]],
             }
         )
 
@@ -262,19 +264,20 @@ def _score(model: Words, factors: np.ndarray, buckets: int):
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(chunk):
             return pa.schema(_SCORE_FIELDS).empty_table()
-        by_pair = answers.filter(answers["facts"].is_valid())
-        pairs = _pairs(chunk, answers.filter(answers["facts"].is_null()), buckets, model.tokens)
+        by_pair = answers.filter(answers["rare"].is_valid())
+        pairs = _pairs(chunk, answers.filter(answers["rare"].is_null()), buckets, model.tokens)
         order = np.argsort(by_pair["bucket"].to_numpy())
         seen = np.concatenate([unpack(by_pair["counts"][int(i)], np.int32) for i in order])
-        facts = np.concatenate([unpack(by_pair["facts"][int(i)], float).reshape(-1, RELIABLE + 1) for i in order])
+        rare = np.concatenate([unpack(by_pair["rare"][int(i)], np.int32).reshape(RELIABLE, -1) for i in order], axis=1)
         n = len(pairs.hashes)
-        rare, followers = np.zeros((n, RELIABLE)), np.zeros(n)
-        np.add.at(rare, pairs.part_context, facts[:, :-1])
-        np.add.at(followers, pairs.part_context, facts[:, -1])
+        # A context that was split got an answer from each part.
+        rare = np.array([np.bincount(pairs.part_context, own, n) for own in rare])
+        followers = np.concatenate([unpack(by_pair["followers"][int(i)], float) for i in order])
+        followers = np.bincount(pairs.part_context, followers, n)
 
         # What the discounts leave is shared by the words that never followed, in proportion to their own probability.
         count = np.maximum(pairs.counts, 1).astype(float)
-        left = (rare * np.arange(1, RELIABLE + 1) * (1 - factors[1:-1])).sum(axis=1) / count
+        left = (np.arange(1, RELIABLE + 1) * (1 - factors[1:-1])) @ rare / count
         without = left <= 0
         kept = np.where(without, count / (count + 1), 1.0)
         left = np.where(without, 1 / (count + 1), left)
@@ -288,12 +291,20 @@ def _score(model: Words, factors: np.ndarray, buckets: int):
         counts = pairs.counts[unpack(chunk["tokens"][0], np.int32)]
         base = np.log10((counts + 1) / (model.tokens + model.types + 1))
         columns = [np.add.reduceat(values, starts) for values in ((counts > 0).astype(np.int64), base, chance[pairs.occurrence])]
-        return pa.table([chunk["ids"][0].values, chunk["train"][0].values, pa.array(lengths), *map(pa.array, columns)], schema=pa.schema(_SCORE_FIELDS))
+        columns = [chunk["ids"][0].values, chunk["train"][0].values, pa.array(lengths), *map(pa.array, columns)]
+        return pa.table(columns, schema=pa.schema(_SCORE_FIELDS))
 
     return score
 
 
-_SCORE_FIELDS = [("id", pa.int64()), ("train", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
+_SCORE_FIELDS = {
+    "id": pa.int64(),
+    "train": pa.bool_(),
+    "n_tokens": pa.int64(),
+    "n_known": pa.int64(),
+    "base_score": pa.float64(),
+    "score": pa.float64(),
+}
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
@@ -312,7 +323,8 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     tokens = chunks.select(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     buckets = 1 + tokens // BUCKET_TOKENS
 
-    asked = chunks.select("chunk", "words", "counts").mapInArrow(_ask_words(buckets), "bucket long, chunk long, words binary, counts binary")
+    request = "bucket long, chunk long, words binary, counts binary"
+    asked = chunks.select("chunk", "words", "counts").mapInArrow(_ask_words(buckets), request)
     answer = "chunk long, bucket long, counts binary"
     words = stored(asked.groupBy("bucket").applyInArrow(_count_words, answer), "backoff_words")
     totals = _sum_totals(words)
@@ -322,10 +334,10 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     asked = texts.cogroup(words.groupBy("chunk")).applyInArrow(
         _ask_pairs(buckets, model.tokens), "bucket long, chunk long, " + ", ".join(f"{c} binary" for c in PAIR_DATA)
     )
-    pairs = stored(asked.groupBy("bucket").applyInArrow(_count_pairs(model), answer + ", facts binary"), "backoff_pairs")
+    pairs = stored(asked.groupBy("bucket").applyInArrow(_count_pairs(model), answer + ", rare binary, followers binary"), "backoff_pairs")
     factors = discounts(_sum_totals(pairs)[2:])
 
-    answers = words.withColumn("facts", F.lit(None).cast("binary")).unionByName(pairs).groupBy("chunk")
+    answers = pairs.unionByName(words, allowMissingColumns=True).groupBy("chunk")
     scored = chunks.drop("counts").groupBy("chunk").cogroup(answers).applyInArrow(_score(model, factors, buckets), SCORES)
     return scored.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 

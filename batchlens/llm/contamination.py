@@ -125,7 +125,8 @@ def search(texts: pa.Array, patterns: Patterns) -> pa.StructArray:
     starts = np.cumsum(n_words) - n_words
     offsets = np.searchsorted(owner[hit], np.arange(len(texts) + 1))
     hits = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hit - starts[owner[hit]], pa.int64()))
-    return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), hits, pa.array(map(sorted, items), pa.list_(pa.string()))], ["n_words", "hits", "items"])
+    found = [pa.array(n_words, pa.int64()), hits, pa.array(map(sorted, items), pa.list_(pa.string()))]
+    return pa.StructArray.from_arrays(found, ["n_words", "hits", "items"])
 
 
 def _finder(patterns: Broadcast):
@@ -138,7 +139,12 @@ def _finder(patterns: Broadcast):
 
 
 def add_contamination(
-    docs: DataFrame, benchmark: DataFrame, text: str = "text", column: str = "contamination", window: int = WINDOW, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    column: str = "contamination",
+    window: int = WINDOW,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add a struct with ``n_words``, ``n_hit`` and ``items`` (sorted ids of test items that occur).
 

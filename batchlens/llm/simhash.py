@@ -78,7 +78,9 @@ def close_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     shared = blocked.groupBy("block", "key").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
     candidates = blocked.join(shared, ["block", "key"], "left_semi").select("fp").distinct()
 
-    flips = F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda i: F.col("fp").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), i)))
+    one = F.lit(1).cast("long")
+    places = F.sequence(F.lit(0), F.lit(BITS - 1))
+    flips = F.transform(places, lambda i: F.col("fp").bitwiseXOR(F.call_function("shiftleft", one, i)))
     near = candidates.select("fp", F.explode(F.concat(F.array("fp"), flips)).alias("value"))
     members = near.groupBy("value").agg(F.collect_list("fp").alias("members")).where(F.size("members") > 1)
     hub = F.array_min("members") if max_bits == 2 else F.when(F.array_contains("members", F.col("value")), F.col("value"))
