@@ -53,8 +53,10 @@ def _broadcasts(plan: dict, above: tuple[int, bool] | None, joins: Iterator[int]
 
 
 def plan_broadcasts(line: str) -> list[dict]:
-    """The broadcasts of one logged plan event, with the estimated size of what each sends."""
+    """The broadcasts of one logged plan event, with the estimated size of what each sends; none without a plan."""
     event = json.loads(line)
+    if not event.get("sparkPlanInfo"):
+        return []
     sizes = _join_children(event.get("physicalPlanDescription") or "")
     found = []
     for metric, above in _broadcasts(event["sparkPlanInfo"], None, iter(range(1 << 30))):

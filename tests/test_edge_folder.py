@@ -106,6 +106,7 @@ def edge_dir(spark, tmp_path_factory):
         1
     ).write.parquet(str(folder / "storage_files.parquet"))
     lines_df(spark, edge_log_rows()).coalesce(1).write.parquet(str(folder / "spark_event_log.parquet"))
+    lines_df(spark, edge_log_rows()).coalesce(1).write.parquet(str(folder / "plan_event_log.parquet"))
     spark.createDataFrame(LEDGER_ROWS, LEDGER_SCHEMA).coalesce(1).write.parquet(str(folder / "run_ledger.parquet"))
     return str(folder)
 
