@@ -1,22 +1,25 @@
-"""Main text of web pages by wrapper induction: pages of one host are aligned to tell template from content."""
+"""Main text of web pages by wrapper induction: all pages of a host are aligned to tell template from content.
+
+Repeated siblings are one place in a page's tree, so places of two pages match when the elements above them
+do, from the root down.  A place can then be named by a hash, and what stands in it counted over any
+number of pages.
+"""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pages of a host that are aligned with each other at once.
-GROUP_PAGES = 32
-#: A block is template when it stands in the same place on this share of at least so many different pages.
+from batchlens.llm.stored import stored
+
+#: A block is template when it stands in the same place on this share of a host's different pages, two at least.
 TEMPLATE_SHARE = 0.9
-TEMPLATE_PAGES = 6
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -26,6 +29,7 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_CLASS = re.compile(r"(?<![\w-])class\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span "
     "strike strong sub sup time tt u var wbr br".split()
@@ -51,15 +55,14 @@ _BESIDE_NAME = re.compile(
 )
 
 
-class Node:
-    """Elements of one name and class under one parent; repeated ones are a single node."""
+def _digest(place: bytes, what: str) -> bytes:
+    return blake2b(place + what.encode(), digest_size=8).digest()
 
-    __slots__ = ("key", "children", "texts")
 
-    def __init__(self, key: str):
-        self.key = key
-        self.children: dict[str, Node] = {}
-        self.texts: Counter[str] = Counter()
+def _inside(place: bytes, tag: str, attributes: str) -> bytes:
+    """The place of elements of one name and class under ``place``."""
+    found = _CLASS.search(attributes)
+    return _digest(place, f"{tag} {' '.join((found[1] or found[2] or found[3] or '').split())}" if found else tag)
 
 
 def _is_beside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -72,14 +75,13 @@ def _is_beside(tag: str, attributes: str, in_article: bool) -> bool:
     return any(_BESIDE_NAME.fullmatch(name) or name.lower() == "header" and not in_article for name in names)
 
 
-def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
-    """The page as a tree, and its text blocks in page order with the node that holds each.
+def parse(html: str) -> list[tuple[bytes, str]]:
+    """The page's text blocks in page order, each with the place in the tree that holds it.
 
     Only the article is kept where the page marks one, and what stands beside the text never is.
     """
-    root = Node("")
-    open_tags: list[tuple[str, Node, bool, bool]] = [("", root, False, False)]
-    blocks: list[tuple[Node, str, bool]] = []
+    open_tags: list[tuple[str, bytes, bool, bool]] = [("", b"", False, False)]
+    blocks: list[tuple[bytes, str, bool]] = []
     pieces: list[str] = []
 
     def end_block() -> None:
@@ -105,9 +107,9 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
             continue
         tag = tag.lower()
         if token[2]:
-            for place in range(len(open_tags) - 1, 0, -1):
-                if open_tags[place][0] == tag:
-                    close(place)
+            for depth in range(len(open_tags) - 1, 0, -1):
+                if open_tags[depth][0] == tag:
+                    close(depth)
                     break
             continue
         if tag == "br" and not open_tags[-1][2]:
@@ -115,107 +117,79 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
         if tag not in _INLINE:
             end_block()
             ends = _SIBLINGS.get(tag, ())
-            for place in range(len(open_tags) - 1, 0, -1):
-                name = open_tags[place][0]
+            for depth in range(len(open_tags) - 1, 0, -1):
+                name = open_tags[depth][0]
                 if name == "p" or name in ends or name == "head" and tag == "body":
-                    close(place)
+                    close(depth)
                     break
                 if name not in _INLINE:
                     break
         if tag in _VOID:
             continue
-        _, parent, beside, in_article = open_tags[-1]
+        _, place, beside, in_article = open_tags[-1]
         beside = beside or _is_beside(tag, token[4], in_article)
-        node = parent
         if tag not in _INLINE and not beside:
-            key = f"{tag} {token[4].strip()}" if "class" in token[4] else tag
-            node = parent.children.get(key)
-            if node is None:
-                node = parent.children[key] = Node(key)
-        open_tags.append((tag, node, beside, in_article or tag in _ARTICLE))
+            place = _inside(place, tag, token[4])
+        open_tags.append((tag, place, beside, in_article or tag in _ARTICLE))
     if at < len(html) and not open_tags[-1][2]:
         pieces.append(unescape(html[at:]))
     end_block()
     marked = any(inside for _, _, inside in blocks)
-    return root, [(node, text) for node, text, inside in blocks if inside or not marked]
-
-
-def match_trees(wrapper: Node, page: Node, pairs: dict[Node, Node]) -> int:
-    """Simple tree matching: the most nodes that both trees share in the same order; fills ``pairs``."""
-    ours, theirs = list(wrapper.children.values()), list(page.children.values())
-    pairs[page] = wrapper
-    if [n.key for n in ours] == [n.key for n in theirs]:
-        return 1 + sum(match_trees(a, b, pairs) for a, b in zip(ours, theirs))
-    best = [[(0, {})] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-    for i, a in enumerate(ours, 1):
-        for j, b in enumerate(theirs, 1):
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], key=lambda cell: cell[0])
-            if a.key == b.key:
-                inner: dict[Node, Node] = {}
-                size = best[i - 1][j - 1][0] + match_trees(a, b, inner)
-                if size > best[i][j][0]:
-                    best[i][j] = size, best[i - 1][j - 1][1] | inner
-    size, found = best[-1][-1]
-    pairs.update(found)
-    return 1 + size
-
-
-def _merge(wrapper: Node, page: Node, pairs: dict[Node, Node]) -> None:
-    """Add the page's nodes that the wrapper lacks, and pair them with their copies."""
-    for key, child in page.children.items():
-        if child not in pairs:
-            pairs[child] = wrapper.children.setdefault(key, Node(key))
-        _merge(pairs[child], child, pairs)
-
-
-def main_texts(pages: list[str]) -> list[str]:
-    """Main texts of pages of one host.
-
-    The pages are aligned one after another with a growing wrapper tree.  A block that stays the same in
-    its place from page to page is template; what varies is content.  Copies of a page count once, so
-    that they cannot make their own text look like a template.
+    return [(place, text) for place, text, inside in blocks if inside or not marked]
+
+
+def _add_blocks(pages: DataFrame, html: str) -> DataFrame:
+    """Replace ``html`` by its text blocks, and beside them a hash of each block's place and text."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, texts = [], []
+            for page in batch[html]:
+                blocks = parse(page.as_py() or "")
+                keys.append([int.from_bytes(_digest(place, text), "little", signed=True) for place, text in blocks])
+                texts.append([text for _, text in blocks])
+            kept = batch.drop_columns([html]).append_column("_keys", pa.array(keys, pa.list_(pa.int64())))
+            yield kept.append_column("_texts", pa.array(texts, pa.list_(pa.string())))
+
+    none = F.array().cast("array<bigint>"), F.array().cast("array<string>")
+    schema = pages.drop(html).withColumn("_keys", none[0]).withColumn("_texts", none[1]).schema
+    return pages.mapInArrow(extract, schema)
+
+
+def _templates(blocks: DataFrame) -> DataFrame:
+    """The keys of each host's template blocks, one row per host that has any.
+
+    A null key stands for the page itself, so that one count gives a host's different pages as well.
     """
-    wrapper, parsed, different = Node(""), [], set()
-    for html in pages:
-        root, blocks = parse(html)
-        pairs: dict[Node, Node] = {}
-        match_trees(wrapper, root, pairs)
-        _merge(wrapper, root, pairs)
-        placed = [(pairs[node], text) for node, text in blocks]
-        parsed.append(placed)
-        content = tuple(text for _, text in blocks)
-        if content not in different:
-            different.add(content)
-            for node, text in set(placed):
-                node.texts[text] += 1
-    constant = TEMPLATE_SHARE * len(different) if len(different) >= TEMPLATE_PAGES else len(pages) + 1
-    return ["\n\n".join(text for node, text in placed if node.texts[text] < constant) for placed in parsed]
+    page = F.array(F.lit(None).cast("bigint"))
+    counts = (
+        blocks.where(F.size("_texts") > 0)
+        .select("_host", F.xxhash64("_texts").alias("page"), F.explode(F.concat(page, F.array_distinct("_keys"))).alias("key"))
+        .groupBy("_host", "key")
+        .agg(F.count_distinct("page").alias("pages"))
+    )
+    shared = stored(counts.where("pages > 1"), "shared_blocks")
+    hosts = shared.where("key IS NULL").select("_host", F.col("pages").alias("all_pages"))
+    constant = shared.where("key IS NOT NULL").join(hosts, "_host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
+    # Stored before they are gathered, so that Spark may split a large host's share of the join.
+    return stored(constant.select("_host", "key"), "template_blocks").groupBy("_host").agg(F.collect_list("key").alias("_template"))
 
 
 def add_main_text(pages: DataFrame, html: str = "html", url: str = "url", column: str = "text") -> DataFrame:
     """Add each page's main text: its content blocks, joined by an empty line.
 
-    Pages are sorted by host, then by a hash, and aligned in groups of up to ``GROUP_PAGES`` neighbours,
-    so a host of any size is spread over tasks.  Character references are decoded, and white space inside
-    a block becomes one space.  A page without a host name is grouped with others like it.  A null or
+    A block that stays the same in its place from page to page of a host is template; what varies is
+    content.  Copies of a page count once, so that they cannot make their own text look like a template.
+    The count runs over all pages of the host, so the result depends neither on partitions nor on batches.
+    Where a host has nothing but slightly different versions of one page, what they share counts as template.
+
+    ``pages`` is read twice, for the counts and for the texts.  Character references are decoded, and
+    white space inside a block becomes one space.  Pages without a host name count as one host.  A null or
     empty page has an empty text.  An existing column named ``column`` is replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    rows = pages.drop(column).withColumn("_host", host).withColumn("_order", F.xxhash64(url, html))
-    rows = rows.repartitionByRange("_host", "_order").sortWithinPartitions("_host", "_order")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts: list[str] = []
-            hosts = enumerate(batch["_host"].to_pylist())
-            for _, group in groupby(hosts, key=lambda row: row[1]):
-                places = [place for place, _ in group]
-                for start in range(places[0], places[-1] + 1, GROUP_PAGES):
-                    size = min(GROUP_PAGES, places[-1] + 1 - start)
-                    texts += main_texts([page or "" for page in batch[html].slice(start, size).to_pylist()])
-            kept = batch.drop_columns([html, "_host", "_order"])
-            yield kept.append_column(column, pa.array(texts, pa.string()))
-
-    kept = rows.drop(html, "_host", "_order")
-    schema = kept.withColumn(column, F.lit("")).schema
-    return rows.mapInArrow(extract, schema)
+    rows = pages.drop(column).withColumn("_host", host)
+    templates = _templates(_add_blocks(rows.select("_host", html), html))
+    found = _add_blocks(rows, html).join(templates, "_host", "left")
+    content = F.filter("_texts", lambda text, i: F.coalesce(~F.array_contains("_template", F.col("_keys")[i]), F.lit(True)))
+    return found.withColumn(column, F.array_join(content, "\n\n")).drop("_host", "_keys", "_texts", "_template")

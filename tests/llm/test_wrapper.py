@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from batchlens.llm.wrapper import add_main_text, main_texts
+from batchlens.llm.wrapper import add_main_text
+
+
+def main_texts(spark, pages):
+    """Texts of pages of one host, spread over partitions."""
+    rows = [(i, f"http://site.example/{i}", html) for i, html in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(min(len(rows), 8))
+    return [row.text for row in sorted(add_main_text(table).collect(), key=lambda row: row.page_id)]
 
 
 @pytest.mark.parametrize(
@@ -18,18 +25,27 @@ from batchlens.llm.wrapper import add_main_text, main_texts
         ("", ""),
     ],
 )
-def test_single_pages(html, text):
-    assert main_texts([html]) == [text]
+def test_single_pages(spark, html, text):
+    assert main_texts(spark, [html]) == [text]
+
+
+@pytest.mark.parametrize("count", [2, 3, 8, 33])
+def test_blocks_that_stay_the_same_are_template(spark, count):
+    pages = [
+        f"<div class=page data-id={i}><p>Welcome to this site</p><h2>Title {i}</h2><p>Story number {i}</p><p>All rights reserved</p></div>"
+        for i in range(count)
+    ]
+    assert main_texts(spark, pages) == [f"Title {i}\n\nStory number {i}" for i in range(count)]
 
 
-def test_blocks_that_stay_the_same_are_template():
-    pages = [f"<div><p>Welcome to this site</p><h2>Title {i}</h2><p>Story number {i}</p><p>All rights reserved</p></div>" for i in range(8)]
-    assert main_texts(pages) == [f"Title {i}\n\nStory number {i}" for i in range(8)]
+def test_template_of_pages_with_many_copies(spark):
+    pages = ["<p>Welcome</p><h2>One</h2>"] * 70 + ["<p>Welcome</p><h2>Two</h2>", ""]
+    assert main_texts(spark, pages) == ["One"] * 70 + ["Two", ""]
 
 
-def test_copies_of_a_page_keep_their_text():
+def test_copies_of_a_page_keep_their_text(spark):
     page = "<article><h1>Same</h1><p>The same story everywhere</p></article>"
-    assert main_texts([page] * 20) == ["Same\n\nThe same story everywhere"] * 20
+    assert main_texts(spark, [page] * 20) == ["Same\n\nThe same story everywhere"] * 20
 
 
 def test_table_of_pages(spark):
