@@ -1,9 +1,10 @@
-"""Katz backoff scores of texts: discounted word pairs, then discounted words, then the unknown word.
+"""Katz backoff scores of texts: discounted runs of words, then ever shorter ones, then the unknown word.
 
 The corpus is cut into chunks of a few megabytes, whose words are numbered once.  A chunk asks for the
-corpus counts of its words, and then of its word pairs, in requests that are dealt to buckets by hash.
+corpus counts of its words, then of its word pairs, and so on, in requests that are dealt to buckets by hash.
 Each bucket adds up the counts of all chunks and answers every chunk in the order of its request.  So a
-word or pair travels once per chunk, not once per occurrence, and no task or driver holds the vocabulary.
+run of words travels once per chunk, not once per occurrence, and no task or driver holds the vocabulary.
+What follows a context that stands in one chunk only is counted there and does not travel at all.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from batchlens.llm.text import slices, split_words, translated, word_hashes
 #: Text per chunk, and tokens per bucket of counts.
 CHUNK_BYTES = 6 << 20
 BUCKET_TOKENS = 2 << 20
+#: Words in the longest runs that are counted.
+ORDER = 3
 #: Counts up to this one are discounted; larger ones are taken as reliable.
 RELIABLE = 5
 #: Chunk number of the rows that hold a bucket's totals.
@@ -116,6 +119,20 @@ def _add_up(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.bincount(place, counts, len(first)).astype(np.int64), first, place
 
 
+def _pack_alone(place: np.ndarray, requests: list[np.ndarray]) -> list[bytes]:
+    """For each request, which of its entries no other request has."""
+    alone = np.bincount(place)[place] == 1 if len(place) else np.zeros(0, bool)
+    return [pack(np.packbits(part)) for part in np.split(alone, np.cumsum([len(r) for r in requests])[:-1])]
+
+
+def _counts(answers: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Counts in the order of the buckets, and which entries stand in this chunk only."""
+    order = [int(i) for i in np.argsort(answers["bucket"].to_numpy())]
+    counts = [unpack(answers["counts"][i], kind) for i in order]
+    alone = [np.unpackbits(unpack(answers["alone"][i], np.uint8), count=len(c)) for i, c in zip(order, counts)]
+    return np.concatenate(counts).astype(np.int64), np.concatenate(alone).astype(bool)
+
+
 def _ask_words(buckets: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,157 +157,199 @@ def _count_words(table: pa.Table) -> pa.Table:
             "chunk": [*table["chunk"].to_pylist(), TOTALS],
             "bucket": [table["bucket"][0].as_py()] * (len(words) + 1),
             "counts": [pack(data) for data in [*answers, _totals(totals)]],
+            "alone": [*_pack_alone(place, words), None],
         }
     )
 
 
 @dataclass
-class Pairs:
-    """The word pairs of a chunk, in the order in which they are asked for."""
-
-    bucket: np.ndarray  # per pair
-    context: np.ndarray  # per pair, its first word
-    word: np.ndarray  # per pair, its second word
-    train: np.ndarray  # per pair, its count in the chunk's training texts
-    occurrence: np.ndarray  # per token, the pair that ends with it
+class Runs:
+    """The runs of so many words in a chunk; marks stand for the words before a text."""
+
+    occurrence: np.ndarray  # per token, the run that ends with it
+    hashes: np.ndarray  # per run
+    counts: np.ndarray  # per run, its count in all training texts
+    alone: np.ndarray  # per run, whether no other chunk needs what follows it
+    chance: np.ndarray  # per run, the probability of its last word after the others
+
+
+@dataclass
+class Request:
+    """The runs of a chunk that are one word longer, in the order in which they are asked for."""
+
+    bucket: np.ndarray  # per run; those that need no answer have none and come last
+    context: np.ndarray  # per run, all but its last word
+    word: np.ndarray  # per run, its last word
+    train: np.ndarray  # per run, its count in the chunk's training texts
+    shorter: np.ndarray  # per run, the probability of its last word after a context shorter by one
+    occurrence: np.ndarray  # per token, the run that ends with it
     part_bucket: np.ndarray  # per part of a context: its bucket
-    part_context: np.ndarray  # and its first word
-    hashes: np.ndarray  # of all words, the mark before the first word last
-    counts: np.ndarray  # corpus counts of all words, likewise
+    part_context: np.ndarray  # and the context
+    words: np.ndarray  # hashes of all words
+    hashes: np.ndarray  # of all contexts, the mark before the first word last
+    counts: np.ndarray  # corpus counts of all contexts, likewise
+    asked: int  # number of runs that are asked for
+
+
+def _single_words(chunk: pa.Table, answers: pa.Table, model: Words) -> Runs:
+    counts, alone = _counts(answers, np.int64)
+    token = unpack(chunk["tokens"][0], np.int32).astype(np.int64)
+    return Runs(token, unpack(chunk["words"][0], np.uint64), counts, alone, model.probability(counts))
 
 
-def _pairs(chunk: pa.Table, answers: pa.Table, buckets: int, tokens: int) -> Pairs:
-    """Pair up each token with the one before it.
+def _lengthen(chunk: pa.Table, single: Runs, runs: Runs, buckets: int, tokens: int) -> Request:
+    """Put each token after the run that ends before it.
 
     A context goes to the bucket of its hash.  One with more than its share of all tokens is split into
     parts by its next word, in neighbouring buckets, so no bucket holds all that follows a common word.
     """
-    order = np.argsort(answers["bucket"].to_numpy())
-    counts = np.concatenate([unpack(answers["counts"][int(i)], np.int64) for i in order])
-    hashes, token = unpack(chunk["words"][0], np.uint64), unpack(chunk["tokens"][0], np.int32).astype(np.int64)
     lengths = np.array(chunk["lengths"][0].as_py())
-    begin = len(hashes)
-    counts = np.r_[counts, counts[np.searchsorted(hashes, END)]]
-    hashes = np.r_[hashes, BEGIN]
-    before = np.r_[begin, token[:-1]]
+    words, begin = single.hashes, len(runs.hashes)
+    counts = np.r_[runs.counts, single.counts[np.searchsorted(words, END)]]
+    hashes = np.r_[runs.hashes, BEGIN]
+    before = np.r_[begin, runs.occurrence[:-1]]
     before[np.cumsum(lengths)[:-1]] = begin
-    code, occurrence = np.unique(before * begin + token, return_inverse=True)
-    context, word = code // begin, code % begin
+    code, first, occurrence = np.unique(before * len(words) + single.occurrence, return_index=True, return_inverse=True)
+    context, word = code // len(words), code % len(words)
     learned = np.repeat(np.array(chunk["train"][0].as_py(), bool), lengths)
     train = np.bincount(occurrence[learned], minlength=len(code)).astype(np.int32)
+    elsewhere = ~np.r_[runs.alone, False] & (counts > 0)
 
     parts = 1 + counts * buckets // max(tokens, 1)
     base = bucket_of(hashes * _ODD, buckets)
-    bucket = (base[context] + (hashes[word] >> np.uint64(20)).astype(np.int64) % parts[context]) % buckets
+    bucket = (base[context] + (words[word] >> np.uint64(20)).astype(np.int64) % parts[context]) % buckets
+    bucket[~elsewhere[context]] = buckets
     order = np.argsort(bucket, kind="stable")
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
-    own = np.unique(context)
+    own = np.unique(context[elsewhere[context]])
     part_context = np.repeat(own, np.minimum(parts[own], buckets))
     nth = np.arange(len(part_context)) - np.searchsorted(part_context, part_context)
     part_bucket = (base[part_context] + nth) % buckets
     by_bucket = np.lexsort((part_context, part_bucket))
-    return Pairs(
-        *(values[order] for values in (bucket, context, word, train)),
+    return Request(
+        *(values[order] for values in (bucket, context, word, train, runs.chance[runs.occurrence[first]])),
         rank[occurrence],
         part_bucket[by_bucket],
         part_context[by_bucket],
+        words,
         hashes,
         counts,
+        int((bucket < buckets).sum()),
     )
 
 
-def _ask_pairs(buckets: int, tokens: int):
-    schema = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), *[(c, pa.binary()) for c in PAIR_DATA]])
+def _weigh(request: Request, answers: pa.Table, factors: np.ndarray) -> Runs:
+    """The requested runs with their counts and probabilities."""
+    order = np.argsort(answers["bucket"].to_numpy())
+    n, context = len(request.hashes), request.context
+    # A context that was split got an answer from each part.
+    rare = np.concatenate([unpack(answers["rare"][int(i)], np.int32).reshape(RELIABLE, -1) for i in order], axis=1)
+    rare = np.array([np.bincount(request.part_context, own, n) for own in rare])
+    followers = np.concatenate([unpack(answers["followers"][int(i)], float) for i in order])
+    followers = np.bincount(request.part_context, followers, n)
+    own, train = context[request.asked :], request.train[request.asked :]
+    rare += [np.bincount(own[train == r], minlength=n) for r in range(1, RELIABLE + 1)]
+    followers += np.bincount(own[train > 0], request.shorter[request.asked :][train > 0], n)
+    seen, alone = _counts(answers, np.int32)
+    seen, alone = np.r_[seen, train], np.r_[alone, np.ones(len(train), bool)]
+
+    # What the discounts leave is shared by the words that never followed, in proportion to their probability
+    # after the shorter context.
+    count = np.maximum(request.counts, 1).astype(float)
+    left = (np.arange(1, RELIABLE + 1) * (1 - factors[1:-1])) @ rare / count
+    without = left <= 0
+    kept = np.where(without, count / (count + 1), 1.0)
+    left = np.where(without, 1 / (count + 1), left)
+    known = request.counts > 0
+    backoff = np.where(known, left / np.where(known, 1 - followers, 1.0), 1.0)
+    found = kept[context] * factors[np.minimum(seen, RELIABLE + 1)] * seen / count[context]
+    chance = np.where(seen > 0, found, backoff[context] * request.shorter)
+    hashes = (request.hashes[context] * _ODD ^ request.words[request.word]) * _ODD
+    return Runs(request.occurrence, hashes, seen, alone, chance)
+
+
+def _counted(chunk: pa.Table, answers: pa.Table, model: Words, factors: list[np.ndarray], buckets: int) -> tuple[Runs, Runs]:
+    """The chunk's single words and its longest runs that have been counted."""
+    lengths = answers["length"].to_numpy()
+    single = runs = _single_words(chunk, answers.filter(pa.array(lengths == 1)), model)
+    for length, own in enumerate(factors, 2):
+        request = _lengthen(chunk, single, runs, buckets, model.tokens)
+        runs = _weigh(request, answers.filter(pa.array(lengths == length)), own)
+    return single, runs
+
+
+RUN_DATA = ("contexts", "sizes", "high", "low", "train", "shorter", "settled")
+
+
+def _ask_runs(model: Words, factors: list[np.ndarray], buckets: int):
+    schema = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), *[(c, pa.binary()) for c in RUN_DATA]])
 
     def ask(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(chunk):
             return schema.empty_table()
-        pairs = _pairs(chunk, answers, buckets, tokens)
+        runs = _lengthen(chunk, *_counted(chunk, answers, model, factors, buckets), buckets, model.tokens)
         rows = []
-        edges = np.searchsorted(pairs.bucket, np.arange(buckets + 1))
-        part_edges = np.searchsorted(pairs.part_bucket, np.arange(buckets + 1))
+        edges = np.searchsorted(runs.bucket, np.arange(buckets + 1))
+        part_edges = np.searchsorted(runs.part_bucket, np.arange(buckets + 1))
         for b in range(buckets):
-            own, parts = slice(edges[b], edges[b + 1]), pairs.part_context[part_edges[b] : part_edges[b + 1]]
-            if len(parts):
-                sizes = np.diff(np.searchsorted(pairs.context[own], np.r_[parts, len(pairs.hashes)])).astype(np.int32)
-                word = pairs.hashes[pairs.word[own]]
+            own, parts = slice(edges[b], edges[b + 1]), runs.part_context[part_edges[b] : part_edges[b + 1]]
+            # The first bucket also gets the totals of the runs that nobody is asked for.
+            if len(parts) or b == 0:
+                sizes = np.diff(np.searchsorted(runs.context[own], np.r_[parts, len(runs.hashes)])).astype(np.int32)
+                word = runs.words[runs.word[own]]
                 high, low = (word >> np.uint64(32)).astype(np.uint32), (word >> np.uint64(16)).astype(np.uint16)
-                uses = pairs.counts[pairs.word[own]]
-                data = [pairs.hashes[parts], sizes, high, low, pairs.train[own], uses]
+                settled = _totals(runs.train[runs.asked :]) if b == 0 else np.zeros(0, np.int64)
+                data = [runs.hashes[parts], sizes, high, low, runs.train[own], runs.shorter[own], settled]
                 rows.append([b, chunk["chunk"][0].as_py(), *map(pack, data)])
         return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
 
     return ask
 
 
-PAIR_DATA = ("contexts", "sizes", "high", "low", "train", "uses")
-
-
-def _count_pairs(model: Words):
-    def count(table: pa.Table) -> pa.Table:
-        kinds = (np.uint64, np.int32, np.uint32, np.uint16, np.int32, np.int64)
-        parts = {c: [unpack(data, kind) for data in table[c]] for c, kind in zip(PAIR_DATA, kinds)}
-        contexts, sizes, high, low, train, uses = (np.concatenate(parts[c]) for c in PAIR_DATA)
-        _, place = np.unique(contexts, return_inverse=True)
-        word = high.astype(np.uint64) << np.uint64(16) | low
-        hashes = (np.repeat(contexts, sizes) * _ODD ^ word) * _ODD
-        totals, first, pair = _add_up(hashes, train)
-        context = np.repeat(place, sizes)[first]
-        n = place.max() + 1
-        rare = np.array([np.bincount(context[totals == r], minlength=n) for r in range(1, RELIABLE + 1)], np.int32)
-        seen = totals > 0
-        followers = np.bincount(context[seen], model.probability(uses[first[seen]]), n)
-        answers = np.split(totals[pair].astype(np.int32), np.cumsum([len(t) for t in parts["train"]])[:-1])
-        edges = np.cumsum([len(c) for c in parts["contexts"]])[:-1]
-        rare, followers = np.split(rare[:, place], edges, axis=1), np.split(followers[place], edges)
-        return pa.table(
-            {
-                "chunk": [*table["chunk"].to_pylist(), TOTALS],
-                "bucket": [table["bucket"][0].as_py()] * (len(answers) + 1),
-                "counts": [pack(data) for data in [*answers, _totals(totals)]],
-                "rare": [pack(data) for data in [*rare, np.zeros(0, np.int32)]],
-                "followers": [pack(data) for data in [*followers, np.zeros(0)]],
-            }
-        )
-
-    return count
+def _count_runs(table: pa.Table) -> pa.Table:
+    kinds = (np.uint64, np.int32, np.uint32, np.uint16, np.int32, float, np.int64)
+    parts = {c: [unpack(data, kind) for data in table[c]] for c, kind in zip(RUN_DATA, kinds)}
+    contexts, sizes, high, low, train, shorter, settled = (np.concatenate(parts[c]) for c in RUN_DATA)
+    names, place = np.unique(contexts, return_inverse=True)
+    word = high.astype(np.uint64) << np.uint64(16) | low
+    hashes = (np.repeat(contexts, sizes) * _ODD ^ word) * _ODD
+    totals, first, run = _add_up(hashes, train)
+    context = np.repeat(place, sizes)[first]
+    n = len(names)
+    rare = np.array([np.bincount(context[totals == r], minlength=n) for r in range(1, RELIABLE + 1)], np.int32)
+    seen = totals > 0
+    followers = np.bincount(context[seen], shorter[first[seen]], n)
+    answers = np.split(totals[run].astype(np.int32), np.cumsum([len(t) for t in parts["train"]])[:-1])
+    edges = np.cumsum([len(c) for c in parts["contexts"]])[:-1]
+    rare, followers = np.split(rare[:, place], edges, axis=1), np.split(followers[place], edges)
+    totals = _totals(totals)
+    return pa.table(
+        {
+            "chunk": [*table["chunk"].to_pylist(), TOTALS],
+            "bucket": [table["bucket"][0].as_py()] * (len(answers) + 1),
+            "counts": [pack(data) for data in [*answers, totals + settled.reshape(-1, len(totals)).sum(axis=0)]],
+            "alone": [*_pack_alone(run, parts["train"]), None],
+            "rare": [pack(data) for data in [*rare, np.zeros(0, np.int32)]],
+            "followers": [pack(data) for data in [*followers, np.zeros(0)]],
+        }
+    )
 
 
 SCORES = "id long, train boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def _score(model: Words, factors: np.ndarray, buckets: int):
+def _score(model: Words, factors: list[np.ndarray], buckets: int):
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(chunk):
             return pa.schema(_SCORE_FIELDS).empty_table()
-        by_pair = answers.filter(answers["rare"].is_valid())
-        pairs = _pairs(chunk, answers.filter(answers["rare"].is_null()), buckets, model.tokens)
-        order = np.argsort(by_pair["bucket"].to_numpy())
-        seen = np.concatenate([unpack(by_pair["counts"][int(i)], np.int32) for i in order])
-        rare = np.concatenate([unpack(by_pair["rare"][int(i)], np.int32).reshape(RELIABLE, -1) for i in order], axis=1)
-        n = len(pairs.hashes)
-        # A context that was split got an answer from each part.
-        rare = np.array([np.bincount(pairs.part_context, own, n) for own in rare])
-        followers = np.concatenate([unpack(by_pair["followers"][int(i)], float) for i in order])
-        followers = np.bincount(pairs.part_context, followers, n)
-
-        # What the discounts leave is shared by the words that never followed, in proportion to their own probability.
-        count = np.maximum(pairs.counts, 1).astype(float)
-        left = (np.arange(1, RELIABLE + 1) * (1 - factors[1:-1])) @ rare / count
-        without = left <= 0
-        kept = np.where(without, count / (count + 1), 1.0)
-        left = np.where(without, 1 / (count + 1), left)
-        backoff = np.where(pairs.counts > 0, left / (1 - followers), 1.0)
-        single = model.probability(pairs.counts[:-1])
-        paired = kept[pairs.context] * factors[np.minimum(seen, RELIABLE + 1)] * seen / count[pairs.context]
-        chance = np.log10(np.where(seen > 0, paired, backoff[pairs.context] * single[pairs.word]))
-
+        single, runs = _counted(chunk, answers, model, factors, buckets)
         lengths = np.array(chunk["lengths"][0].as_py())
         starts = np.cumsum(lengths) - lengths
-        counts = pairs.counts[unpack(chunk["tokens"][0], np.int32)]
+        counts = single.counts[single.occurrence]
         base = np.log10((counts + 1) / (model.tokens + model.types + 1))
-        columns = [np.add.reduceat(values, starts) for values in ((counts > 0).astype(np.int64), base, chance[pairs.occurrence])]
+        chance = np.log10(runs.chance)[runs.occurrence]
+        columns = [np.add.reduceat(values, starts) for values in ((counts > 0).astype(np.int64), base, chance)]
         columns = [chunk["ids"][0].values, chunk["train"][0].values, pa.array(lengths), *map(pa.array, columns)]
         return pa.table(columns, schema=pa.schema(_SCORE_FIELDS))
 
@@ -307,13 +366,13 @@ _SCORE_FIELDS = {
 }
 
 
-def backoff_scores(docs: DataFrame) -> DataFrame:
+def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Log10 probability of every text under a Katz backoff model learned from the rows marked ``train``.
 
     ``docs`` has ``id`` (long), ``text`` and ``train`` (boolean); the result has one row for each of its
     rows, with ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (from
     single words with one count added) and ``score``.  Tokens are words cut at ASCII white space after
-    lower-casing A-Z, and an end mark.  For every context the probabilities of all words, the unknown
+    lower-casing A-Z, and an end mark.  Each is judged by the ``order`` - 1 tokens before it.  For every context the probabilities of all words, the unknown
     word among them, add up to one.  A null text counts as an empty one, and a null ``train`` as false.
     Without training rows every token is unknown.
     """
@@ -325,20 +384,22 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
 
     request = "bucket long, chunk long, words binary, counts binary"
     asked = chunks.select("chunk", "words", "counts").mapInArrow(_ask_words(buckets), request)
-    answer = "chunk long, bucket long, counts binary"
+    answer = "chunk long, bucket long, counts binary, alone binary"
     words = stored(asked.groupBy("bucket").applyInArrow(_count_words, answer), "backoff_words")
     totals = _sum_totals(words)
     model = Words(int(totals[0]), int(totals[1]), tuple(totals[2:].tolist()))
 
     texts = chunks.drop("counts", "ids").groupBy("chunk")
-    asked = texts.cogroup(words.groupBy("chunk")).applyInArrow(
-        _ask_pairs(buckets, model.tokens), "bucket long, chunk long, " + ", ".join(f"{c} binary" for c in PAIR_DATA)
-    )
-    pairs = stored(asked.groupBy("bucket").applyInArrow(_count_pairs(model), answer + ", rare binary, followers binary"), "backoff_pairs")
-    factors = discounts(_sum_totals(pairs)[2:])
-
-    answers = pairs.unionByName(words, allowMissingColumns=True).groupBy("chunk")
-    scored = chunks.drop("counts").groupBy("chunk").cogroup(answers).applyInArrow(_score(model, factors, buckets), SCORES)
+    request = "bucket long, chunk long, " + ", ".join(f"{c} binary" for c in RUN_DATA)
+    answers, factors = words.withColumn("length", F.lit(1)), []
+    for length in range(2, order + 1):
+        asked = texts.cogroup(answers.groupBy("chunk")).applyInArrow(_ask_runs(model, list(factors), buckets), request)
+        counted = asked.groupBy("bucket").applyInArrow(_count_runs, answer + ", rare binary, followers binary")
+        counted = stored(counted, f"backoff_runs_{length}")
+        factors.append(discounts(_sum_totals(counted)[2:]))
+        answers = answers.unionByName(counted.withColumn("length", F.lit(length)), allowMissingColumns=True)
+
+    scored = chunks.drop("counts").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_score(model, factors, buckets), SCORES)
     return scored.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
