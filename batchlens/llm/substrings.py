@@ -2,7 +2,9 @@
 
 Every match of ``LENGTH`` bytes holds an anchor: a stretch of ``GRAM`` bytes whose hash is the smallest
 among its neighbours, which depends on the match alone.  Anchors that stand in one place only are dropped.
-For the others the bytes around them are gathered by bucket, as many short strings of equal length.  Their
+For the others the bytes around them are gathered by bucket, as many short strings of equal length.  Around a
+frequent anchor each match is a string of its own and goes to the bucket of its own hash, so that no bucket
+gets all that surrounds a common phrase.  The strings'
 suffixes are put in order one column at a time, from the last to the first, each round inserting one
 symbol of every string and updating the common prefixes of neighbours.
 """
@@ -33,6 +35,8 @@ CONTEXT = 2 * LENGTH - GRAM
 CHUNK_BYTES = 2 << 20
 BUCKET_BYTES = 6 << 20
 ANCHOR_BYTES = 1 << 18
+#: Anchors that stand in more places than this are frequent.
+FREQUENT = 1 << 12
 #: Id that stands for a null one: no document comes before or after it.
 NO_ID = np.iinfo(np.int64).max
 
@@ -133,13 +137,13 @@ def _per_bucket(buckets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _ask_anchors(buckets: int):
-    """Each chunk's distinct anchors, with whether several of its documents have them, and its texts' digests."""
+    """Each chunk's distinct anchors, with their number and whether several of its documents have them, and its texts' digests."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 chunk = Chunk.read(batch, row)
-                grams, several = _distinct_anchors(chunk)
+                grams, several, uses = _distinct_anchors(chunk)
                 digests = chunk.digests()
                 edges = np.searchsorted(bucket_of(grams, buckets), np.arange(buckets + 1))
                 order, text_edges = _per_bucket(bucket_of(digests[:, 0], buckets), buckets)
@@ -148,43 +152,50 @@ def _ask_anchors(buckets: int):
                     own, texts = slice(edges[b], edges[b + 1]), order[text_edges[b] : text_edges[b + 1]]
                     # Within a bucket 40 bits tell the anchors apart; a mix-up only costs a needless comparison.
                     step = np.diff(grams[own] >> np.uint64(24), prepend=np.uint64(0))
-                    data = [step, np.packbits(several[own]), digests[texts], chunk.ids[texts]]
+                    data = [step, np.packbits(several[own]), uses[own], digests[texts], chunk.ids[texts]]
                     rows.append([b, chunk.number, *map(pack, data)])
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ANCHOR_COLUMNS)
 
     return ask
 
 
-ANCHOR_COLUMNS = ["bucket", "chunk", "grams", "several", "digests", "ids"]
+ANCHOR_COLUMNS = ["bucket", "chunk", "grams", "several", "uses", "digests", "ids"]
 
 
-def _distinct_anchors(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_anchors(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     positions, hashes = anchors(chunk.data, chunk.lengths)
     owner = np.searchsorted(chunk.starts, positions, side="right") - 1
     order = np.argsort(hashes, kind="stable")
     hashes, owner = hashes[order], owner[order]
     first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)])
     if not len(first):
-        return hashes, np.zeros(0, bool)
-    return hashes[first], np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
-
-
-def _find_shared(table: pa.Table) -> pa.Table:
-    """For each chunk, which of its anchors stand in other documents too, and the first id with each text."""
-    grams = [np.cumsum(unpack(data, np.uint64)) for data in table["grams"]]
-    several = [np.unpackbits(unpack(data, np.uint8), count=len(g)) for data, g in zip(table["several"], grams)]
-    _, place, times = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-    shared = times > 1
-    shared |= np.bincount(place, np.concatenate(several), len(times)) > 0
-    digests = [unpack(data, np.uint64).reshape(-1, 2) for data in table["digests"]]
-    every = np.concatenate(digests)
-    _, text = np.unique(every.view([("a", np.uint64), ("b", np.uint64)]).ravel(), return_inverse=True)
-    first = np.full(len(every), NO_ID)
-    np.minimum.at(first, text, np.concatenate([unpack(data, np.int64) for data in table["ids"]]))
-    shared = np.split(shared[place], np.cumsum([len(g) for g in grams])[:-1])
-    first = np.split(first[text], np.cumsum([len(d) for d in digests])[:-1])
-    packed = {"shared": [pack(np.packbits(s)) for s in shared], "first": [pack(f) for f in first]}
-    return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], **packed})
+        return hashes, np.zeros(0, bool), np.zeros(0, np.int32)
+    several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
+    return hashes[first], several, np.diff(np.r_[first, len(hashes)]).astype(np.int32)
+
+
+def _find_shared(frequent: int):
+    """For each chunk, which of its anchors stand in other documents too or are frequent, and the first id with each text."""
+
+    def find(table: pa.Table) -> pa.Table:
+        grams = [np.cumsum(unpack(data, np.uint64)) for data in table["grams"]]
+        several = [np.unpackbits(unpack(data, np.uint8), count=len(g)) for data, g in zip(table["several"], grams)]
+        _, place, times = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+        shared = times > 1
+        shared |= np.bincount(place, np.concatenate(several), len(times)) > 0
+        often = np.bincount(place, np.concatenate([unpack(data, np.int32) for data in table["uses"]]), len(times)) > frequent
+        digests = [unpack(data, np.uint64).reshape(-1, 2) for data in table["digests"]]
+        every = np.concatenate(digests)
+        _, text = np.unique(every.view([("a", np.uint64), ("b", np.uint64)]).ravel(), return_inverse=True)
+        first = np.full(len(every), NO_ID)
+        np.minimum.at(first, text, np.concatenate([unpack(data, np.int64) for data in table["ids"]]))
+        shared, often = (np.split(flags[place], np.cumsum([len(g) for g in grams])[:-1]) for flags in (shared, often))
+        first = np.split(first[text], np.cumsum([len(d) for d in digests])[:-1])
+        packed = {name: [pack(np.packbits(f)) for f in flags] for name, flags in (("shared", shared), ("often", often))}
+        packed["first"] = [pack(f) for f in first]
+        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], **packed})
+
+    return find
 
 
 @dataclass
@@ -208,9 +219,12 @@ def _contexts(chunk: Chunk, shared: pa.Table, buckets: int) -> tuple[Contexts, n
     Whole copies are left out: what they hold, the first of them holds too.
     """
     rows = [int(i) for i in np.argsort(shared["bucket"].to_numpy())]
-    grams, _ = _distinct_anchors(chunk)
+    grams, _, _ = _distinct_anchors(chunk)
     sizes = np.diff(np.searchsorted(bucket_of(grams, buckets), np.arange(buckets + 1)))
-    flags = [np.unpackbits(unpack(shared["shared"][i], np.uint8), count=n) for i, n in zip(rows, sizes)]
+    flags, often = (
+        np.concatenate([np.unpackbits(unpack(shared[name][i], np.uint8), count=n) for i, n in zip(rows, sizes)]).astype(bool)
+        for name in ("shared", "often")
+    )
     order, _ = _per_bucket(bucket_of(chunk.digests()[:, 0], buckets), buckets)
     first = np.empty(len(order), np.int64)
     first[order] = np.concatenate([unpack(shared["first"][i], np.int64) for i in rows])
@@ -218,17 +232,33 @@ def _contexts(chunk: Chunk, shared: pa.Table, buckets: int) -> tuple[Contexts, n
 
     position, gram = anchors(chunk.data, chunk.lengths)
     owner = np.searchsorted(chunk.starts, position, side="right") - 1
-    wanted = np.concatenate(flags).astype(bool)[np.searchsorted(grams, gram)] & ~copied[owner]
+    wanted = flags[np.searchsorted(grams, gram)] & ~copied[owner]
     position, gram, owner = position[wanted], gram[wanted], owner[wanted]
     before, after = position - chunk.starts[owner], chunk.starts[owner] + chunk.lengths[owner] - position
     low, high = np.maximum(STARTS - 1 - before, 0), np.minimum(STARTS - 1, after + STARTS - 1 - LENGTH)
+
+    often = often[np.searchsorted(grams, gram)]
+    around = often & (low <= high)
+    first, last = (position[around] - (STARTS - 1) + side[around] for side in (low, high))
+    edges = np.bincount(first, minlength=len(chunk.data) + 1) - np.bincount(last + 1, minlength=len(chunk.data) + 1)
+    matches = np.flatnonzero(np.cumsum(edges) > 0)
+    position, gram, owner, low, high = (values[~often] for values in (position, gram, owner, low, high))
+    whole = len(position)
+    # The string of a single match starts with it and has no other.
+    position = np.r_[position, matches + STARTS - 1]
+    owner = np.r_[owner, np.searchsorted(chunk.starts, matches, side="right") - 1]
+    low, high = (np.r_[values, np.zeros(len(matches), np.int64)] for values in (low, high))
+
     padded = np.r_[np.zeros(STARTS, np.uint8), chunk.data, np.zeros(LENGTH, np.uint8)]
     # Bytes beyond the text are other documents' or 0; matches that reach them are not valid and never compared.
     symbols = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[position + 1]
+    symbols[whole:, LENGTH:] = 0
     digest = (low * STARTS + high).astype(np.uint64)
+    digest[whole:] = STARTS * STARTS
     for word in np.ascontiguousarray(symbols).view(np.uint32).T:
         digest = (digest ^ word) * _ODD
         digest ^= digest >> np.uint64(29)
+    gram = np.r_[gram, digest[whole:]]
     _, one, place = np.unique(digest, return_index=True, return_inverse=True)
     smallest = np.full(len(one), NO_ID)
     np.minimum.at(smallest, place, chunk.ids[owner])
@@ -345,9 +375,9 @@ def remove_repeated_passages(docs: DataFrame, keep_text: bool = False) -> DataFr
     chunks = stored_by(texts.mapInArrow(_chunks, "chunk long, ids binary, lengths binary, text binary"), "passage_chunks", "chunk")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
-    asked = chunks.mapInArrow(_ask_anchors(buckets), "bucket long, chunk long, grams binary, several binary, digests binary, ids binary")
+    asked = chunks.mapInArrow(_ask_anchors(buckets), "bucket long, chunk long, grams binary, several binary, uses binary, digests binary, ids binary")
     answer = "chunk long, bucket long, "
-    shared = stored(asked.groupBy("bucket").applyInArrow(_find_shared, answer + "shared binary, first binary"), "passage_anchors")
+    shared = stored(asked.groupBy("bucket").applyInArrow(_find_shared(FREQUENT), answer + "shared binary, often binary, first binary"), "passage_anchors")
     contexts = chunks.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
         _ask_contexts(buckets), "bucket long, chunk long, symbols binary, low binary, high binary, ids binary"
     )

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from batchlens.llm import substrings
-from batchlens.llm.substrings import LENGTH, remove_repeated_passages
+from batchlens.llm.packed import unpack
+from batchlens.llm.substrings import LENGTH, STARTS, remove_repeated_passages
 
 
 def _expected(rows):
@@ -31,9 +34,10 @@ def _found(docs):
     return sorted((str(r.id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_passages(docs, keep_text=True).collect())
 
 
-@pytest.mark.parametrize("bucket_bytes", [1 << 24, 4000])
-def test_passages_equal_brute_force(spark, monkeypatch, bucket_bytes):
+@pytest.mark.parametrize(("bucket_bytes", "frequent"), [(1 << 24, 1 << 12), (4000, 1 << 12), (4000, 8), (4000, 0)])
+def test_passages_equal_brute_force(spark, monkeypatch, bucket_bytes, frequent):
     monkeypatch.setattr(substrings, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(substrings, "FREQUENT", frequent)
     choose = random.Random(2)
     pool = ["".join(choose.choices("ab ü", k=choose.randrange(20, 200))) for _ in range(12)] + ["ab" * 60, "x" * 70]
     rows = []
@@ -44,6 +48,21 @@ def test_passages_equal_brute_force(spark, monkeypatch, bucket_bytes):
     assert _found(spark.createDataFrame(rows, "id long, text string").repartition(4)) == _expected(rows)
 
 
+def test_surroundings_of_a_common_phrase_are_spread(spark, monkeypatch):
+    tables, keep = {}, substrings.stored
+    monkeypatch.setattr(substrings, "stored", lambda df, name: tables.setdefault(name, keep(df, name)))
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 3000)
+    monkeypatch.setattr(substrings, "FREQUENT", 50)
+    choose = random.Random(3)
+    around = ["".join(choose.choices("abcdefgh ", k=40)) for _ in range(400)]
+    rows = [(i, f"{a}all of this stands in every document{b}") for i, (a, b) in enumerate(zip(around[::2], around[1::2]))]
+    assert _found(spark.createDataFrame(rows, "id long, text string")) == _expected(rows)
+    strings = Counter()
+    for row in tables["passage_holders"].collect():
+        strings[row.bucket] += len(unpack(bytes(row.holders), np.int64)) // STARTS
+    assert max(strings.values()) < 0.2 * strings.total()
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     rows = [(1, "q" * 60), (1, "q" * 60), (2, None), (3, ""), (None, "q" * 60), (4, "q" * 49), (5, "q" * 200_000)]
     found = _found(spark.createDataFrame(rows, "id long, text string"))
