@@ -11,11 +11,13 @@ from batchlens.llm.contamination import add_contamination
 from batchlens.llm.language import add_language, train_language_model
 from batchlens.llm.mixing import mix_sources
 from batchlens.llm.quality import add_quality, sample_labels, train_quality_model
+from batchlens.llm.ranking import build_index, rank_documents
 from batchlens.llm.repetition import add_repetition_verdict
 from batchlens.llm.sharding import shard_by_bytes
 from batchlens.llm.simhash import add_fingerprint, near_duplicate_groups
 from batchlens.llm.stored import stored
 from batchlens.llm.substrings import remove_repeated_passages
+from batchlens.llm.topk import top_inner_products
 from batchlens.llm.wrapper import add_main_text
 
 #: Relative weights handed to the sources in name order, again and again.
@@ -24,6 +26,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_REPEATS = 2
 SHARDS = 16
+#: Steps that a vector's components are rounded down to, for exact scores.
+VECTOR_STEPS = 1024
 #: Lowest quality score that counts as good.
 QUALITY_CUT = 0.3
 
@@ -140,3 +144,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.col("kept").cast("string").alias("kept_sha256")
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others, in whole steps."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    finite = "forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
+    steps = F.transform("vector", lambda x: F.floor(x * VECTOR_STEPS))
+    rows = rows.where(finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    best = top_inner_products(rows, rows.where("id % 100 = 0"))
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(F.col("doc_id").alias("id"), "text")
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet").select("item_id", "text").distinct()
+    items = stored(items.withColumn("query", F.monotonically_increasing_id()), "search_items")
+    found = rank_documents(build_index(docs), items)
+    return found.join(items, "query").select("item_id", "rank", F.col("id").alias("doc_id"), "score")
