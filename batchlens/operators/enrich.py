@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STRATEGIES = ("auto", "broadcast", "merge")
+STRATEGIES = ("auto", "broadcast", "merge", "broadcast_or_merge")
 
 # Largest dimension, in rows, that a "broadcast" lookup ships to every task; a larger one is refused.
 MAX_BROADCAST_ROWS = 100_000
@@ -37,10 +37,13 @@ def lookup(
     * ``broadcast``: the dimension is sent whole to every task so the fact side is never shuffled.
       One of more than ``max_broadcast_rows`` rows raises an error; ``auto`` and ``merge`` take any size.
     * ``merge``: both sides are hinted, so both are shuffled and sorted on the key (sort-merge join).
+    * ``broadcast_or_merge``: ``broadcast`` for a dimension within the limit, ``merge`` for a larger one.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; use one of {STRATEGIES}")
-    if strategy == "broadcast" and not fits_broadcast(dim, max_broadcast_rows):
+    if strategy == "broadcast_or_merge":
+        strategy = "broadcast" if fits_broadcast(dim, max_broadcast_rows) else "merge"
+    elif strategy == "broadcast" and not fits_broadcast(dim, max_broadcast_rows):
         raise ValueError(f"lookup has over {max_broadcast_rows} rows; use the auto or merge strategy instead of broadcast")
     left, right = fact, dim
     if strategy == "broadcast":

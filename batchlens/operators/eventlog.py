@@ -306,13 +306,12 @@ def application_summary(lines: DataFrame) -> DataFrame:
 def line_check(lines: DataFrame) -> DataFrame:
     """Per log file: rows, distinct lines, repeated rows, malformed lines, first and last event names.
 
-    Rows are first reduced to one per (file, line) with their copy count, then summarized per file.
-    Only the ``Event`` field is parsed.
+    Rows are first reduced to one per (file, line) with their copy count, then summarized per file.  A line
+    delivered both cut off and whole is one valid line.  Only the ``Event`` field is parsed.
     """
-    parsed = parse_lines(lines, ())
-    per_line = parsed.groupBy(
-        "log_path", "line_no", F.col("is_event").alias("_valid"), F.col("e.Event").alias("_event")
-    ).agg(F.count(F.lit(1)).alias("_copies"))
+    per_line = parse_lines(lines, ()).groupBy("log_path", "line_no").agg(
+        F.count(F.lit(1)).alias("_copies"), F.max("is_event").alias("_valid"), F.max("e.Event").alias("_event")
+    )
     valid = F.col("_valid")
     agg = per_line.groupBy("log_path").agg(
         F.sum("_copies").alias("rows"),

@@ -27,7 +27,7 @@ def benchmark_session(
     ledger = ledger or f"{work}/run_ledger"
     trips, zones = tables.trips(spark, data_dir), tables.zones(spark, data_dir)
     prepared = trips.select(*PREPARED_COLUMNS)
-    by_month = summarize.monthly_zone_performance(trips, zones, "auto").repartition("trip_month")
+    by_month = summarize.monthly_zone_performance(trips, zones, "broadcast_or_merge").repartition("trip_month")
     writes = [
         ("main_pipeline", "baseline", summarize.daily_zone_performance(trips, zones), ()),
         ("main_pipeline", "optimized", by_month, ("trip_month",)),

@@ -66,17 +66,17 @@ def publish_daily_zone_performance(
 
 
 def publish_monthly_zone_performance(
-    trips: DataFrame, zones: DataFrame, target: str, ledger_path: str | None = None
+    trips: DataFrame, zones: DataFrame, target: str, ledger_path: str | None = None, strategy: str = "broadcast_or_merge"
 ) -> DataFrame:
     """Monthly-keyed zone performance, written with one folder per ``trip_month``.
 
-    The zone lookup is broadcast after a size check, so trips are not shuffled for the join.  Rows
-    are clustered by month before the write so each month folder is written by a single task; the
-    aggregated table is small (days x zones), so one task per month stays cheap.  The whole target
-    is replaced, so months absent from the input disappear.
+    The zone lookup is broadcast if its size allows, so trips are not shuffled for the join; ``strategy``
+    chooses another join (see ``enrich.lookup``).  Rows are clustered by month before the write so each month
+    folder is written by a single task; the aggregated table is small (days x zones), so one task per month
+    stays cheap.  The whole target is replaced, so months absent from the input disappear.
     """
     spark = trips.sparkSession
-    result = summarize.monthly_zone_performance(trips, zones, "broadcast").repartition("trip_month")
+    result = summarize.monthly_zone_performance(trips, zones, strategy).repartition("trip_month")
     timed_write(result, target, "daily_zone", "optimized", ledger_path, partition_by=("trip_month",))
     return read_back(spark, target, MONTHLY_COLUMNS, MONTHLY_SCHEMA)
 
@@ -159,11 +159,11 @@ def daily_zone_performance(spark: SparkSession, data_dir: str, trips_pattern: st
     return read_back(spark, target, DAILY_COLUMNS, record.schema)
 
 
-def monthly_zone_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_zone_performance(spark: SparkSession, data_dir: str, strategy: str = "broadcast_or_merge") -> DataFrame:
     """Publish the month-partitioned daily zone performance of a data folder; return it read back."""
     work = new_work_dir(spark, "monthly_zone_performance")
     return publish_monthly_zone_performance(
-        tables.trips(spark, data_dir), tables.zones(spark, data_dir), f"{work}/table", shared_ledger(spark)
+        tables.trips(spark, data_dir), tables.zones(spark, data_dir), f"{work}/table", shared_ledger(spark), strategy
     )
 
 

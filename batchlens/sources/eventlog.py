@@ -80,6 +80,8 @@ EVENT_SCHEMA = _struct(
     ("accumUpdates", T.ArrayType(T.ArrayType(_L))),
 )
 
+_LINE_END = "end of the log line"
+
 LOG_LINE_SCHEMA = _struct(("log_path", _S), ("line_no", _L), ("line", _S))
 
 
@@ -127,9 +129,12 @@ def parse_lines(lines: DataFrame, fields: Iterable[str] | None = None) -> DataFr
     object with an ``Event`` field) and ``is_event``.  Parsing only the top-level fields a job reads
     keeps long values, such as plan texts, from being materialized for every line.
     """
-    # As the only element of an array, an object may not be followed by anything else on its line.
-    parsed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(event_schema(fields)), {"mode": "PERMISSIVE"})
-    e = F.get(F.get(F.filter(F.array(parsed), lambda found: F.size(found) == 1), F.lit(0)), F.lit(0))
+    # Spark's parser ignores what follows a complete value.  So the line is put into an array before an end
+    # mark: the mark comes second only if the line is one whole object and nothing else.
+    marked = F.concat(F.lit("["), "line", F.lit(f',{{"Event":"{_LINE_END}"}}]'))
+    parsed = F.from_json(marked, T.ArrayType(event_schema(fields)), {"mode": "PERMISSIVE"})
+    whole = F.filter(F.array(parsed), lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))["Event"] == _LINE_END))
+    e = F.get(F.get(whole, F.lit(0)), F.lit(0))
     return (
         lines.withColumn("e", e)
         .withColumn("event", F.substring_index(F.col("e.Event"), ".", -1))

@@ -107,3 +107,17 @@ def test_stage_metrics_retries_and_skew(spark):
     skew = {r.stage_id: r for r in ops.task_skew(ops.task_ends(df)).collect()}
     assert (skew[0].tasks, skew[0].median_task_ms, skew[0].max_task_ms, skew[0].slowest_task_id, skew[0].slowest_host) == (4, 30, 100, 2, "h1")
     assert 1 not in skew
+
+
+def test_lines_with_text_after_the_event_are_not_events(spark):
+    event = '{"Event":"SparkListenerLogStart"}'
+    bad = [event + tail for tail in ("]", "] junk", "}", "} junk", ",", " junk", "," + event, "]}")] + ["[" + event + "]", "", "1", event[:-1]]
+    rows = [(path(1), n, line) for n, line in enumerate([event, f" {event} ", *bad])]
+    assert {r.line_no for r in ops.malformed_lines(lines_df(spark, rows)).collect()} == set(range(2, len(rows)))
+
+
+def test_a_line_delivered_cut_off_and_whole_is_one_valid_line(spark):
+    event = '{"Event":"SparkListenerLogStart"}'
+    check = ops.line_check(lines_df(spark, [(path(1), 1, event[:9]), (path(1), 1, event), (path(1), 2, event[:5])])).first()
+    assert (check.rows, check.lines, check.repeated_rows, check.malformed_lines) == (3, 2, 1, 1)
+    assert check.first_event == check.last_event == "SparkListenerLogStart"

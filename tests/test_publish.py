@@ -6,6 +6,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from batchlens.operators import summarize
+from batchlens.operators.enrich import MAX_BROADCAST_ROWS
 from batchlens.plans import tables
 from batchlens.plans import trips as trip_jobs
 from batchlens.sources.ledger import read_ledger_csv
@@ -55,3 +57,17 @@ def test_daily_publish_records_the_run(spark, sf01, tmp_path):
     files = len([p for p in Path(target).glob("*.parquet")])
     assert (record.experiment, record.variant, int(record.output_files)) == ("daily_zone", "baseline", files)
     assert float(record.elapsed_sec) > 0 and record.run_ts_utc.endswith("+00:00")
+
+
+def test_publish_with_a_lookup_too_large_to_broadcast(spark, sf01, tmp_path):
+    trips, zones = tables.trips(spark, sf01), tables.zones(spark, sf01)
+    more = spark.range(1000, 1000 + MAX_BROADCAST_ROWS).selectExpr("int(id) AS LocationID", "'x' AS Borough", "'x' AS Zone", "'x' AS service_zone")
+    large = zones.unionByName(more)
+    plan = summarize.monthly_zone_performance(trips, large, "broadcast_or_merge")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    published = [
+        trip_jobs.publish_monthly_zone_performance(trips, dim, str(tmp_path / name), strategy=strategy)
+        for name, dim, strategy in (("small", zones, "broadcast"), ("large", large, "broadcast_or_merge"), ("auto", large, "auto"))
+    ]
+    counts = [sorted(map(str, p.select("trip_date", "Borough", "Zone", "trip_count").collect())) for p in published]
+    assert counts[0] == counts[1] == counts[2]
