@@ -2,6 +2,8 @@
 
     spark-submit --py-files batchlens.zip batchlens/__main__.py monthly_zone_performance /lake/tables --out /lake/out/monthly
     python -m batchlens prepared_trips_small_files /lake/tables --set files=400 --out /lake/out/small
+    python -m batchlens compact_folder /lake/curated/daily_zone_performance
+    python -m batchlens log_folder_stage_metrics /lake/eventlogs --out /lake/out/stages
     python -m batchlens --list
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master, memory and
@@ -14,10 +16,10 @@ import argparse
 import inspect
 import sys
 
-from batchlens.plans import eventlog, layout, ledger, profiles, session, trips
+from batchlens.plans import eventlog, folders, layout, ledger, profiles, session, trips
 from batchlens.sources.tables import write_table
 
-JOB_MODULES = (trips, profiles, layout, eventlog, ledger, session)
+JOB_MODULES = (trips, profiles, layout, eventlog, ledger, session, folders)
 
 
 def jobs() -> dict:

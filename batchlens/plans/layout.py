@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import layout
+from batchlens.operators.compaction import plan_compaction
 from batchlens.plans import tables
 from batchlens.plans.publish import read_back, timed_write
 from batchlens.plans.reports import save_report
@@ -79,3 +80,8 @@ def uncommitted_temp_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def small_file_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folders of the lake listing where compacting small Parquet files would remove files."""
     return layout.small_file_folders(tables.table(spark, data_dir, "storage_files"))
+
+
+def small_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which small Parquet files of the lake listing to merge into which output (``compact_folder`` merges them)."""
+    return plan_compaction(tables.table(spark, data_dir, "storage_files"))

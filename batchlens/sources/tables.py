@@ -123,3 +123,22 @@ def count_data_files(spark: SparkSession, path: str) -> int:
 def id_range(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:
     """Consecutive ids ``0 .. n-1`` in column ``id``, generated on the executors (cluster smoke checks)."""
     return spark.range(0, n, 1, partitions)
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file, making the target's folder; a file already moved is left where it is."""
+    system, source_path = _hadoop_path(spark, source)
+    target_path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    if not system.exists(source_path):
+        if not system.exists(target_path):
+            raise FileNotFoundError(f"neither {source} nor {target} exists")
+        return
+    system.mkdirs(target_path.getParent())
+    if not system.rename(source_path, target_path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder, sorted; none if it is missing."""
+    system, qualified = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in system.listStatus(qualified)) if system.exists(qualified) else []
