@@ -101,10 +101,14 @@ def run_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
+def warm_runs(ledger: DataFrame) -> DataFrame:
+    """Every valid run but the first of its series."""
+    return _split_first(timed_runs(ledger))[1]
+
+
 def variant_comparison(ledger: DataFrame) -> DataFrame:
     """Per (experiment, variant) with warm runs: their count, lower median and ratio to the fastest variant."""
-    _, later = _split_first(timed_runs(ledger))
-    per_variant = later.groupBy("experiment", "variant").agg(
+    per_variant = warm_runs(ledger).groupBy("experiment", "variant").agg(
         F.count(F.lit(1)).alias("warm_runs"), lower_median("elapsed").cast("double").alias("median_sec")
     )
     fastest = F.min("median_sec").over(Window.partitionBy("experiment"))

@@ -184,3 +184,38 @@ def changed_performance(old: DataFrame, new: DataFrame) -> DataFrame:
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(changed, "changed")
     values = [F.col(f"{v}.{m}").alias(f"{v}_{m}") for m in ("trip_count", "total_revenue") for v in ("old", "new")]
     return both.select(*DAILY_KEYS, change.alias("change"), *values).where("change IS NOT NULL")
+
+
+def unusual_zone_days(daily: DataFrame, days: int = 28, times: int = 5) -> DataFrame:
+    """Zones and dates with far more or fewer trips than in the ``days`` days before.
+
+    ``daily`` is the daily zone performance.  A date is judged when it and all ``days`` days before it occur
+    there, for whatever zone, and with it every zone that has trips in that time; a day without a row counts
+    as 0 trips.  ``baseline`` is the lower median of the days before, ``spread`` the lower median of their
+    distances from it.  A day is unusual when it is off by more than ``times`` the spread, which counts as 1
+    at least.
+
+    Each daily row is handed on to the dates that it matters for, so a group holds one zone's counts for one
+    date, ``days`` + 1 at most.
+    """
+    key = ["Borough", "Zone"]
+    dates = daily.select("trip_date").distinct()
+    judged = F.lag("trip_date", days).over(W.orderBy("trip_date")) == F.date_sub("trip_date", days)
+    judged = dates.withColumn("_judged", judged).where("_judged").select("trip_date")
+
+    later = F.explode(F.sequence(F.lit(0), F.lit(days)))
+    counts = daily.select(*key, F.col("trip_date").alias("_day"), "trip_count", later.alias("_later"))
+    counts = counts.withColumn("trip_date", F.date_add("_day", F.col("_later"))).join(judged, "trip_date")
+    counts = counts.groupBy("trip_date", *key).agg(
+        F.coalesce(F.sum(F.when(F.col("_later") == 0, F.col("trip_count"))), F.lit(0)).alias("trip_count"),
+        F.collect_list(F.when(F.col("_later") > 0, F.col("trip_count"))).alias("_before"),
+    )
+
+    def median(values):
+        return F.get(F.array_sort(values), F.lit((days - 1) // 2))
+
+    filled = F.concat("_before", F.array_repeat(F.lit(0).cast("long"), F.lit(days) - F.size("_before")))
+    counts = counts.withColumn("_before", filled).withColumn("baseline", median(F.col("_before")))
+    counts = counts.withColumn("spread", median(F.transform("_before", lambda n: F.abs(n - F.col("baseline")))))
+    off = F.abs(F.col("trip_count") - F.col("baseline")) > times * F.greatest("spread", F.lit(1))
+    return counts.where(off).select("trip_date", *key, "trip_count", "baseline", "spread")

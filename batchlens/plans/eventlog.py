@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchlens.operators import broadcasts
+from batchlens.operators import broadcasts, concurrency
 from batchlens.operators import eventlog as ops
 from batchlens.plans import tables
 from batchlens.plans.publish import read_back, timed_write
@@ -115,3 +115,8 @@ def optimization_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def broadcast_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per broadcast of each SQL execution's final plan: estimated and actual size beside the size limit."""
     return broadcasts.broadcast_sizes(tables.table(spark, data_dir, "plan_event_log"))
+
+
+def application_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete application: the most tasks running at once, and the time in which none ran."""
+    return concurrency.application_concurrency(_log_lines(spark, data_dir))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import layout
+from batchlens.operators.clustering import cluster_by_two
 from batchlens.operators.compaction import plan_compaction
 from batchlens.plans import tables
 from batchlens.plans.publish import read_back, timed_write
 from batchlens.plans.reports import save_report
+from batchlens.sources.tables import read_table, write_table
 from batchlens.sources.trips import PREPARED_COLUMNS
 from batchlens.workspace import new_work_dir, shared_ledger
 
@@ -85,3 +87,30 @@ def small_file_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def small_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which small Parquet files of the lake listing to merge into which output (``compact_folder`` merges them)."""
     return plan_compaction(tables.table(spark, data_dir, "storage_files"))
+
+
+def time_zone_trip_layout(spark: SparkSession, data_dir: str, files: int = 64, day: str = "2025-06-15", zone: int = 142) -> DataFrame:
+    """Store the trips by pickup time and zone, and tell how many files reads by day, by zone or by both open.
+
+    The copy stays in the work folder for later reads; its path is in the job's report.  A read opens the files
+    whose smallest and largest values meet its filter.
+    """
+    target = f"{new_work_dir(spark, 'time_zone_trip_layout')}/copy"
+    trips = tables.trips(spark, data_dir)
+    seconds = F.unix_seconds(F.col("tpep_pickup_datetime").cast("timestamp"))
+    write_table(cluster_by_two(trips, seconds, F.col("PULocationID"), files), target)
+    save_report(spark, "time_zone_trip_layout", path=target)
+    copy = read_table(spark, target, trips.schema)
+
+    start = F.lit(day).cast("timestamp_ntz")
+    time, place = F.col("tpep_pickup_datetime"), F.col("PULocationID")
+    end = start + F.expr("INTERVAL 1 DAY")
+    ranges = copy.groupBy("_metadata.file_path").agg(
+        *[f(c).alias(f"{end_name}_{name}") for name, c in (("time", time), ("zone", place)) for end_name, f in (("least", F.min), ("most", F.max))]
+    )
+    by_day = (time >= start) & (time < end), (F.col("most_time") >= start) & (F.col("least_time") < end)
+    by_zone = place == zone, F.lit(zone).between(F.col("least_zone"), F.col("most_zone"))
+    reads = {"all": (F.lit(True), F.lit(True)), "day": by_day, "zone": by_zone, "both": tuple(a & b for a, b in zip(by_day, by_zone))}
+    opened = ranges.agg(F.count("*").alias("total"), *[F.count_if(meets).alias(name) for name, (_, meets) in reads.items()]).first()
+    rows = [(name, opened.total, opened[name], copy.where(kept).count()) for name, (kept, _) in reads.items()]
+    return spark.createDataFrame(rows, "filter string, files_total long, files_read long, matching_rows long")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.operators import ledger as ops
+from batchlens.operators import resampling
 from batchlens.plans import tables
 from batchlens.plans.publish import timed_write
 from batchlens.workspace import new_work_dir
@@ -26,3 +27,8 @@ def benchmark_ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame
     work = new_work_dir(spark, "benchmark_ledger_validation")
     timed_write(ops.ledger_quarantine(ledger), f"{work}/quarantine", "run_ledger", "quarantine")
     return ops.ledger_validation(ledger)
+
+
+def variant_time_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratio of the warm run times of each two variants, with its 95% range under resampling."""
+    return resampling.variant_time_confidence(tables.table(spark, data_dir, "run_ledger"))

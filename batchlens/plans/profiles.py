@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.operators import profile
+from batchlens.operators import periods, profile
 from batchlens.plans import tables
 from batchlens.plans.reports import save_report
-from batchlens.sources.tables import input_file_count
-from batchlens.workspace import work_root
+from batchlens.sources.tables import input_file_count, read_table, write_table
+from batchlens.workspace import new_work_dir, work_root
+
 
 @dataclass
 class SkewReport:
@@ -149,3 +150,21 @@ def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropoff_before_pickup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup month: trips whose dropoff precedes their pickup, with the largest gap."""
     return profile.dropoff_before_pickup(tables.trips(spark, data_dir))
+
+
+def add_to_summaries(trips: DataFrame, store: str, delivery: str) -> None:
+    """Summarize one delivery of trips per month and keep it in ``store``; other deliveries are not read.
+
+    A delivery may bring late trips of earlier months.  One that is added again under its name is replaced.
+    """
+    write_table(periods.month_summaries(trips), f"{store}/delivery={delivery}")
+
+
+def trip_period_profiles(spark: SparkSession, data_dir: str, store: str = "", delivery: str = "all") -> DataFrame:
+    """Profiles of the trips per month, quarter, year and over all years, from stored monthly summaries.
+
+    ``store`` names a folder of summaries from earlier deliveries to go on with.
+    """
+    store = store or f"{new_work_dir(spark, 'trip_period_profiles')}/summaries"
+    add_to_summaries(tables.trips(spark, data_dir), store, delivery)
+    return periods.period_profiles(read_table(spark, store))

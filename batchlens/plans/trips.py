@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from batchlens.functions.calendar import in_months
 from batchlens.operators import cleaning, enrich, profile, skew, summarize, validate
+from batchlens.operators.layout import list_files
 from batchlens.plans import tables
 from batchlens.plans.publish import read_back, timed_write
 from batchlens.plans.reports import save_report
@@ -124,6 +125,32 @@ def republish_months(
     return read_back(spark, target, MONTHLY_COLUMNS, MONTHLY_SCHEMA)
 
 
+def publish_new_files(spark: SparkSession, landing: str, zones: DataFrame, target: str, published: str) -> DataFrame:
+    """Bring a published monthly table up to date with the trip files that no earlier run has published.
+
+    The months for which the new files hold a clean trip are recomputed from all files in ``landing`` and
+    replaced; other months keep their folders.  Only then are the new files recorded in the table
+    ``published``, so a run stopped anywhere is simply repeated by the next one.  Returns, per month
+    replaced, its number of daily rows and of trips.
+    """
+    files = list_files(spark, landing, "*.parquet").select("path")
+    if path_exists(spark, published):
+        files = files.join(read_table(spark, published), "path", "left_anti")
+    new = [row.path for row in files.collect()]
+    months = []
+    if new:
+        found = cleaning.clean_trips(read_trips(spark, *new)).select("trip_month").distinct()
+        months = sorted(row.trip_month for row in found.collect())
+    if months:
+        republish_months(read_trips(spark, landing), zones, target, months)
+    if new:
+        write_table(spark.createDataFrame([(path,) for path in new], "path string").coalesce(1), published, mode="append")
+    if not months:
+        return spark.createDataFrame([], "trip_month string, day_rows long, trip_count long")
+    rows = read_months(spark, target, months).groupBy("trip_month")
+    return rows.agg(F.count("*").alias("day_rows"), F.sum("trip_count").alias("trip_count"))
+
+
 _MONTH_LABEL = re.compile(r"[0-9]{4}-[0-9]{2}")
 
 
@@ -167,6 +194,16 @@ def monthly_zone_performance(spark: SparkSession, data_dir: str, strategy: str =
     )
 
 
+def incremental_zone_publish(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+    """Publish the trip files of a data folder that are new since the last run into ``target``.
+
+    Without ``target`` a new table is published.  The record of published files lies beside it.
+    """
+    target = target or f"{new_work_dir(spark, 'incremental_zone_publish')}/table"
+    landing = tables.table_path(data_dir, "trip_records")
+    return publish_new_files(spark, landing, tables.zones(spark, data_dir), target, f"{target.rstrip('/')}_published_files")
+
+
 def salted_daily_zone_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the skew-aware daily zone performance of a data folder; return it read back."""
     work = new_work_dir(spark, "salted_daily_zone_performance")
@@ -265,6 +302,11 @@ def zone_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize.zone_month_trend(monthly_zone_performance(spark, data_dir))
 
 
+def unusual_zone_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a pickup zone had far more or fewer trips than in the four weeks before."""
+    return summarize.unusual_zone_days(daily_zone_performance(spark, data_dir))
+
+
 def take_in_trip_years(spark: SparkSession, pattern: str, quarantine: str) -> DataFrame:
     """Trip files of several years in the delivery schema; rows that do not fit it are written to ``quarantine``."""
     trips, misfits = read_trip_years(spark, pattern)
