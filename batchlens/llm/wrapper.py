@@ -75,10 +75,11 @@ def _is_beside(tag: str, attributes: str, in_article: bool) -> bool:
     return any(_BESIDE_NAME.fullmatch(name) or name.lower() == "header" and not in_article for name in names)
 
 
-def parse(html: str) -> list[tuple[bytes, str]]:
+def parse(html: str) -> list[tuple[bytes | None, str]]:
     """The page's text blocks in page order, each with the place in the tree that holds it.
 
-    Only the article is kept where the page marks one, and what stands beside the text never is.
+    Only the article is kept where the page marks one, and what stands beside the text never is.  A marked
+    article is all content, so its blocks have no place.
     """
     open_tags: list[tuple[str, bytes, bool, bool]] = [("", b"", False, False)]
     blocks: list[tuple[bytes, str, bool]] = []
@@ -135,7 +136,7 @@ def parse(html: str) -> list[tuple[bytes, str]]:
         pieces.append(unescape(html[at:]))
     end_block()
     marked = any(inside for _, _, inside in blocks)
-    return [(place, text) for place, text, inside in blocks if inside or not marked]
+    return [(None if marked else place, text) for place, text, inside in blocks if inside or not marked]
 
 
 def _add_blocks(pages: DataFrame, html: str) -> DataFrame:
@@ -146,7 +147,7 @@ def _add_blocks(pages: DataFrame, html: str) -> DataFrame:
             keys, texts = [], []
             for page in batch[html]:
                 blocks = parse(page.as_py() or "")
-                keys.append([int.from_bytes(_digest(place, text), "little", signed=True) for place, text in blocks])
+                keys.append([None if place is None else int.from_bytes(_digest(place, text), "little", signed=True) for place, text in blocks])
                 texts.append([text for _, text in blocks])
             kept = batch.drop_columns([html]).append_column("_keys", pa.array(keys, pa.list_(pa.int64())))
             yield kept.append_column("_texts", pa.array(texts, pa.list_(pa.string())))
@@ -179,9 +180,11 @@ def add_main_text(pages: DataFrame, html: str = "html", url: str = "url", column
     """Add each page's main text: its content blocks, joined by an empty line.
 
     A block that stays the same in its place from page to page of a host is template; what varies is
-    content.  Copies of a page count once, so that they cannot make their own text look like a template.
+    content.  Copies of a page count once, so that they cannot make their own text look like a template, and
+    what a page marks as its article is content even where another page shares it.
     The count runs over all pages of the host, so the result depends neither on partitions nor on batches.
-    Where a host has nothing but slightly different versions of one page, what they share counts as template.
+    Where a host has nothing but slightly different versions of one page without a marked article, what they
+    share counts as template.
 
     ``pages`` is read twice, for the counts and for the texts.  Character references are decoded, and
     white space inside a block becomes one space.  Pages without a host name count as one host.  A null or

@@ -48,6 +48,15 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert main_texts(spark, [page] * 20) == ["Same\n\nThe same story everywhere"] * 20
 
 
+def test_versions_of_a_marked_article_keep_what_they_share(spark):
+    pages = [f"<div>Menu</div><article><h1>Same title</h1><p>Shared words</p><p>Version {i}</p></article>" for i in range(2)]
+    assert main_texts(spark, pages) == [f"Same title\n\nShared words\n\nVersion {i}" for i in range(2)]
+
+
+def test_text_outside_any_element(spark):
+    assert main_texts(spark, ["Both", "Both<p>One</p>", "Both<p>Two</p>"]) == ["", "One", "Two"]
+
+
 def test_table_of_pages(spark):
     rows = [(i, f"http://h{i % 3}.example/{i}", f"<article><p>Page {i}</p></article>", "old") for i in range(100)]
     rows += [(100, None, "<p>No address</p>", "old"), (101, "http://h1.example/", None, None), (101, "http://h1.example/", None, None)]
