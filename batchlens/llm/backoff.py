@@ -25,8 +25,8 @@ from batchlens.llm.text import slices, split_words, translated, word_hashes
 #: Text per chunk, and tokens per bucket of counts.
 CHUNK_BYTES = 6 << 20
 BUCKET_TOKENS = 2 << 20
-#: Words in the longest runs that are counted.
-ORDER = 3
+#: Words in the longest runs that are counted; three take about half as much disk again as two.
+ORDER = 2
 #: Counts up to this one are discounted; larger ones are taken as reliable.
 RELIABLE = 5
 #: Chunk number of the rows that hold a bucket's totals.
@@ -288,7 +288,10 @@ def _ask_runs(model: Words, factors: list[np.ndarray], buckets: int):
     def ask(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(chunk):
             return schema.empty_table()
-        runs = _lengthen(chunk, *_counted(chunk, answers, model, factors, buckets), buckets, model.tokens)
+        single, shorter = _counted(chunk, answers, model, factors, buckets)
+        runs = _lengthen(chunk, single, shorter, buckets, model.tokens)
+        # The probability of a single word follows from its count, which takes far less room.
+        weights = runs.shorter if factors else single.counts[runs.word]
         rows = []
         edges = np.searchsorted(runs.bucket, np.arange(buckets + 1))
         part_edges = np.searchsorted(runs.part_bucket, np.arange(buckets + 1))
@@ -300,40 +303,46 @@ def _ask_runs(model: Words, factors: list[np.ndarray], buckets: int):
                 word = runs.words[runs.word[own]]
                 high, low = (word >> np.uint64(32)).astype(np.uint32), (word >> np.uint64(16)).astype(np.uint16)
                 settled = _totals(runs.train[runs.asked :]) if b == 0 else np.zeros(0, np.int64)
-                data = [runs.hashes[parts], sizes, high, low, runs.train[own], runs.shorter[own], settled]
+                data = [runs.hashes[parts], sizes, high, low, runs.train[own], weights[own], settled]
                 rows.append([b, chunk["chunk"][0].as_py(), *map(pack, data)])
         return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
 
     return ask
 
 
-def _count_runs(table: pa.Table) -> pa.Table:
-    kinds = (np.uint64, np.int32, np.uint32, np.uint16, np.int32, float, np.int64)
-    parts = {c: [unpack(data, kind) for data in table[c]] for c, kind in zip(RUN_DATA, kinds)}
-    contexts, sizes, high, low, train, shorter, settled = (np.concatenate(parts[c]) for c in RUN_DATA)
-    names, place = np.unique(contexts, return_inverse=True)
-    word = high.astype(np.uint64) << np.uint64(16) | low
-    hashes = (np.repeat(contexts, sizes) * _ODD ^ word) * _ODD
-    totals, first, run = _add_up(hashes, train)
-    context = np.repeat(place, sizes)[first]
-    n = len(names)
-    rare = np.array([np.bincount(context[totals == r], minlength=n) for r in range(1, RELIABLE + 1)], np.int32)
-    seen = totals > 0
-    followers = np.bincount(context[seen], shorter[first[seen]], n)
-    answers = np.split(totals[run].astype(np.int32), np.cumsum([len(t) for t in parts["train"]])[:-1])
-    edges = np.cumsum([len(c) for c in parts["contexts"]])[:-1]
-    rare, followers = np.split(rare[:, place], edges, axis=1), np.split(followers[place], edges)
-    totals = _totals(totals)
-    return pa.table(
-        {
-            "chunk": [*table["chunk"].to_pylist(), TOTALS],
-            "bucket": [table["bucket"][0].as_py()] * (len(answers) + 1),
-            "counts": [pack(data) for data in [*answers, totals + settled.reshape(-1, len(totals)).sum(axis=0)]],
-            "alone": [*_pack_alone(run, parts["train"]), None],
-            "rare": [pack(data) for data in [*rare, np.zeros(0, np.int32)]],
-            "followers": [pack(data) for data in [*followers, np.zeros(0)]],
-        }
-    )
+def _count_runs(model: Words, pairs: bool):
+    kinds = (np.uint64, np.int32, np.uint32, np.uint16, np.int32, np.int64 if pairs else float, np.int64)
+
+    def count(table: pa.Table) -> pa.Table:
+        parts = {c: [unpack(data, kind) for data in table[c]] for c, kind in zip(RUN_DATA, kinds)}
+        contexts, sizes, high, low, train, shorter, settled = (np.concatenate(parts[c]) for c in RUN_DATA)
+        if pairs:
+            shorter = model.probability(shorter)
+        names, place = np.unique(contexts, return_inverse=True)
+        word = high.astype(np.uint64) << np.uint64(16) | low
+        hashes = (np.repeat(contexts, sizes) * _ODD ^ word) * _ODD
+        totals, first, run = _add_up(hashes, train)
+        context = np.repeat(place, sizes)[first]
+        n = len(names)
+        rare = np.array([np.bincount(context[totals == r], minlength=n) for r in range(1, RELIABLE + 1)], np.int32)
+        seen = totals > 0
+        followers = np.bincount(context[seen], shorter[first[seen]], n)
+        answers = np.split(totals[run].astype(np.int32), np.cumsum([len(t) for t in parts["train"]])[:-1])
+        edges = np.cumsum([len(c) for c in parts["contexts"]])[:-1]
+        rare, followers = np.split(rare[:, place], edges, axis=1), np.split(followers[place], edges)
+        totals = _totals(totals)
+        return pa.table(
+            {
+                "chunk": [*table["chunk"].to_pylist(), TOTALS],
+                "bucket": [table["bucket"][0].as_py()] * (len(answers) + 1),
+                "counts": [pack(data) for data in [*answers, totals + settled.reshape(-1, len(totals)).sum(axis=0)]],
+                "alone": [*_pack_alone(run, parts["train"]), None],
+                "rare": [pack(data) for data in [*rare, np.zeros(0, np.int32)]],
+                "followers": [pack(data) for data in [*followers, np.zeros(0)]],
+            }
+        )
+
+    return count
 
 
 SCORES = "id long, train boolean, n_tokens long, n_known long, base_score double, score double"
@@ -372,9 +381,9 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     ``docs`` has ``id`` (long), ``text`` and ``train`` (boolean); the result has one row for each of its
     rows, with ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (from
     single words with one count added) and ``score``.  Tokens are words cut at ASCII white space after
-    lower-casing A-Z, and an end mark.  Each is judged by the ``order`` - 1 tokens before it.  For every context the probabilities of all words, the unknown
-    word among them, add up to one.  A null text counts as an empty one, and a null ``train`` as false.
-    Without training rows every token is unknown.
+    lower-casing A-Z, and an end mark.  Each is judged by the ``order`` - 1 tokens before it.  For every context
+    the probabilities of all words, the unknown word among them, add up to one.  A null text counts as an
+    empty one, and a null ``train`` as false.  Without training rows every token is unknown.
     """
     rows = docs.select(F.col("id").cast("long"), "text", F.coalesce("train", F.lit(False)).alias("train"))
     chunk_schema = "chunk long, ids array<long>, train array<boolean>, lengths array<long>, tokens binary, words binary, counts binary"
@@ -394,7 +403,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     answers, factors = words.withColumn("length", F.lit(1)), []
     for length in range(2, order + 1):
         asked = texts.cogroup(answers.groupBy("chunk")).applyInArrow(_ask_runs(model, list(factors), buckets), request)
-        counted = asked.groupBy("bucket").applyInArrow(_count_runs, answer + ", rare binary, followers binary")
+        counted = asked.groupBy("bucket").applyInArrow(_count_runs(model, length == 2), answer + ", rare binary, followers binary")
         counted = stored(counted, f"backoff_runs_{length}")
         factors.append(discounts(_sum_totals(counted)[2:]))
         answers = answers.unionByName(counted.withColumn("length", F.lit(length)), allowMissingColumns=True)
