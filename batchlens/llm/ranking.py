@@ -20,7 +20,7 @@ from batchlens.llm.stored import stored
 from batchlens.llm.text import slices, split_words, translated
 
 #: Text bytes of one index shard (one text at least), and postings of one block.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 BLOCK = 128
 #: Queries that are searched for together in a shard.
 QUERY_GROUP = 1024
