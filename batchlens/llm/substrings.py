@@ -1,12 +1,14 @@
 """Removal of passages that an earlier document has too, found with a suffix order built column by column.
 
 Every match of ``LENGTH`` bytes holds an anchor: a stretch of ``GRAM`` bytes whose hash is the smallest
-among its neighbours, which depends on the match alone.  Anchors that stand in one place only are dropped.
-For the others the bytes around them are gathered by bucket, as many short strings of equal length.  Around a
-frequent anchor each match is a string of its own and goes to the bucket of its own hash, so that no bucket
-gets all that surrounds a common phrase.  The strings'
-suffixes are put in order one column at a time, from the last to the first, each round inserting one
-symbol of every string and updating the common prefixes of neighbours.
+among its neighbours, which depends on the match alone.  Each chunk of text lists its anchors once, and those
+that stand in one text only are dropped.  For the others the bytes around them are gathered, one short string
+of fixed length per row, and dealt to buckets by anchor.  Around a frequent anchor each match is a string of its
+own and goes to the bucket of its own hash, so that no bucket gets all that surrounds a common phrase.  The
+strings' suffixes are put in order one column at a time, from the last to the first, each round inserting
+one symbol of every string and updating the common prefixes of neighbours.
+
+Texts that copy an earlier one as a whole take no part: what they hold, the first of them holds too.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from batchlens.llm.packed import bucket_of, pack, unpack
@@ -31,7 +34,7 @@ GRAM = 24
 #: Anchors whose matches may start at this many places before them, and the bytes gathered around one.
 STARTS = LENGTH - GRAM + 1
 CONTEXT = 2 * LENGTH - GRAM
-#: Text per chunk, and text whose anchors share a bucket.
+#: Text per chunk, and text whose strings share a bucket.
 CHUNK_BYTES = 2 << 20
 BUCKET_BYTES = 6 << 20
 ANCHOR_BYTES = 1 << 18
@@ -39,6 +42,10 @@ ANCHOR_BYTES = 1 << 18
 FREQUENT = 1 << 12
 #: Id that stands for a null one: no document comes before or after it.
 NO_ID = np.iinfo(np.int64).max
+#: What a row tells a chunk about one of its texts, anchors or strings.
+COPY, SHARED, OFTEN, EARLIER = range(4)
+#: Strings that are hashed or handed over at once.
+BLOCK = 1 << 15
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -102,108 +109,119 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = pc.fill_null(batch["id"].slice(start, len(part)), NO_ID)
             start += len(part)
             lengths = pc.binary_length(part).to_numpy(zero_copy_only=False).astype(np.int64)
-            text = b"".join(part.cast(pa.large_binary()).to_pylist())
-            packed = [pack(ids.to_numpy(zero_copy_only=False)), pack(lengths), pack(np.frombuffer(text, np.uint8))]
-            yield pa.RecordBatch.from_arrays([pa.array([chunk]), *[pa.array([p]) for p in packed]], ["chunk", "ids", "lengths", "text"])
+            texts = part.cast(pa.large_binary()).to_pylist()
+            digests = np.frombuffer(b"".join(hashlib.blake2b(text, digest_size=16).digest() for text in texts), np.int64)
+            data = [ids.to_numpy(zero_copy_only=False), lengths, digests, np.frombuffer(b"".join(texts), np.uint8)]
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), *[pa.array([pack(d)]) for d in data]], list(CHUNK))
             chunk += 1
 
 
+CHUNK = {"chunk": "long", "ids": "binary", "lengths": "binary", "digests": "binary", "text": "binary"}
+
+
 @dataclass
 class Chunk:
+    number: int
     ids: np.ndarray
     lengths: np.ndarray
     starts: np.ndarray
+    digests: np.ndarray  # two numbers that stand for each whole text
     data: np.ndarray
-    number: int
 
     @classmethod
-    def read(cls, table: pa.Table | pa.RecordBatch, row: int = 0) -> Chunk:
-        lengths = unpack(table["lengths"][row], np.int64)
-        data = unpack(table["text"][row], np.uint8)
-        return cls(unpack(table["ids"][row], np.int64), lengths, np.cumsum(lengths) - lengths, data, table["chunk"][row].as_py())
-
-    def digests(self) -> np.ndarray:
-        """Two 64-bit numbers that stand for each whole text."""
-        text = self.data.tobytes()
-        spans = zip(self.starts.tolist(), (self.starts + self.lengths).tolist())
-        joined = b"".join(hashlib.blake2b(text[a:b], digest_size=16).digest() for a, b in spans)
-        return np.frombuffer(joined, np.uint64).reshape(-1, 2)
-
-
-def _per_bucket(buckets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order that gathers the entries of each bucket, and the edges between the buckets in it."""
-    order = np.argsort(buckets, kind="stable")
-    return order, np.searchsorted(buckets[order], np.arange(count + 1))
-
-
-def _ask_anchors(buckets: int):
-    """Each chunk's distinct anchors, with their number and whether several of its documents have them, and its texts' digests."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                chunk = Chunk.read(batch, row)
-                grams, several, uses = _distinct_anchors(chunk)
-                digests = chunk.digests()
-                edges = np.searchsorted(bucket_of(grams, buckets), np.arange(buckets + 1))
-                order, text_edges = _per_bucket(bucket_of(digests[:, 0], buckets), buckets)
-                rows = []
-                for b in range(buckets):
-                    own, texts = slice(edges[b], edges[b + 1]), order[text_edges[b] : text_edges[b + 1]]
-                    # Within a bucket 40 bits tell the anchors apart; a mix-up only costs a needless comparison.
-                    step = np.diff(grams[own] >> np.uint64(24), prepend=np.uint64(0))
-                    data = [step, np.packbits(several[own]), uses[own], digests[texts], chunk.ids[texts]]
-                    rows.append([b, chunk.number, *map(pack, data)])
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ANCHOR_COLUMNS)
-
-    return ask
-
-
-ANCHOR_COLUMNS = ["bucket", "chunk", "grams", "several", "uses", "digests", "ids"]
-
-
-def _distinct_anchors(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    positions, hashes = anchors(chunk.data, chunk.lengths)
-    owner = np.searchsorted(chunk.starts, positions, side="right") - 1
-    order = np.argsort(hashes, kind="stable")
-    hashes, owner = hashes[order], owner[order]
-    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)])
-    if not len(first):
-        return hashes, np.zeros(0, bool), np.zeros(0, np.int32)
-    several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
-    return hashes[first], several, np.diff(np.r_[first, len(hashes)]).astype(np.int32)
-
-
-def _find_shared(frequent: int):
-    """For each chunk, which of its anchors stand in other documents too or are frequent, and the first id with each text."""
-
-    def find(table: pa.Table) -> pa.Table:
-        grams = [np.cumsum(unpack(data, np.uint64)) for data in table["grams"]]
-        several = [np.unpackbits(unpack(data, np.uint8), count=len(g)) for data, g in zip(table["several"], grams)]
-        _, place, times = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-        shared = times > 1
-        shared |= np.bincount(place, np.concatenate(several), len(times)) > 0
-        often = np.bincount(place, np.concatenate([unpack(data, np.int32) for data in table["uses"]]), len(times)) > frequent
-        digests = [unpack(data, np.uint64).reshape(-1, 2) for data in table["digests"]]
-        every = np.concatenate(digests)
-        _, text = np.unique(every.view([("a", np.uint64), ("b", np.uint64)]).ravel(), return_inverse=True)
-        first = np.full(len(every), NO_ID)
-        np.minimum.at(first, text, np.concatenate([unpack(data, np.int64) for data in table["ids"]]))
-        shared, often = (np.split(flags[place], np.cumsum([len(g) for g in grams])[:-1]) for flags in (shared, often))
-        first = np.split(first[text], np.cumsum([len(d) for d in digests])[:-1])
-        packed = {name: [pack(np.packbits(f)) for f in flags] for name, flags in (("shared", shared), ("often", often))}
-        packed["first"] = [pack(f) for f in first]
-        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], **packed})
-
-    return find
+    def read(cls, table: pa.Table) -> Chunk:
+        lengths = unpack(table["lengths"][0], np.int64)
+        ids, digests = unpack(table["ids"][0], np.int64), unpack(table["digests"][0], np.int64).reshape(-1, 2)
+        return cls(table["chunk"][0].as_py(), ids, lengths, np.cumsum(lengths) - lengths, digests, unpack(table["text"][0], np.uint8))
+
+    def copies(self, facts: Facts) -> np.ndarray:
+        """Which texts copy an earlier one as a whole, in this chunk or elsewhere."""
+        _, text = np.unique(self.digests, axis=0, return_inverse=True)
+        text = text.ravel()
+        first = np.full(len(text), NO_ID)
+        np.minimum.at(first, text, self.ids)
+        first[text[facts.about(COPY)]] = np.iinfo(np.int64).min
+        return (first[text] < self.ids) & (self.ids != NO_ID)
+
+
+FACTS = "chunk long, kind int, number long, starts int"
 
 
 @dataclass
-class Contexts:
-    """The bytes around a chunk's shared anchors, each distinct string once, in the order of their buckets."""
+class Facts:
+    """What other chunks' texts say about one chunk."""
+
+    kind: np.ndarray
+    number: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def read(cls, table: pa.Table) -> Facts:
+        return cls(*(table[c].to_numpy() for c in ("kind", "number", "starts")))
 
-    bucket: np.ndarray
-    gram: np.ndarray
+    def about(self, kind: int) -> np.ndarray:
+        return self.number[self.kind == kind]
+
+
+def _distinct_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct text of a chunk: its digest, one place where it stands, and its smallest id."""
+    for batch in batches:
+        for chunk, packed_ids, packed in zip(batch["chunk"].to_pylist(), batch["ids"], batch["digests"]):
+            ids, digests = unpack(packed_ids, np.int64), unpack(packed, np.int64).reshape(-1, 2)
+            order = np.lexsort((ids, *digests.T))
+            own = order[np.r_[True, (np.diff(digests[order], axis=0) != 0).any(axis=1)]]
+            columns = [*digests[own].T, np.full(len(own), chunk), own, ids[own]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["high", "low", "chunk", "number", "id"])
+
+
+def _whole_copies(chunks: DataFrame) -> DataFrame:
+    """The texts of each chunk that an earlier document in another chunk has too."""
+    texts = chunks.select("chunk", "ids", "digests").mapInArrow(_distinct_texts, "high long, low long, chunk long, number long, id long")
+    first = F.min("id").over(W.partitionBy("high", "low"))
+    return texts.withColumn("first", first).where("first < id").select("chunk", F.lit(COPY).alias("kind"), "number", F.lit(0).alias("starts"))
+
+
+ANCHORS = {"gram": pa.int64(), "chunk": pa.int64(), "uses": pa.int32(), "several": pa.bool_()}
+
+
+def _distinct_anchors(text: pa.Table, facts: pa.Table) -> pa.Table:
+    """Each distinct anchor of a chunk, with its number of places and whether several texts have it."""
+    chunk = Chunk.read(text)
+    position, gram = anchors(chunk.data, chunk.lengths)
+    owner = np.searchsorted(chunk.starts, position, side="right") - 1
+    wanted = ~chunk.copies(Facts.read(facts))[owner]
+    gram, owner = gram[wanted], owner[wanted]
+    order = np.argsort(gram, kind="stable")
+    gram, owner = gram[order], owner[order]
+    first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]][: len(gram)])
+    last = np.r_[first[1:], len(gram)][: len(first)] - 1
+    columns = [gram[first].view(np.int64), np.full(len(first), chunk.number), (last - first + 1).astype(np.int32), owner[first] != owner[last]]
+    return pa.table([pa.array(c) for c in columns], schema=pa.schema(ANCHORS))
+
+
+def _shared_anchors(chunks: DataFrame, copies: DataFrame) -> DataFrame:
+    """The anchors of each chunk that stand in several texts, and whether they are frequent.
+
+    However common an anchor is, each chunk has one row for it.
+    """
+    schema = "gram long, chunk long, uses int, several boolean"
+    found = chunks.groupBy("chunk").cogroup(copies.groupBy("chunk")).applyInArrow(_distinct_anchors, schema)
+    same = W.partitionBy("gram")
+    found = found.select(
+        "chunk",
+        F.when(F.sum("uses").over(same) > FREQUENT, OFTEN).otherwise(SHARED).alias("kind"),
+        F.col("gram").alias("number"),
+        F.lit(0).alias("starts"),
+        ((F.count("*").over(same) > 1) | F.max("several").over(same)).alias("shared"),
+    )
+    return found.where("shared").drop("shared")
+
+
+@dataclass
+class Strings:
+    """The bytes around a chunk's shared anchors, each distinct string once."""
+
+    key: np.ndarray  # equal for strings that may have a match in common
     symbols: np.ndarray  # one row per string, 0 beyond the text
     low: np.ndarray  # first and last start of a match that lies in the text
     high: np.ndarray
@@ -213,94 +231,91 @@ class Contexts:
     place: np.ndarray  # and its string
 
 
-def _contexts(chunk: Chunk, shared: pa.Table, buckets: int) -> tuple[Contexts, np.ndarray]:
-    """The shared anchors of a chunk's documents, and which documents copy an earlier one as a whole.
-
-    Whole copies are left out: what they hold, the first of them holds too.
-    """
-    rows = [int(i) for i in np.argsort(shared["bucket"].to_numpy())]
-    grams, _, _ = _distinct_anchors(chunk)
-    sizes = np.diff(np.searchsorted(bucket_of(grams, buckets), np.arange(buckets + 1)))
-    flags, often = (
-        np.concatenate([np.unpackbits(unpack(shared[name][i], np.uint8), count=n) for i, n in zip(rows, sizes)]).astype(bool)
-        for name in ("shared", "often")
-    )
-    order, _ = _per_bucket(bucket_of(chunk.digests()[:, 0], buckets), buckets)
-    first = np.empty(len(order), np.int64)
-    first[order] = np.concatenate([unpack(shared["first"][i], np.int64) for i in rows])
-    copied = (first < chunk.ids) & (chunk.ids != NO_ID)
-
+def _strings(chunk: Chunk, facts: Facts) -> Strings:
     position, gram = anchors(chunk.data, chunk.lengths)
     owner = np.searchsorted(chunk.starts, position, side="right") - 1
-    wanted = flags[np.searchsorted(grams, gram)] & ~copied[owner]
-    position, gram, owner = position[wanted], gram[wanted], owner[wanted]
     before, after = position - chunk.starts[owner], chunk.starts[owner] + chunk.lengths[owner] - position
     low, high = np.maximum(STARTS - 1 - before, 0), np.minimum(STARTS - 1, after + STARTS - 1 - LENGTH)
+    usable = ~chunk.copies(facts)[owner] & (low <= high)
+    whole = usable & np.isin(gram.view(np.int64), facts.about(SHARED))
+    often = usable & np.isin(gram.view(np.int64), facts.about(OFTEN))
 
-    often = often[np.searchsorted(grams, gram)]
-    around = often & (low <= high)
-    first, last = (position[around] - (STARTS - 1) + side[around] for side in (low, high))
+    first, last = (position[often] - (STARTS - 1) + side[often] for side in (low, high))
     edges = np.bincount(first, minlength=len(chunk.data) + 1) - np.bincount(last + 1, minlength=len(chunk.data) + 1)
     matches = np.flatnonzero(np.cumsum(edges) > 0)
-    position, gram, owner, low, high = (values[~often] for values in (position, gram, owner, low, high))
-    whole = len(position)
+    position, key, owner, low, high = (values[whole] for values in (position, gram, owner, low, high))
     # The string of a single match starts with it and has no other.
+    singles = len(position)
     position = np.r_[position, matches + STARTS - 1]
     owner = np.r_[owner, np.searchsorted(chunk.starts, matches, side="right") - 1]
     low, high = (np.r_[values, np.zeros(len(matches), np.int64)] for values in (low, high))
 
     padded = np.r_[np.zeros(STARTS, np.uint8), chunk.data, np.zeros(LENGTH, np.uint8)]
-    # Bytes beyond the text are other documents' or 0; matches that reach them are not valid and never compared.
-    symbols = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[position + 1]
-    symbols[whole:, LENGTH:] = 0
+    windows = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)
+
+    def symbols(some: np.ndarray) -> np.ndarray:
+        # Bytes beyond the text are other documents' or 0; matches that reach them are not valid and never compared.
+        cut = windows[position[some] + 1]
+        cut[some >= singles, LENGTH:] = 0
+        return cut
+
     digest = (low * STARTS + high).astype(np.uint64)
-    digest[whole:] = STARTS * STARTS
-    for word in np.ascontiguousarray(symbols).view(np.uint32).T:
-        digest = (digest ^ word) * _ODD
-        digest ^= digest >> np.uint64(29)
-    gram = np.r_[gram, digest[whole:]]
+    digest[singles:] = STARTS * STARTS
+    for start in range(0, len(position), BLOCK):
+        part = digest[start : start + BLOCK]
+        for word in symbols(np.arange(start, start + len(part))).view(np.uint32).T:
+            part[:] = (part ^ word) * _ODD
+            part ^= part >> np.uint64(29)
+    key = np.r_[key, digest[singles:]]
     _, one, place = np.unique(digest, return_index=True, return_inverse=True)
     smallest = np.full(len(one), NO_ID)
     np.minimum.at(smallest, place, chunk.ids[owner])
-    bucket = bucket_of(gram[one], buckets)
-    order = np.argsort(bucket, kind="stable")
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    one = one[order]
-    return Contexts(bucket[order], gram[one], symbols[one], low[one], high[one], smallest[order], position, owner, rank[place]), copied
-
+    return Strings(key[one], symbols(one), low[one], high[one], smallest, position, owner, place)
 
-CONTEXT_COLUMNS = ["bucket", "chunk", "symbols", "low", "high", "ids"]
 
+STRINGS = {
+    "bucket": pa.int64(),
+    "chunk": pa.int64(),
+    "number": pa.int32(),
+    "symbols": pa.binary(),
+    "low": pa.int8(),
+    "high": pa.int8(),
+    "id": pa.int64(),
+}
 
-def _ask_contexts(buckets: int):
-    schema = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), *[(c, pa.binary()) for c in CONTEXT_COLUMNS[2:]]])
 
-    def ask(text: pa.Table, shared: pa.Table) -> pa.Table:
+def _gather(buckets: int):
+    def gather(text: pa.Table, facts: pa.Table) -> pa.Table:
         chunk = Chunk.read(text)
-        found, _ = _contexts(chunk, shared, buckets)
-        edges = np.searchsorted(found.bucket, np.arange(buckets + 1))
-        rows = []
-        for b, (i, j) in enumerate(zip(edges, edges[1:])):
-            if i < j:
-                data = [found.symbols[i:j], found.low[i:j].astype(np.uint8), found.high[i:j].astype(np.uint8), found.id[i:j]]
-                rows.append([b, chunk.number, *map(pack, data)])
-        if not rows:
-            return schema.empty_table()
-        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
+        found = _strings(chunk, Facts.read(facts))
+        # Anchors have small hashes, which would crowd the first buckets.
+        bucket = bucket_of((found.key ^ found.key >> np.uint64(32)) * _ODD, buckets)
+        n = len(bucket)
+        ends = pa.py_buffer(np.arange(0, (n + 1) * CONTEXT, CONTEXT, dtype=np.int32))
+        symbols = pa.Array.from_buffers(pa.binary(), n, [None, ends, pa.py_buffer(found.symbols)])
+        numbers = [bucket, np.full(n, chunk.number), np.arange(n, dtype=np.int32), found.low.astype(np.int8), found.high.astype(np.int8), found.id]
+        columns = [pa.array(c) for c in numbers]
+        table = pa.table([*columns[:3], symbols, *columns[3:]], schema=pa.schema(STRINGS))
+        return pa.Table.from_batches(table.to_batches(max_chunksize=BLOCK), table.schema)
+
+    return gather
+
 
-    return ask
+def _surroundings(chunks: DataFrame, facts: DataFrame, buckets: int) -> DataFrame:
+    """One row for each distinct string around the shared anchors of each chunk."""
+    schema = "bucket long, chunk long, number int, symbols binary, low byte, high byte, id long"
+    return chunks.groupBy("chunk").cogroup(facts.groupBy("chunk")).applyInArrow(_gather(buckets), schema)
 
 
-def first_holders(symbols: np.ndarray, low: np.ndarray, high: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each string and each start of a match in it, the smallest id whose string has the same match there.
+def held_earlier(symbols: np.ndarray, low: np.ndarray, high: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each string, the starts of matches that a string with a smaller id has at the same place, as bits.
 
     Suffixes of all strings are kept in order while columns are inserted from the last to the first.
     ``differ`` holds the column where each suffix first differs from the one before it.
     """
     n = len(symbols)
     order, differ = np.arange(n), np.full(n, CONTEXT)
-    result = np.full((n, STARTS), NO_ID)
+    result = np.zeros(n, np.int32)
     for column in range(CONTEXT - 1, -1, -1):
         inserted = symbols[order, column]
         moved = np.argsort(inserted, kind="stable")
@@ -315,38 +330,44 @@ def first_holders(symbols: np.ndarray, low: np.ndarray, high: np.ndarray, ids: n
             first = np.flatnonzero(differ < column + LENGTH)
             valid = (low[order] <= column) & (column <= high[order])
             smallest = np.minimum.reduceat(np.where(valid, ids[order], NO_ID), first)
-            result[order, column] = np.repeat(smallest, np.diff(np.r_[first, n]))
+            earlier = valid & (np.repeat(smallest, np.diff(np.r_[first, n])) < ids[order])
+            result[order[earlier]] |= 1 << column
     return result
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    symbols = [unpack(data, np.uint8).reshape(-1, CONTEXT) for data in table["symbols"]]
-    low, high = (np.concatenate([unpack(data, np.uint8) for data in table[c]]) for c in ("low", "high"))
-    holders = first_holders(np.concatenate(symbols), low, high, np.concatenate([unpack(data, np.int64) for data in table["ids"]]))
-    answers = np.split(holders, np.cumsum([len(s) for s in symbols])[:-1])
-    return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "holders": [pack(a) for a in answers]})
+    symbols = np.frombuffer(b"".join(table["symbols"].to_pylist()), np.uint8).reshape(-1, CONTEXT)
+    starts = held_earlier(symbols, *(table[c].to_numpy() for c in ("low", "high", "id")))
+    some = np.flatnonzero(starts)
+    chunk, number = (table[c].to_numpy()[some] for c in ("chunk", "number"))
+    return pa.table({"chunk": chunk, "kind": np.full(len(some), EARLIER, np.int32), "number": number.astype(np.int64), "starts": starts[some]})
 
 
 RESULT = {"id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
 
 
-def _remove(buckets: int, keep_text: bool):
-    def remove(text: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk = Chunk.read(text)
-        found, copied = _contexts(chunk, answers.filter(answers["holders"].is_null()), buckets)
-        compared = answers.filter(answers["holders"].is_valid())
-        edges = np.zeros(len(chunk.data) + 1, np.int64)
-        if len(compared):
-            rows = np.argsort(compared["bucket"].to_numpy())
-            holders = np.concatenate([unpack(compared["holders"][int(i)], np.int64).reshape(-1, STARTS) for i in rows])
-            ids, starts = chunk.ids[found.owner][:, None], np.arange(STARTS)
-            earlier = (holders[found.place] < ids) & (ids != NO_ID)
-            earlier &= (found.low[found.place, None] <= starts) & (starts <= found.high[found.place, None])
-            anchor, start = np.nonzero(earlier)
-            at = np.unique(found.position[anchor] - (STARTS - 1) + start)
-            edges[at] += 1
-            edges[at + LENGTH] -= 1
-        removed = np.cumsum(edges)[:-1] > 0
+def _removed(chunk: Chunk, facts: Facts) -> np.ndarray:
+    """Which bytes of the chunk lie in a match that an earlier document has too."""
+    found = _strings(chunk, facts)
+    starts = np.zeros(len(found.id), np.int32)
+    starts[facts.about(EARLIER)] = facts.starts[facts.kind == EARLIER]
+    # Documents of this chunk that share a string lose it to the first of them.
+    ids = chunk.ids[found.owner]
+    later, real = found.id[found.place] < ids, ids != NO_ID
+    begins = np.zeros(len(chunk.data) + 1, np.int32)
+    for start in range(STARTS):
+        lost = later | (starts >> start & 1).astype(bool)[found.place]
+        lost &= real & ((found.low <= start) & (start <= found.high))[found.place]
+        begins[found.position[lost] - (STARTS - 1) + start] = 1
+    edges = begins.copy()
+    edges[LENGTH:] -= begins[:-LENGTH]
+    return np.cumsum(edges)[:-1] > 0
+
+
+def _remove(keep_text: bool):
+    def remove(text: pa.Table, table: pa.Table) -> pa.Table:
+        chunk, facts = Chunk.read(text), Facts.read(table)
+        removed, copied = _removed(chunk, facts), chunk.copies(facts)
         rows = []
         for i, (start, size) in enumerate(zip(chunk.starts.tolist(), chunk.lengths.tolist())):
             gone = removed[start : start + size]
@@ -372,16 +393,11 @@ def remove_repeated_passages(docs: DataFrame, keep_text: bool = False) -> DataFr
     take from each other, and a row with a null id neither gives nor loses anything.
     """
     texts = docs.select(F.col("id").cast("long"), "text")
-    chunks = stored_by(texts.mapInArrow(_chunks, "chunk long, ids binary, lengths binary, text binary"), "passage_chunks", "chunk")
+    chunks = stored_by(texts.mapInArrow(_chunks, ", ".join(map(" ".join, CHUNK.items()))), "passage_chunks", "chunk")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
-    asked = chunks.mapInArrow(_ask_anchors(buckets), "bucket long, chunk long, grams binary, several binary, uses binary, digests binary, ids binary")
-    answer = "chunk long, bucket long, "
-    shared = stored(asked.groupBy("bucket").applyInArrow(_find_shared(FREQUENT), answer + "shared binary, often binary, first binary"), "passage_anchors")
-    contexts = chunks.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
-        _ask_contexts(buckets), "bucket long, chunk long, symbols binary, low binary, high binary, ids binary"
-    )
-    compared = stored(contexts.groupBy("bucket").applyInArrow(_compare, answer + "holders binary"), "passage_holders")
-    answers = shared.withColumn("holders", F.lit(None).cast("binary")).unionByName(compared, allowMissingColumns=True)
+    copies = stored(_whole_copies(chunks), "passage_copies")
+    facts = copies.unionByName(stored(_shared_anchors(chunks, copies), "passage_anchors"))
+    strings = _surroundings(chunks, facts, 1 + size // BUCKET_BYTES)
+    facts = facts.unionByName(stored(strings.groupBy("bucket").applyInArrow(_compare, FACTS), "passage_matches"))
     result = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_remove(buckets, keep_text), result)
+    return chunks.groupBy("chunk").cogroup(facts.groupBy("chunk")).applyInArrow(_remove(keep_text), result)

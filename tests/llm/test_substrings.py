@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 
-import numpy as np
 import pytest
 
 from batchlens.llm import substrings
-from batchlens.llm.packed import unpack
-from batchlens.llm.substrings import LENGTH, STARTS, remove_repeated_passages
+from batchlens.llm.substrings import LENGTH, remove_repeated_passages
 
 
 def _expected(rows):
@@ -48,19 +45,40 @@ def test_passages_equal_brute_force(spark, monkeypatch, bucket_bytes, frequent):
     assert _found(spark.createDataFrame(rows, "id long, text string").repartition(4)) == _expected(rows)
 
 
+def _gathered(monkeypatch):
+    """The rows that texts send to be compared, as a list that each run adds to."""
+    sent = []
+    for name in ("_shared_anchors", "_surroundings"):
+        make = getattr(substrings, name)
+        monkeypatch.setattr(substrings, name, lambda *given, make=make: sent.append(make(*given)) or sent[-1])
+    return sent
+
+
 def test_surroundings_of_a_common_phrase_are_spread(spark, monkeypatch):
-    tables, keep = {}, substrings.stored
-    monkeypatch.setattr(substrings, "stored", lambda df, name: tables.setdefault(name, keep(df, name)))
+    sent = _gathered(monkeypatch)
     monkeypatch.setattr(substrings, "BUCKET_BYTES", 3000)
     monkeypatch.setattr(substrings, "FREQUENT", 50)
     choose = random.Random(3)
     around = ["".join(choose.choices("abcdefgh ", k=40)) for _ in range(400)]
     rows = [(i, f"{a}all of this stands in every document{b}") for i, (a, b) in enumerate(zip(around[::2], around[1::2]))]
     assert _found(spark.createDataFrame(rows, "id long, text string")) == _expected(rows)
-    strings = Counter()
-    for row in tables["passage_holders"].collect():
-        strings[row.bucket] += len(unpack(bytes(row.holders), np.int64)) // STARTS
-    assert max(strings.values()) < 0.2 * strings.total()
+    strings = [row["count"] for row in sent[-1].groupBy("bucket").count().collect()]
+    assert max(strings) < 0.2 * sum(strings)
+
+
+def test_rows_sent_grow_with_the_text(spark, monkeypatch):
+    sent = _gathered(monkeypatch)
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 2000)
+    monkeypatch.setattr(substrings, "CHUNK_BYTES", 4000)
+    choose = random.Random(4)
+    counts = []
+    for n in (40, 400):
+        half = ["".join(choose.choices("abcdefgh ", k=300)) for _ in range(n // 2)]
+        rows = [(i, text + str(i)) for i, text in enumerate(half + half)]
+        sent.clear()
+        assert _found(spark.createDataFrame(rows, "id long, text string").coalesce(1)) == _expected(rows)
+        counts.append(sum(df.count() for df in sent))
+    assert 0 < counts[1] <= 12 * counts[0]
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
