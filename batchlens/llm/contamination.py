@@ -15,7 +15,7 @@ from batchlens.llm.text import slices, split_words, translated
 
 WINDOW = 10
 #: Benchmark text searched for at once; a larger benchmark is searched in several blocks.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 #: Words that one cursor scans; all cursors of a slice advance together.
 STRETCH = 128
 
@@ -32,8 +32,10 @@ def _plain(texts: pa.Array) -> pa.Array:
 class Windows:
     """The distinct windows of one length, ordered by their last two words, and the tables to find them."""
 
-    words: np.ndarray  # one row of word numbers per window
-    items: list[list[str]]  # per window, the items that hold it
+    length: int
+    starts: np.ndarray  # per window, a place in the benchmark's words where it stands
+    offsets: np.ndarray  # per window, where its items begin
+    items: np.ndarray  # the items that hold each window, by number
     blocks: np.ndarray  # sorted codes of the word pairs in the windows
     shift: np.ndarray  # per code, how far the search may advance
     first: np.ndarray  # per code, the first window that ends with it
@@ -43,47 +45,70 @@ class Windows:
 @dataclass
 class Patterns:
     vocabulary: pa.Array
+    words: np.ndarray  # numbers of the benchmark's words, item after item
+    names: list[str]
     windows: list[Windows]
 
 
-def _codes(words: np.ndarray, vocabulary: int) -> np.ndarray:
-    """A code for each word and its predecessor; words outside the vocabulary are 0."""
-    if words.shape[-1] == 1:
-        return words.astype(np.int64)
-    return words[..., :-1] * (vocabulary + 1) + words[..., 1:]
+def _alike(words: np.ndarray, length: int) -> np.ndarray:
+    """A number for the ``length`` words from each place, the same for equal words."""
+    number, done = words.astype(np.int64), 1
+    while done < length:
+        step = min(done, length - done)
+        pairs = number[:-step] * (number.max() + 1) + number[step:]
+        number, done = np.unique(pairs, return_inverse=True)[1].ravel(), done + step
+    return number
 
 
 def build_patterns(items: list[tuple[str, str]], window: int = WINDOW) -> Patterns:
     """Search tables for all windows of ``window`` words of the (item id, text) pairs.
 
-    A text with fewer words, but at least one, is a single shorter window.
+    A text with fewer words, but at least one, is a single shorter window.  The tables are arrays that take
+    about ten times the room of the text.
     """
     words, owner = split_words(_plain(pa.array([text for _, text in items], pa.large_string())))
     coded = words.dictionary_encode()
-    numbers = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1
-    found: dict[int, dict[tuple[int, ...], set[str]]] = {}
-    for item, (start, stop) in enumerate(zip(np.searchsorted(owner, range(len(items))), np.searchsorted(owner, range(1, len(items) + 1)))):
-        length = min(window, stop - start)
-        for at in range(start, stop - length + 1) if length else ():
-            found.setdefault(length, {}).setdefault(tuple(numbers[at : at + length]), set()).add(items[item][0])
+    numbers = coded.indices.to_numpy(zero_copy_only=False).astype(np.int32) + 1
+    names = sorted({name for name, _ in items if name is not None})
+    number = {name: i for i, name in enumerate(names)}
+    named = np.array([number.get(name, -1) for name, _ in items], np.int64)
+    sizes = np.bincount(owner, minlength=len(items))
+    begins, ends = (np.cumsum(sizes) - sizes)[owner], np.cumsum(sizes)[owner]
+    place = np.arange(len(numbers))
     tables = []
-    for length, holders in found.items():
-        grid = np.array(list(holders), np.int64)
-        codes = _codes(grid, len(coded.dictionary))
-        order = np.argsort(codes[:, -1], kind="stable")
-        grid, codes = grid[order], codes[order]
-        names = [sorted(x for x in holders[tuple(row)] if x is not None) for row in grid.tolist()]
-        blocks, place = np.unique(codes, return_inverse=True)
-        shift = np.full(len(blocks), codes.shape[1])
-        np.minimum.at(shift, place.ravel(), np.tile(np.arange(codes.shape[1])[::-1], len(codes)))
-        first, last = (np.searchsorted(codes[:, -1], blocks, side=side) for side in ("left", "right"))
-        tables.append(Windows(grid, names, blocks, shift, first, last))
-    return Patterns(coded.dictionary, tables)
-
-
-def _occurrences(numbers: np.ndarray, owner: np.ndarray, table: Windows, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    for length in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
+        fits = place + length <= ends if length == window else (place == begins) & (sizes[owner] == length)
+        starts = np.flatnonzero(fits)
+        tables.append(_windows(numbers, starts, named[owner[starts]], length, len(coded.dictionary), len(names)))
+    return Patterns(coded.dictionary, numbers, names, tables)
+
+
+def _windows(words: np.ndarray, starts: np.ndarray, item: np.ndarray, length: int, vocabulary: int, items: int) -> Windows:
+    codes = words.astype(np.int64)
+    if length > 1:
+        codes[1:] += codes[:-1] * (vocabulary + 1)
+    blocks, place = np.unique(codes, return_inverse=True)
+    farthest = length - min(length, 2) + 1
+    shift = np.full(len(blocks), farthest, np.int32)
+    for left in range(farthest - 1, -1, -1):
+        shift[place[starts + length - 1 - left]] = left
+    blocks, shift = blocks[shift < farthest], shift[shift < farthest]
+
+    _, one, which = np.unique(_alike(words, length)[starts], return_index=True, return_inverse=True)
+    distinct = starts[one]
+    order = np.argsort(codes[distinct + length - 1], kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    distinct = distinct[order]
+    first, last = (np.searchsorted(codes[distinct + length - 1], blocks, side=side) for side in ("left", "right"))
+    holders = np.unique((rank[which] * items + item)[item >= 0])
+    offsets = np.searchsorted(holders, np.arange(len(order) + 1) * items)
+    return Windows(length, distinct, offsets, holders % max(items, 1), blocks, shift, first, last)
+
+
+def _occurrences(numbers: np.ndarray, owner: np.ndarray, table: Windows, patterns: Patterns) -> tuple[np.ndarray, np.ndarray]:
     """Last positions and window indexes of all occurrences, found by cursors that skip by the shift table."""
-    length = table.words.shape[1]
+    length, vocabulary = table.length, len(patterns.vocabulary)
     farthest = length - min(length, 2) + 1
     at = np.arange(length - 1, len(numbers), STRETCH)
     stop = np.minimum(at + STRETCH, len(numbers))
@@ -96,7 +121,8 @@ def _occurrences(numbers: np.ndarray, owner: np.ndarray, table: Windows, vocabul
         here, bucket = at[step == 0], place[step == 0]
         candidate, end = table.first[bucket], table.last[bucket]
         while len(here):
-            same = (numbers[here[:, None] + np.arange(1 - length, 1)] == table.words[candidate]).all(axis=1)
+            wanted = patterns.words[table.starts[candidate, None] + np.arange(length)]
+            same = (numbers[here[:, None] + np.arange(1 - length, 1)] == wanted).all(axis=1)
             same &= owner[here - length + 1] == owner[here]
             ends.append(here[same])
             found.append(candidate[same])
@@ -115,11 +141,11 @@ def search(texts: pa.Array, patterns: Patterns) -> pa.StructArray:
     edges = np.zeros(len(numbers) + 1, np.int64)
     items: list[set[str]] = [set() for _ in range(len(texts))]
     for table in patterns.windows:
-        ends, found = _occurrences(numbers, owner, table, len(patterns.vocabulary))
-        np.add.at(edges, ends - table.words.shape[1] + 1, 1)
+        ends, found = _occurrences(numbers, owner, table, patterns)
+        np.add.at(edges, ends - table.length + 1, 1)
         np.add.at(edges, ends + 1, -1)
-        for text, window in zip(owner[ends].tolist(), found.tolist()):
-            items[text].update(table.items[window])
+        for text, start, stop in zip(owner[ends].tolist(), table.offsets[found].tolist(), table.offsets[found + 1].tolist()):
+            items[text].update(patterns.names[item] for item in table.items[start:stop].tolist())
     hit = np.flatnonzero(np.cumsum(edges)[:-1] > 0)
     n_words = np.bincount(owner, minlength=len(texts))
     starts = np.cumsum(n_words) - n_words
