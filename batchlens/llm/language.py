@@ -5,20 +5,23 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.llm.stored import stored
 from batchlens.llm.text import filled, slices
 
 #: N-grams of one to three characters, each hashed into 2**15 buckets of its own.
 ORDERS = (1, 2, 3)
 BUCKET_BITS = 15
 SMOOTHING = 0.1
-#: The broadcast matrix has a row per label; more labels than this point to a wrong label column.
-MAX_LABELS = 2000
+#: Labels whose counts or log-probabilities are held at once, at most 0.8 MB each; more are done in several blocks.
+BLOCK_LABELS = 256
 UNKNOWN = "und"
 
 
@@ -56,10 +59,16 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-gram counts by label and bucket of one partition's labelled texts."""
+    """N-gram counts by label and bucket of one partition's labelled texts, and the number of texts as bucket -1."""
     size = len(ORDERS) << BUCKET_BITS
     counts: dict[str, np.ndarray] = {}
-    rows: dict[str, int] = {}
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        while counts:
+            label, own = counts.popitem()
+            some = np.flatnonzero(own)
+            yield pa.RecordBatch.from_arrays([pa.array([label] * len(some), pa.string()), pa.array(some - 1), pa.array(own[some])], ["label", "bucket", "n"])
+
     for batch in batches:
         start = 0
         for part in slices(filled(batch["text"])):
@@ -68,65 +77,72 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes = labels.indices.to_numpy(zero_copy_only=False)
             bucket, owner, _ = _buckets(part)
             for code, label in enumerate(labels.dictionary.to_pylist()):
-                rows[label] = rows.get(label, 0) + int((codes == code).sum())
-                own = np.bincount(bucket[codes[owner] == code], minlength=size)
+                if label not in counts and len(counts) == BLOCK_LABELS:
+                    yield from counted()
+                own = np.bincount(bucket[codes[owner] == code] + 1, minlength=size + 1)
+                own[0] = (codes == code).sum()
                 counts[label] = counts[label] + own if label in counts else own
-    for label, own in counts.items():
-        some = np.flatnonzero(own)
-        columns = [pa.array([label] * (len(some) + 1), pa.string()), pa.array(np.r_[-1, some]), pa.array(np.r_[rows[label], own[some]])]
-        yield pa.RecordBatch.from_arrays(columns, ["label", "bucket", "n"])
+    yield from counted()
+
+
+def _weigh(table: pa.Table) -> pa.Table:
+    """Log-probabilities of all buckets for one label, and the log of its number of texts."""
+    counts = np.zeros((len(ORDERS) << BUCKET_BITS) + 1)
+    counts[table["bucket"].to_numpy() + 1] = table["n"].to_numpy()
+    grams = counts[1:].reshape(len(ORDERS), -1) + SMOOTHING
+    weights = np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32)
+    return pa.table({"label": table["label"][:1], "prior": [float(np.log(counts[0]))], "weights": pa.array([weights.tobytes()], pa.binary())})
 
 
-def train_language_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Labels and log-probabilities from all rows of ``labelled`` (``text``, ``label``, neither null).
+def train_language_model(labelled: DataFrame) -> DataFrame:
+    """A stored table of log-probabilities from all rows of ``labelled`` (``text``, ``label``, neither null).
 
-    The last column of the matrix is the labels' log prior.  Tasks count n-grams; only the summed
-    counts, one row per label and bucket, reach the driver.
+    It has one row per label: ``label``, ``prior`` and ``weights``, the packed log-probabilities of all buckets.
     """
     counts = labelled.select("text", "label").mapInArrow(_count, "label string, bucket long, n long")
     found = counts.groupBy("label", "bucket").agg(F.sum("n").alias("n"))
-    labels = sorted(row[0] for row in found.select("label").distinct().limit(MAX_LABELS + 1).collect())
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} labels")
-    size = len(ORDERS) << BUCKET_BITS
-    matrix = np.zeros((len(labels), size + 1))
-    table = found.toPandas()
-    matrix[table["label"].map({label: i for i, label in enumerate(labels)}).to_numpy(int), table["bucket"].to_numpy(int)] = table["n"]
-    for place in range(len(ORDERS)):
-        block = matrix[:, place << BUCKET_BITS : (place + 1) << BUCKET_BITS]
-        block += SMOOTHING
-        block /= block.sum(axis=1, keepdims=True)
-    matrix[:, -1] /= max(matrix[:, -1].sum(), 1)
-    return labels, np.log(matrix).astype(np.float32)
-
-
-def add_language(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "text", column: str = "language") -> DataFrame:
-    """Add a struct of the likeliest label (``lang``) and its posterior probability (``score``).
+    return stored(found.groupBy("label").applyInArrow(_weigh, "label string, prior double, weights binary"), "language_model")
 
-    Texts that are null or have no letter get ``und`` with score 0, and so does every text when the
-    model has no labels.  Equal likelihoods go to the first label.  An existing column named ``column``
-    is replaced.
-    """
-    labels = model[0]
-    shared = docs.sparkSession.sparkContext.broadcast(model[1])
+
+def _scorer(block: Broadcast):
+    """For each text the likeliest of a block's labels, its log-likelihood, and the sum of all relative to it."""
 
     def score(texts: pa.Array) -> pa.StructArray:
+        labels, priors, weights = block.value
         bucket, owner, letters = _buckets(texts)
         scores = np.zeros((len(labels), len(texts)))
-        for i, row in enumerate(shared.value):
-            scores[i] = np.bincount(owner, row[bucket], len(texts)) + row[-1]
-        known = letters > 0
-        if labels:
-            best = scores.argmax(axis=0)
-            posterior = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
-            names = np.where(known, np.array(labels, object)[best], UNKNOWN)
-        else:
-            posterior, names = np.zeros(len(texts)), np.full(len(texts), UNKNOWN, object)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(known, posterior, 0.0))], ["lang", "score"])
-
-    @F.arrow_udf("lang string, score double")
-    def language(texts: pa.Array) -> pa.Array:
+        for i, row in enumerate(weights):
+            scores[i] = np.bincount(owner, row[bucket], len(texts)) + priors[i]
+        names = np.where(letters > 0, np.array(labels, object)[scores.argmax(axis=0)], None)
+        best = scores.max(axis=0)
+        found = [pa.array(names, pa.string()), pa.array(best), pa.array(np.exp(scores - best).sum(axis=0))]
+        return pa.StructArray.from_arrays(found, ["lang", "best", "total"])
+
+    @F.arrow_udf("lang string, best double, total double")
+    def likeliest(texts: pa.Array) -> pa.Array:
         parts = [score(part) for part in slices(filled(texts))]
         return pa.concat_arrays(parts) if parts else score(filled(texts))
 
-    return docs.withColumn(column, language(text))
+    return likeliest
+
+
+def add_language(docs: DataFrame, model: DataFrame, text: str = "text", column: str = "language") -> DataFrame:
+    """Add a struct of the likeliest label (``lang``) and its posterior probability (``score``).
+
+    Texts that are null or have no letter get ``und`` with score 0, and so does every text when the
+    model has no labels.  Equal likelihoods go to the first label.  The model is sent to the tasks in blocks
+    of ``BLOCK_LABELS`` labels, so their number has no limit.  An existing column named ``column`` is replaced.
+    """
+    rows, found = model.orderBy("label").toLocalIterator(), []
+    while block := list(islice(rows, BLOCK_LABELS)):
+        weights = np.stack([np.frombuffer(row.weights, np.float32) for row in block])
+        shared = docs.sparkSession.sparkContext.broadcast(([row.label for row in block], [row.prior for row in block], weights))
+        found.append(_scorer(shared)(F.col(text)))
+    if not found:
+        return docs.withColumn(column, F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score")))
+    docs = docs.withColumn(column, F.array(*found))
+    best = F.array_max(F.col(f"{column}.best"))
+    lang = F.filter(column, lambda x: x.best == best)[0].lang
+    total = F.aggregate(column, F.lit(0.0), lambda sum_, x: sum_ + x.total * F.exp(x.best - best))
+    score = F.when(lang.isNull(), 0.0).otherwise(1 / total)
+    return docs.withColumn(column, F.struct(F.coalesce(lang, F.lit(UNKNOWN)).alias("lang"), score.alias("score")))

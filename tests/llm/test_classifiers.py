@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from batchlens.llm import language
 from batchlens.llm.language import add_language, train_language_model
 from batchlens.llm.quality import add_quality, sample_labels, train_quality_model
 
@@ -29,6 +31,15 @@ def test_language_accuracy(spark):
     assert scored.where("language.score < 0.33 OR language.score > 1").count() == 0
 
 
+def test_blocks_of_labels_add_up(spark, monkeypatch):
+    labelled, docs = _language_docs(spark, 1).withColumnRenamed("lang", "label"), _language_docs(spark, 2).drop("lang")
+    whole = add_language(docs, train_language_model(labelled)).select("doc_id", "language.*").orderBy("doc_id").collect()
+    monkeypatch.setattr(language, "BLOCK_LABELS", 1)
+    parts = add_language(docs, train_language_model(labelled)).select("doc_id", "language.*").orderBy("doc_id").collect()
+    assert [r.lang for r in parts] == [r.lang for r in whole]
+    assert [r.score for r in parts] == pytest.approx([r.score for r in whole])
+
+
 def test_language_of_odd_rows(odd_docs, no_docs):
     labelled = odd_docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", F.col("lang").alias("label"))
     rows = add_language(odd_docs, train_language_model(labelled)).select("doc_id", "score", "language.lang").collect()
