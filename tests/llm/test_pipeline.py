@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -29,3 +31,18 @@ def test_stages(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == ["doc_id", "text", "lang", "source"]
         assert docs.count() == expected
+
+
+def test_odd_tables(spark, tmp_path, odd_docs, no_docs):
+    clashing = ("_repetition", "_fingerprint", "_near", "_group", "_found", "_mix", "_copy", "_place", "key", "words")
+    for name, docs, texts in (("odd", odd_docs, 2), ("none", no_docs, 0)):
+        for column in clashing:
+            docs = docs.withColumn(column, F.lit("kept"))
+        folder = f"{tmp_path}/{name}"
+        long = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(400)), lambda i: F.sha1((i * F.col("doc_id")).cast("string"))))
+        docs.withColumn("text", F.when(F.col("doc_id").isin(1, 7), long).otherwise(F.col("text"))).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([], "item_id int, text string").write.parquet(f"{folder}/benchmark.parquet")
+        result = corpus_pipeline.run(spark, folder)
+        assert set(result.columns) == {*docs.columns, "slot"}
+        rows = result.collect()
+        assert len({r.doc_id for r in rows}) == texts and all(r[column] == "kept" for r in rows for column in clashing)
