@@ -101,6 +101,16 @@ def _anchors(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     return found, hashes[found]
 
 
+def _spread(hashes: np.ndarray) -> np.ndarray:
+    """Even hashes from those of anchors, which are small and would crowd the first buckets."""
+    return (hashes ^ hashes >> np.uint64(32)) * _ODD
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk = TaskContext.get().partitionId() << 32
     for batch in batches:
@@ -181,40 +191,67 @@ def _whole_copies(chunks: DataFrame) -> DataFrame:
     return texts.withColumn("first", first).where("first < id").select("chunk", F.lit(COPY).alias("kind"), "number", F.lit(0).alias("starts"))
 
 
-ANCHORS = {"gram": pa.int64(), "chunk": pa.int64(), "uses": pa.int32(), "several": pa.bool_()}
+def _anchor_numbers(gram: np.ndarray, buckets: int) -> np.ndarray:
+    """An anchor's bucket and, below it, 32 bits of its hash.
 
+    Anchors that happen to get the same number count as one, which costs a few needless strings and no match.
+    """
+    mixed = _spread(gram)
+    return bucket_of(mixed, buckets) << 32 | (mixed & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
-def _distinct_anchors(text: pa.Table, facts: pa.Table) -> pa.Table:
-    """Each distinct anchor of a chunk, with its number of places and whether several texts have it."""
-    chunk = Chunk.read(text)
-    position, gram = anchors(chunk.data, chunk.lengths)
-    owner = np.searchsorted(chunk.starts, position, side="right") - 1
-    wanted = ~chunk.copies(Facts.read(facts))[owner]
-    gram, owner = gram[wanted], owner[wanted]
-    order = np.argsort(gram, kind="stable")
-    gram, owner = gram[order], owner[order]
-    first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]][: len(gram)])
-    last = np.r_[first[1:], len(gram)][: len(first)] - 1
-    columns = [gram[first].view(np.int64), np.full(len(first), chunk.number), (last - first + 1).astype(np.int32), owner[first] != owner[last]]
-    return pa.table([pa.array(c) for c in columns], schema=pa.schema(ANCHORS))
 
+ANCHORS = {"bucket": pa.int64(), "chunk": pa.int64(), "numbers": pa.list_(pa.int32()), "uses": pa.list_(pa.int32())}
 
-def _shared_anchors(chunks: DataFrame, copies: DataFrame) -> DataFrame:
+
+def _distinct_anchors(buckets: int):
+    def distinct(text: pa.Table, facts: pa.Table) -> pa.Table:
+        """The distinct anchors of a chunk, one row per bucket, with their numbers of places: below 0 if several texts have one."""
+        chunk = Chunk.read(text)
+        position, gram = anchors(chunk.data, chunk.lengths)
+        owner = np.searchsorted(chunk.starts, position, side="right") - 1
+        wanted = ~chunk.copies(Facts.read(facts))[owner]
+        number, owner = _anchor_numbers(gram[wanted], buckets), owner[wanted]
+        order = np.argsort(number, kind="stable")
+        number, owner = number[order], owner[order]
+        first = _run_starts(number)
+        uses = np.diff(np.r_[first, len(number)])
+        uses = np.where(owner[first] != owner[first + uses - 1], -uses, uses)
+        number = number[first]
+        row = _run_starts(number >> 32)
+        ends = pa.array(np.r_[row, len(number)].astype(np.int32))
+        lists = [pa.ListArray.from_arrays(ends, pa.array(values.astype(np.int32))) for values in (number, uses)]
+        return pa.table([pa.array(number[row] >> 32), pa.array(np.full(len(row), chunk.number)), *lists], schema=pa.schema(ANCHORS))
+
+    return distinct
+
+
+def _shared(frequent: int):
+    def shared(table: pa.Table) -> pa.Table:
+        """The anchors of one bucket that stand in several texts, once for each chunk that has them."""
+        number, uses = (pc.list_flatten(table[c]).to_numpy() for c in ("numbers", "uses"))
+        chunk = np.repeat(table["chunk"].to_numpy(), pc.list_value_length(table["numbers"]).to_numpy())
+        order = np.argsort(number, kind="stable")
+        number, uses, chunk = number[order], uses[order].astype(np.int64), chunk[order]
+        first = _run_starts(number)
+        chunks = np.diff(np.r_[first, len(number)])
+        kind = np.where(np.add.reduceat(np.abs(uses), first) > frequent, OFTEN, SHARED)
+        several = np.repeat((chunks > 1) | (uses[first] < 0), chunks)
+        number = table["bucket"][0].as_py() << 32 | number.view(np.uint32).astype(np.int64)
+        columns = [chunk[several], np.repeat(kind, chunks)[several].astype(np.int32), number[several], np.zeros(several.sum(), np.int32)]
+        return pa.table(columns, names=["chunk", "kind", "number", "starts"])
+
+    return shared
+
+
+def _shared_anchors(chunks: DataFrame, copies: DataFrame, buckets: int) -> DataFrame:
     """The anchors of each chunk that stand in several texts, and whether they are frequent.
 
-    However common an anchor is, each chunk has one row for it.
+    However common an anchor is, each chunk names it once.  What a chunk has for one bucket is one row, so there
+    are never more rows than anchors, and few bytes besides the anchors' own.
     """
-    schema = "gram long, chunk long, uses int, several boolean"
-    found = chunks.groupBy("chunk").cogroup(copies.groupBy("chunk")).applyInArrow(_distinct_anchors, schema)
-    same = W.partitionBy("gram")
-    found = found.select(
-        "chunk",
-        F.when(F.sum("uses").over(same) > FREQUENT, OFTEN).otherwise(SHARED).alias("kind"),
-        F.col("gram").alias("number"),
-        F.lit(0).alias("starts"),
-        ((F.count("*").over(same) > 1) | F.max("several").over(same)).alias("shared"),
-    )
-    return found.where("shared").drop("shared")
+    schema = "bucket long, chunk long, numbers array<int>, uses array<int>"
+    found = chunks.groupBy("chunk").cogroup(copies.groupBy("chunk")).applyInArrow(_distinct_anchors(buckets), schema)
+    return found.groupBy("bucket").applyInArrow(_shared(FREQUENT), FACTS)
 
 
 @dataclass
@@ -231,14 +268,15 @@ class Strings:
     place: np.ndarray  # and its string
 
 
-def _strings(chunk: Chunk, facts: Facts) -> Strings:
+def _strings(chunk: Chunk, facts: Facts, buckets: int) -> Strings:
     position, gram = anchors(chunk.data, chunk.lengths)
     owner = np.searchsorted(chunk.starts, position, side="right") - 1
     before, after = position - chunk.starts[owner], chunk.starts[owner] + chunk.lengths[owner] - position
     low, high = np.maximum(STARTS - 1 - before, 0), np.minimum(STARTS - 1, after + STARTS - 1 - LENGTH)
     usable = ~chunk.copies(facts)[owner] & (low <= high)
-    whole = usable & np.isin(gram.view(np.int64), facts.about(SHARED))
-    often = usable & np.isin(gram.view(np.int64), facts.about(OFTEN))
+    number = _anchor_numbers(gram, buckets)
+    whole = usable & np.isin(number, facts.about(SHARED))
+    often = usable & np.isin(number, facts.about(OFTEN))
 
     first, last = (position[often] - (STARTS - 1) + side[often] for side in (low, high))
     edges = np.bincount(first, minlength=len(chunk.data) + 1) - np.bincount(last + 1, minlength=len(chunk.data) + 1)
@@ -287,9 +325,8 @@ STRINGS = {
 def _gather(buckets: int):
     def gather(text: pa.Table, facts: pa.Table) -> pa.Table:
         chunk = Chunk.read(text)
-        found = _strings(chunk, Facts.read(facts))
-        # Anchors have small hashes, which would crowd the first buckets.
-        bucket = bucket_of((found.key ^ found.key >> np.uint64(32)) * _ODD, buckets)
+        found = _strings(chunk, Facts.read(facts), buckets)
+        bucket = bucket_of(_spread(found.key), buckets)
         n = len(bucket)
         ends = pa.py_buffer(np.arange(0, (n + 1) * CONTEXT, CONTEXT, dtype=np.int32))
         symbols = pa.Array.from_buffers(pa.binary(), n, [None, ends, pa.py_buffer(found.symbols)])
@@ -346,9 +383,9 @@ def _compare(table: pa.Table) -> pa.Table:
 RESULT = {"id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
 
 
-def _removed(chunk: Chunk, facts: Facts) -> np.ndarray:
+def _removed(chunk: Chunk, facts: Facts, buckets: int) -> np.ndarray:
     """Which bytes of the chunk lie in a match that an earlier document has too."""
-    found = _strings(chunk, facts)
+    found = _strings(chunk, facts, buckets)
     starts = np.zeros(len(found.id), np.int32)
     starts[facts.about(EARLIER)] = facts.starts[facts.kind == EARLIER]
     # Documents of this chunk that share a string lose it to the first of them.
@@ -364,10 +401,10 @@ def _removed(chunk: Chunk, facts: Facts) -> np.ndarray:
     return np.cumsum(edges)[:-1] > 0
 
 
-def _remove(keep_text: bool):
+def _remove(keep_text: bool, buckets: int):
     def remove(text: pa.Table, table: pa.Table) -> pa.Table:
         chunk, facts = Chunk.read(text), Facts.read(table)
-        removed, copied = _removed(chunk, facts), chunk.copies(facts)
+        removed, copied = _removed(chunk, facts, buckets), chunk.copies(facts)
         rows = []
         for i, (start, size) in enumerate(zip(chunk.starts.tolist(), chunk.lengths.tolist())):
             gone = removed[start : start + size]
@@ -394,10 +431,10 @@ def remove_repeated_passages(docs: DataFrame, keep_text: bool = False) -> DataFr
     """
     texts = docs.select(F.col("id").cast("long"), "text")
     chunks = stored_by(texts.mapInArrow(_chunks, ", ".join(map(" ".join, CHUNK.items()))), "passage_chunks", "chunk")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     copies = stored(_whole_copies(chunks), "passage_copies")
-    facts = copies.unionByName(stored(_shared_anchors(chunks, copies), "passage_anchors"))
-    strings = _surroundings(chunks, facts, 1 + size // BUCKET_BYTES)
+    facts = copies.unionByName(stored(_shared_anchors(chunks, copies, buckets), "passage_anchors"))
+    strings = _surroundings(chunks, facts, buckets)
     facts = facts.unionByName(stored(strings.groupBy("bucket").applyInArrow(_compare, FACTS), "passage_matches"))
     result = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return chunks.groupBy("chunk").cogroup(facts.groupBy("chunk")).applyInArrow(_remove(keep_text), result)
+    return chunks.groupBy("chunk").cogroup(facts.groupBy("chunk")).applyInArrow(_remove(keep_text, buckets), result)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from batchlens.llm import substrings
-from batchlens.llm.substrings import LENGTH, remove_repeated_passages
+from batchlens.llm.packed import pack
+from batchlens.llm.substrings import CHUNK, LENGTH, remove_repeated_passages
 
 
 def _expected(rows):
@@ -81,6 +84,18 @@ def test_rows_sent_grow_with_the_text(spark, monkeypatch):
     assert 0 < counts[1] <= 12 * counts[0]
 
 
+def test_anchors_are_sent_in_few_bytes():
+    text = np.frombuffer(random.Random(5).randbytes(200_000), np.uint8)
+    columns = [pack(np.array(c, np.int64)) for c in ([1], [len(text)], [0, 0])] + [pack(text)]
+    chunk = pa.table([[0], *[[c] for c in columns]], names=list(CHUNK))
+    no_facts = pa.table({c: pa.array([], pa.int64()) for c in ("kind", "number", "starts")})
+    sent = substrings._distinct_anchors(20)(chunk, no_facts)
+    distinct = len(np.unique(substrings.anchors(text, np.array([len(text)]))[1]))
+    assert sum(map(len, sent["numbers"].to_pylist())) == distinct > 10_000
+    assert sent.num_rows == 20
+    assert sent.nbytes < 9 * distinct
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     rows = [(1, "q" * 60), (1, "q" * 60), (2, None), (3, ""), (None, "q" * 60), (4, "q" * 49), (5, "q" * 200_000)]
     found = _found(spark.createDataFrame(rows, "id long, text string"))
