@@ -18,8 +18,8 @@ COMPACTION_FOLDER = "_compaction"
 
 
 def folder_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and revenue of an existing copy of the trips."""
-    return readback_totals(spark, data_dir)
+    """Rows and revenue of an existing copy of the trips, in whatever folders its files lie."""
+    return readback_totals(spark, data_dir, nested=True)
 
 
 def folder_files(spark: SparkSession, data_dir: str) -> DataFrame:

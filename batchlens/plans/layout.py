@@ -31,12 +31,14 @@ def rewrite_prepared(
     return read_back(spark, target, PREPARED_COLUMNS, record.schema)
 
 
-def readback_totals(spark: SparkSession, path: str) -> DataFrame:
+def readback_totals(spark: SparkSession, path: str, nested: bool = False) -> DataFrame:
     """Read a prepared copy back as one table and total its rows and revenue.
 
+    With ``nested`` the files may lie in any folders below ``path``, and some may lack columns.
     The number of partitions of the read goes to the report ``layout_readback_totals``.
     """
-    copy = spark.read.parquet(path)
+    reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True) if nested else spark.read
+    copy = reader.parquet(path)
     save_report(spark, "layout_readback_totals", path=path, input_partitions=copy.rdd.getNumPartitions())
     return copy.agg(F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue"))
 
